@@ -91,9 +91,12 @@ def write_csv(
     sep: str = ",",
     header: bool = True,
     mode: str = "errorifexists",
+    null_value: str = "",
 ) -> None:
     """Write ``df`` as CSV files with a header; by default fail if ``path`` exists.
 
+    Nulls are written as ``null_value``. A file with one column needs a
+    visible token such as ``'""'``, because readers skip empty lines.
     Vector columns cannot be written as CSV; convert them first
     (``pyspark.ml.functions.vector_to_array``) or drop them.
     """
@@ -102,7 +105,7 @@ def write_csv(
         .option("header", header)
         .option("sep", sep)
         .option("escape", "\"")
-        .option("nullValue", "")
+        .option("nullValue", null_value)
         .option("dateFormat", ISO_DATE)
         .option("timestampNTZFormat", ISO_TIMESTAMP)
         .csv(path)

@@ -18,7 +18,6 @@ CASES = [
     (retail.top_customers_by_revenue, retail.TOP_CUSTOMERS_BY_REVENUE_SQL, True),
     (retail.order_line_revenue, retail.ORDER_LINE_REVENUE_SQL, False),
     (retail.order_lines_with_status, retail.SHIPPED_ORDER_LINES_SQL, False),
-    (retail.approx_distinct_customers_by_year, retail.DISTINCT_CUSTOMERS_BY_YEAR_SQL, False),
 ]
 
 
@@ -87,3 +86,12 @@ def test_customer_totals_survive_repartitioning(spark, sf_dir):
     a = ops.top_customers(base).collect()
     b = ops.top_customers(base.repartition(13)).collect()
     assert a == b
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_distinct_customer_estimate_within_five_percent(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    want = dict(duck(path).execute(retail.DISTINCT_CUSTOMERS_BY_YEAR_SQL).fetchall())
+    got = {r.year: r.customers for r in retail.approx_distinct_customers_by_year(spark, path).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[y] - want[y]) <= 0.05 * want[y] for y in want)
