@@ -10,29 +10,36 @@ active set as soon as the prime's square exceeds what is left of them.
 
 from __future__ import annotations
 
-import functools
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .retail import col_
+# Ship this module's code with the tasks, so executors need not have the
+# package installed to run the factorisation UDF.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Largest value that must be factorised (the 32-bit range).
 INT32_MAX = 2**31 - 1
 
 
-@functools.lru_cache(maxsize=1)
+_PRIMES: dict[int, np.ndarray] = {}
+
+
 def small_primes(limit: int = 46341) -> np.ndarray:
-    """All primes <= limit, by the sieve of Eratosthenes (limit^2 > 2^31 - 1)."""
-    sieve = np.ones(limit + 1, dtype=bool)
-    sieve[:2] = False
-    for p in range(2, int(limit**0.5) + 1):
-        if sieve[p]:
-            sieve[p * p :: p] = False
-    return np.flatnonzero(sieve).astype(np.int64)
+    """All primes <= limit, by the sieve of Eratosthenes (limit^2 > 2^31 - 1); cached per process."""
+    if limit not in _PRIMES:
+        sieve = np.ones(limit + 1, dtype=bool)
+        sieve[:2] = False
+        for p in range(2, int(limit**0.5) + 1):
+            if sieve[p]:
+                sieve[p * p :: p] = False
+        _PRIMES[limit] = np.flatnonzero(sieve).astype(np.int64)
+    return _PRIMES[limit]
 
 
 def factorise(values: np.ndarray) -> list[list[int]]:
@@ -83,4 +90,5 @@ def _prime_factors_udf(n: pd.Series) -> pd.Series:
 
 def prime_factors(n: str | Column = "n") -> Column:
     """array<bigint> of the prime factors of an int column; [1] for n < 2, null for null."""
-    return _prime_factors_udf(col_(n).cast("long"))
+    c = F.col(n) if isinstance(n, str) else n
+    return _prime_factors_udf(c.cast("long"))
