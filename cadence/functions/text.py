@@ -40,8 +40,9 @@ def non_space_chars(line: str | Column = "line") -> Column:
 
 
 def digit_count(line: str | Column = "line") -> Column:
-    """Number of code points in Unicode category Nd."""
-    return F.regexp_count(col_(line), F.lit(DECIMAL_DIGIT)).cast("long")
+    """Number of code points in Unicode category Nd (no per-line array is built)."""
+    line = col_(line)
+    return (F.length(line) - F.length(F.regexp_replace(line, DECIMAL_DIGIT, ""))).cast("long")
 
 
 def is_five_char_word(token: Column, excluded: tuple[str, ...] = ("DisCo",), length: int = 5) -> Column:
@@ -68,6 +69,19 @@ def glob_regex(pattern: str) -> str:
     return "^" + "".join(out) + "$"
 
 
+def literal_prefix(pattern: str) -> str:
+    """The part of a glob before its first wildcard."""
+    cut = min((i for i in (pattern.find("*"), pattern.find("?")) if i >= 0), default=len(pattern))
+    return pattern[:cut]
+
+
 def path_matches(path: str | Column, pattern: str) -> Column:
-    """True where ``path`` matches the glob ``pattern`` as a whole."""
-    return col_(path).rlike(glob_regex(pattern))
+    """True where ``path`` matches the glob ``pattern`` as a whole.
+
+    The glob's literal prefix (e.g. ``articles/``) is tested first with
+    ``startswith``, which Parquet scans can evaluate on statistics.
+    """
+    p = col_(path)
+    cond = p.rlike(glob_regex(pattern))
+    prefix = literal_prefix(pattern)
+    return p.startswith(prefix) & cond if prefix else cond

@@ -48,7 +48,7 @@ def export_reader_options() -> dict[str, str]:
         "escape": "\"",
         "nullValue": "",
         "timestampNTZFormat": ISO_TIMESTAMP,
-        "mode": "FAILFAST",
+        "mode": "PERMISSIVE",
         # Check each file's header against the declared column names.
         "enforceSchema": "false",
     }
