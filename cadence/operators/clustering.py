@@ -142,12 +142,19 @@ def silhouette(df: DataFrame, features: str = SCALED, prediction: str = "predict
 
 
 def silhouette_sweep(
-    df: DataFrame, feature_cols: Sequence[str], low: int = 2, high: int = 13, seed: int = 1, parallelism: int = 4
+    df: DataFrame,
+    feature_cols: Sequence[str],
+    low: int = 2,
+    high: int = 13,
+    seed: int = 1,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """``k, silhouette`` for every k from ``low`` to ``high``; scaling is fitted once and cached.
 
-    Each k is an independent fit; up to ``parallelism`` of them run as
-    concurrent Spark jobs, like the ``parallelism`` of MLlib's tuning tools.
+    Each k is an independent, seeded fit, so the scores do not depend on how
+    many run at once. Up to ``parallelism`` of them (default: all, at most 16)
+    run as concurrent Spark jobs, like the ``parallelism`` of MLlib's tuning
+    tools, which keeps the cluster busy while each fit iterates.
     """
     if not 2 <= low <= high:
         raise ValueError("need 2 <= low <= high")
@@ -158,7 +165,8 @@ def silhouette_sweep(
             c = fit_kmeans(df, feature_cols, k, seed, scaled=scaled, scaling=scaling)
             return k, silhouette(c.model.transform(scaled))
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        workers = parallelism or min(high - low + 1, 16)
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
             scores = list(pool.map(score, range(low, high + 1)))
     finally:
         scaled.unpersist()

@@ -11,8 +11,9 @@ Sinks:
 * snapshot -- the complete current result after every micro-batch, replacing
   the target table (top ten days, revenue by year);
 * upsert   -- the days touched by a micro-batch replace their rows in a table
-  partitioned by day (dynamic partition overwrite), so replaying a batch
-  writes the same rows again;
+  keyed by day and stored in month partitions: the touched months are
+  rewritten with their untouched days kept (dynamic partition overwrite), so
+  replaying a batch writes the same rows again;
 * append   -- raw lines into a Parquet table through the file sink, whose
   commit log makes each file's rows appear exactly once.
 
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,13 +56,35 @@ def overwrite_snapshot(target: str) -> Callable[[DataFrame, int], None]:
 
 
 def upsert_by_day(target: str, day_col: str = "order_date") -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: replace the rows of the days present in the micro-batch."""
+    """foreachBatch sink: replace the rows of the days present in the micro-batch.
+
+    The table holds one row per day, partitioned by month (``month`` =
+    first day of the month), which keeps one file per month instead of one
+    per day. For every month the batch touches, the month's current rows
+    minus the touched days plus the batch's rows are written back; the merge
+    is checkpointed first because it reads the partitions it overwrites.
+    Both inputs hold at most one row per day.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        incoming = batch.withColumn("month", F.trunc(F.col(day_col), "month"))
+        try:
+            current = spark.read.parquet(target)
+        except AnalysisException:
+            current = None
+        if current is not None:
+            current = current.withColumn("month", F.col("month").cast("date"))
+            months = incoming.select("month").distinct()
+            kept = current.join(months, "month", "left_semi").join(
+                incoming.select(day_col), day_col, "left_anti"
+            )
+            incoming = kept.unionByName(incoming).checkpoint(eager=True)
         (
-            batch.write.mode("overwrite")
+            incoming.repartition("month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_col)
+            .partitionBy("month")
             .parquet(target)
         )
 
@@ -147,9 +171,8 @@ def start_ingest(
 
 
 def read_daily_table(spark: SparkSession, target: str) -> DataFrame:
-    """The upserted per-day table, with ``order_date`` as a date column."""
-    table = spark.read.parquet(target)
-    return table.select(F.col("order_date").cast("date").alias("order_date"), "total_sales", "lines")
+    """The upserted per-day table (``order_date, total_sales, lines``)."""
+    return spark.read.parquet(target).select("order_date", "total_sales", "lines")
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
