@@ -136,3 +136,42 @@ def approx_customers_by_year(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     return lines.groupBy(F.year(order_day()).alias("year")).agg(
         F.approx_count_distinct("CUSTOMERNAME", rsd).cast("double").alias("customers")
     )
+
+
+EXPORT_COLUMNS = (
+    "ORDERNUMBER", "QUANTITYORDERED", "PRICEEACH", "ORDERLINENUMBER", "SALES", "ORDERDATE", "STATUS",
+    "QTR_ID", "MONTH_ID", "YEAR_ID", "PRODUCTLINE", "MSRP", "PRODUCTCODE", "CUSTOMERNAME", "PHONE",
+    "ADDRESSLINE1", "ADDRESSLINE2", "CITY", "STATE", "POSTALCODE", "COUNTRY", "TERRITORY",
+    "CONTACTLASTNAME", "CONTACTFIRSTNAME", "DEALSIZE",
+)
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct exported line once: exact repeats and later re-deliveries of the
+    same values collapse into one row, which keeps its earliest ARRIVED_AT.
+
+    The identity is the whole export record (every column but ARRIVED_AT), so
+    lines that differ in any value stay apart. Copies are combined in the map
+    tasks before the shuffle, so even a line with a huge number of copies
+    reaches one reducer as one partial row per task.
+    """
+    return lines.groupBy(*EXPORT_COLUMNS).agg(F.min("ARRIVED_AT").alias("ARRIVED_AT"))
+
+
+def monthly_product_line_totals(lines: DataFrame) -> DataFrame:
+    """``month, PRODUCTLINE, total_sales, lines``: revenue per calendar month of the
+    order day (first day of the month) and product line."""
+    month = F.trunc(order_day(), "month").alias("month")
+    return lines.groupBy(month, "PRODUCTLINE").agg(revenue_total().alias("total_sales"), line_count().alias("lines"))
+
+
+def late_lines_by_arrival_month(lines: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """``arrival_month, lines, late_lines, late_share``: per calendar month of
+    arrival, how many lines arrived more than ``late_after_days`` days after their
+    order day. Lines whose day does not parse are not counted as late."""
+    arrival = F.to_date("ARRIVED_AT")
+    late = F.datediff(arrival, order_day()) > late_after_days
+    return lines.groupBy(F.trunc(arrival, "month").alias("arrival_month")).agg(
+        line_count().alias("lines"),
+        F.count(F.when(late, F.lit(1))).alias("late_lines"),
+    ).withColumn("late_share", F.col("late_lines") / F.col("lines"))

@@ -79,6 +79,19 @@ def approx_distinct_customers_by_year(spark: SparkSession, data_dir: str) -> Dat
     return retail.approx_customers_by_year(order_lines(spark, data_dir))
 
 
+def daily_revenue_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue counting each distinct exported line once (repeats and re-deliveries dropped)."""
+    return retail.daily_totals(retail.distinct_lines(order_lines(spark, data_dir)))
+
+
+def monthly_revenue_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retail.monthly_product_line_totals(order_lines(spark, data_dir))
+
+
+def late_lines_by_arrival_month(spark: SparkSession, data_dir: str, late_after_days: int = 30) -> DataFrame:
+    return retail.late_lines_by_arrival_month(order_lines(spark, data_dir), late_after_days)
+
+
 # DuckDB statements stating what the jobs above return, over the ``order_lines``
 # table; the tests compare the jobs with them.
 ORDER_DAY_SQL = "CAST(try_strptime(ORDERDATE, '%m/%d/%Y %H:%M') AS DATE)"
@@ -160,3 +173,27 @@ SELECT CAST(year({ORDER_DAY_SQL}) AS INTEGER) AS year,
        CAST(COUNT(DISTINCT CUSTOMERNAME) AS DOUBLE) AS customers
 FROM order_lines GROUP BY 1
 """
+
+_EXPORT_COLUMNS_SQL = ", ".join(retail.EXPORT_COLUMNS)
+
+DAILY_REVENUE_DISTINCT_LINES_SQL = f"""
+SELECT {ORDER_DAY_SQL} AS order_date,
+       CAST(SUM({EXACT_REVENUE_SQL}) AS DOUBLE) AS total_sales,
+       COUNT(*) AS lines
+FROM (SELECT DISTINCT {_EXPORT_COLUMNS_SQL} FROM order_lines) GROUP BY 1
+"""
+
+MONTHLY_REVENUE_BY_PRODUCT_LINE_SQL = f"""
+SELECT CAST(date_trunc('month', {ORDER_DAY_SQL}) AS DATE) AS month, PRODUCTLINE,
+       CAST(SUM({EXACT_REVENUE_SQL}) AS DOUBLE) AS total_sales,
+       COUNT(*) AS lines
+FROM order_lines GROUP BY 1, 2
+"""
+
+LATE_LINES_BY_ARRIVAL_MONTH_SQL = f"""
+SELECT arrival_month, lines, late_lines, late_lines / lines AS late_share FROM (
+  SELECT CAST(date_trunc('month', CAST(ARRIVED_AT AS DATE)) AS DATE) AS arrival_month,
+         COUNT(*) AS lines,
+         COUNT(*) FILTER (WHERE date_diff('day', {ORDER_DAY_SQL}, CAST(ARRIVED_AT AS DATE)) > 30) AS late_lines
+  FROM order_lines GROUP BY 1)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cadence.functions.retail import order_day, order_day_prefilter
 from cadence.operators import retail as ops
 from cadence.plans import retail
+from cadence.sources.schemas import ORDER_LINES
 from oracle import assert_same_rows, duck
 
 CASES = [
@@ -18,6 +19,9 @@ CASES = [
     (retail.top_customers_by_revenue, retail.TOP_CUSTOMERS_BY_REVENUE_SQL, True),
     (retail.order_line_revenue, retail.ORDER_LINE_REVENUE_SQL, False),
     (retail.order_lines_with_status, retail.SHIPPED_ORDER_LINES_SQL, False),
+    (retail.daily_revenue_distinct_lines, retail.DAILY_REVENUE_DISTINCT_LINES_SQL, False),
+    (retail.monthly_revenue_by_product_line, retail.MONTHLY_REVENUE_BY_PRODUCT_LINE_SQL, False),
+    (retail.late_lines_by_arrival_month, retail.LATE_LINES_BY_ARRIVAL_MONTH_SQL, False),
 ]
 
 
@@ -95,3 +99,16 @@ def test_distinct_customer_estimate_within_five_percent(spark, request, folder):
     got = {r.year: r.customers for r in retail.approx_distinct_customers_by_year(spark, path).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[y] - want[y]) <= 0.05 * want[y] for y in want)
+
+
+def test_distinct_lines_collapse_repeats_and_redeliveries(spark):
+    base = {c: None for c in ops.EXPORT_COLUMNS}
+    one = dict(base, ORDERNUMBER=1, ORDERLINENUMBER=1, QUANTITYORDERED=2, PRICEEACH=3.0, ORDERDATE="1/5/2004 0:00")
+    other = dict(one, ORDERLINENUMBER=2)
+    t1, t2 = dt.datetime(2004, 1, 6, 8), dt.datetime(2004, 2, 1, 9)
+    rows = [dict(one, ARRIVED_AT=t1), dict(one, ARRIVED_AT=t1), dict(one, ARRIVED_AT=t2), dict(other, ARRIVED_AT=t2)]
+    df = spark.createDataFrame([tuple(r[f.name] for f in ORDER_LINES) for r in rows], ORDER_LINES)
+    kept = ops.distinct_lines(df).collect()
+    assert len(kept) == 2 and {r.ARRIVED_AT for r in kept} == {t1, t2}
+    day = ops.daily_totals(ops.distinct_lines(df)).collect()[0]
+    assert (day.total_sales, day.lines) == (12.0, 2)
