@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .features import complete_rows, fit_scaling, scaler_bounds
-from .relational import with_rank
+from .relational import group_count_where, with_rank
 
 SCALED = "scaled"
 
@@ -111,8 +111,7 @@ def cluster_sizes(clustering: Clustering) -> DataFrame:
 
 def label_counts(clustering: Clustering, label_col: str, label: str) -> DataFrame:
     """``cluster, fatal_rows``-style counts of rows whose label equals ``label``; absent if none."""
-    matching = clustering.assignments().where(F.col(label_col) == F.lit(label))
-    return matching.groupBy("cluster").agg(F.count(F.lit(1)).alias("rows"))
+    return group_count_where(clustering.assignments(), F.col(label_col) == F.lit(label), "cluster", "rows")
 
 
 def top_label_clusters(clustering: Clustering, label_col: str, label: str, n: int = 2) -> DataFrame:

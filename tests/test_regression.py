@@ -74,3 +74,12 @@ def test_closed_form_equals_mllib(spark, reg, alpha):
     assert closed.rows == mllib.rows == 7
     assert closed.slope == pytest.approx(mllib.slope, rel=1e-6)
     assert closed.intercept == pytest.approx(mllib.intercept, rel=1e-6, abs=1e-9)
+
+
+def test_random_split_is_disjoint_and_complete(spark, sf_dir):
+    pts = read_table(spark, sf_dir, plans.POINTS).cache()
+    train, test = features.random_split(pts, [0.7, 0.3], seed=1)
+    a = {r.point_id for r in train.select("point_id").collect()}
+    b = {r.point_id for r in test.select("point_id").collect()}
+    assert not a & b and len(a | b) == pts.count()
+    pts.unpersist()
