@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cadence.functions.retail import order_day, order_day_prefilter
 from cadence.operators import retail as ops
 from cadence.plans import retail
+from cadence.sources.csv import write_csv
 from cadence.sources.schemas import ORDER_LINES
 from oracle import assert_same_rows, duck
 
@@ -112,3 +113,26 @@ def test_distinct_lines_collapse_repeats_and_redeliveries(spark):
     assert len(kept) == 2 and {r.ARRIVED_AT for r in kept} == {t1, t2}
     day = ops.daily_totals(ops.distinct_lines(df)).collect()[0]
     assert (day.total_sales, day.lines) == (12.0, 2)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_export_round_trip(spark, request, tmp_path, folder):
+    path = request.getfixturevalue(folder)
+    out = str(tmp_path / "export")
+    write_csv(retail.order_lines(spark, path).repartition(5), out, sep=";")
+    loaded = retail.order_lines_csv_load(spark, out)
+    assert loaded.schema == ORDER_LINES
+    assert_same_rows(loaded, duck(path), retail.ORDER_LINES_SQL)
+
+
+def test_export_reader_keeps_quoted_separators_na_and_nulls(spark, tmp_path):
+    header = ";".join(f.name for f in ORDER_LINES)
+    # A made-up export line: quoted address with ';' and ',', empty STATE, the text NA as territory.
+    fields = ["10100", "30", "100.0", "3", "5151.0", "2/24/2003 0:00", "Shipped", "1", "2", "2003",
+              "Vintage Cars", "170", "S18_1749", "Ölgård Toys", "555", '"12; rue du Lac, bât. 3"', "",
+              "Lyon", "", "69001", "France", "NA", "Dupont", "Éloïse", "Medium", "2003-03-01T10:11:12.123456"]
+    (tmp_path / "part-0.csv").write_text(header + "\n" + ";".join(fields) + "\n", encoding="utf-8")
+    row = retail.order_lines_csv_load(spark, str(tmp_path)).collect()[0]
+    assert row.ADDRESSLINE1 == "12; rue du Lac, bât. 3" and row.ADDRESSLINE2 is None and row.STATE is None
+    assert row.TERRITORY == "NA" and row.CUSTOMERNAME == "Ölgård Toys" and row.ORDERDATE == "2/24/2003 0:00"
+    assert row.ARRIVED_AT == dt.datetime(2003, 3, 1, 10, 11, 12, 123456) and row.QUANTITYORDERED == 30
