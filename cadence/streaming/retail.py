@@ -8,8 +8,10 @@ no watermark: a late line updates its old day whenever it arrives.
 
 Sinks:
 
-* snapshot -- the complete current result after every micro-batch, replacing
-  the target table (top ten days, revenue by year);
+* snapshot -- the complete current result after every micro-batch, written
+  as partition ``batch_id=<n>`` of the target (top ten days, revenue by
+  year); readers take the latest partition, so they never see a half-written
+  snapshot, and the table keeps the history of results;
 * upsert   -- the days touched by a micro-batch replace their rows in a table
   keyed by day and stored in month partitions: the touched months are
   rewritten with their untouched days kept (dynamic partition overwrite), so
@@ -46,11 +48,14 @@ def export_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return reader.csv(folder)
 
 
-def overwrite_snapshot(target: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: replace ``target`` with the micro-batch's complete result."""
+def snapshot_by_batch(target: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: write the micro-batch's complete result as ``target/batch_id=<n>``.
+
+    A replayed micro-batch rewrites only its own partition, with the same rows.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
@@ -117,7 +122,7 @@ def start_top_days(
         top = retail.top_days_by_max_line(lines, k)
     else:
         raise ValueError(f"unknown measure {measure!r}")
-    return _start(top, "complete", overwrite_snapshot(target), checkpoint, trigger, None)
+    return _start(top, "complete", snapshot_by_batch(target), checkpoint, trigger, None)
 
 
 def start_revenue_by_year(
@@ -130,7 +135,7 @@ def start_revenue_by_year(
 ) -> StreamingQuery:
     """Running ``year, total_sales, lines``; the complete table after every micro-batch."""
     yearly = retail.yearly_totals(export_stream(spark, source, files_per_batch))
-    return _start(yearly, "complete", overwrite_snapshot(target), checkpoint, trigger, None)
+    return _start(yearly, "complete", snapshot_by_batch(target), checkpoint, trigger, None)
 
 
 def start_daily_revenue_upsert(
@@ -175,5 +180,9 @@ def read_daily_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select("order_date", "total_sales", "lines")
 
 
-def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
+def read_snapshot(spark: SparkSession, target: str, batch_id: int | None = None) -> DataFrame:
+    """The result after micro-batch ``batch_id``, by default the latest committed one."""
+    history = spark.read.parquet(target)
+    if batch_id is None:
+        batch_id = history.agg(F.max("batch_id")).collect()[0][0]
+    return history.where(F.col("batch_id") == batch_id).drop("batch_id")

@@ -84,3 +84,24 @@ def test_replayed_upsert_batch_leaves_table_unchanged(spark, tmp_path):
     write(later, 1)
     got = {r.order_date.isoformat(): (r.total_sales, r.lines) for r in streams.read_daily_table(spark, target).collect()}
     assert got == {"2004-02-20": (8400.0, 2), "2004-02-21": (5.0, 1)}
+
+
+def test_each_micro_batch_leaves_its_own_snapshot(spark, arrivals, tmp_path):
+    source, target, checkpoint = (str(tmp_path / n) for n in ("in", "out", "state"))
+    first = str(tmp_path / "first")
+    deliver(arrivals, first, [0])
+    deliver(arrivals, source, [0])
+    run(top_total, spark, source, target, checkpoint)
+    deliver(arrivals, source, [1])
+    run(top_total, spark, source, target, checkpoint)
+
+    def rows(df):
+        return [tuple(r) for r in df.collect()]
+
+    history = spark.read.parquet(target).select("batch_id").distinct().collect()
+    assert sorted(r.batch_id for r in history) == [0, 1]
+    want_first = ops.top_days_by_total(read_order_lines_export(spark, first))
+    want_latest = ops.top_days_by_total(read_order_lines_export(spark, source))
+    order = [F.desc("total_sales"), F.asc("order_date")]
+    assert rows(streams.read_snapshot(spark, target, 0).orderBy(*order)) == rows(want_first)
+    assert rows(streams.read_snapshot(spark, target).orderBy(*order)) == rows(want_latest)
