@@ -96,11 +96,9 @@ def upsert_by_day(target: str, day_col: str = "order_date") -> Callable[[DataFra
     return write
 
 
-def _start(frame: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
-    writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
-    if name:
-        writer = writer.queryName(name)
-    return writer.foreachBatch(sink).start()
+def _start(frame: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).foreachBatch(sink).start()
 
 
 def start_top_days(
@@ -122,7 +120,7 @@ def start_top_days(
         top = retail.top_days_by_max_line(lines, k)
     else:
         raise ValueError(f"unknown measure {measure!r}")
-    return _start(top, "complete", snapshot_by_batch(target), checkpoint, trigger, None)
+    return _start(top, "complete", snapshot_by_batch(target), checkpoint, trigger)
 
 
 def start_revenue_by_year(
@@ -135,7 +133,7 @@ def start_revenue_by_year(
 ) -> StreamingQuery:
     """Running ``year, total_sales, lines``; the complete table after every micro-batch."""
     yearly = retail.yearly_totals(export_stream(spark, source, files_per_batch))
-    return _start(yearly, "complete", snapshot_by_batch(target), checkpoint, trigger, None)
+    return _start(yearly, "complete", snapshot_by_batch(target), checkpoint, trigger)
 
 
 def start_daily_revenue_upsert(
@@ -152,7 +150,7 @@ def start_daily_revenue_upsert(
     running totals from state; those days' partitions are overwritten.
     """
     daily = retail.daily_totals(export_stream(spark, source, files_per_batch))
-    return _start(daily, "update", upsert_by_day(target), checkpoint, trigger, None)
+    return _start(daily, "update", upsert_by_day(target), checkpoint, trigger)
 
 
 def start_ingest(

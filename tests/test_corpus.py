@@ -111,3 +111,10 @@ def test_glob_stays_within_folder():
 
     rx = re.compile(glob_regex("articles/*"))
     assert rx.match("articles/a.txt") and not rx.match("articles/sub/a.txt") and not rx.match("lyrics/a.txt")
+
+
+@pytest.mark.parametrize("job", [corpus.top_words, corpus.corpus_head_lines])
+def test_corpus_rankings_are_bounded_and_path_prefix_reaches_scan(spark, sf_dir, job):
+    plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "StringStartsWith(path,articles/)" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

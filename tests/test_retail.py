@@ -136,3 +136,13 @@ def test_export_reader_keeps_quoted_separators_na_and_nulls(spark, tmp_path):
     assert row.ADDRESSLINE1 == "12; rue du Lac, bât. 3" and row.ADDRESSLINE2 is None and row.STATE is None
     assert row.TERRITORY == "NA" and row.CUSTOMERNAME == "Ölgård Toys" and row.ORDERDATE == "2/24/2003 0:00"
     assert row.ARRIVED_AT == dt.datetime(2003, 3, 1, 10, 11, 12, 123456) and row.QUANTITYORDERED == 30
+
+
+TOP_K_JOBS = [retail.top_customers_by_revenue, retail.largest_order_line, retail.best_year_by_revenue]
+
+
+@pytest.mark.parametrize("job", TOP_K_JOBS, ids=[j.__name__ for j in TOP_K_JOBS])
+def test_rankings_use_bounded_top_k_and_no_python(spark, sf_dir, job):
+    plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
