@@ -16,6 +16,7 @@ PRICE_DECIMAL = "decimal(20,4)"
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

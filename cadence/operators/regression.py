@@ -66,7 +66,9 @@ def elastic_net(
     )
 
 
-def fit_line(df: DataFrame, x: str = "X", y: str = "label", reg_param: float = 0.0, elastic_net_param: float = 0.0) -> Line:
+def fit_line(
+    df: DataFrame, x: str = "X", y: str = "label", reg_param: float = 0.0, elastic_net_param: float = 0.0
+) -> Line:
     """Fit and bring the two coefficients to the driver (one small aggregation job)."""
     fitted = least_squares(df, x, y) if reg_param == 0.0 else elastic_net(df, x, y, reg_param, elastic_net_param)
     row = fitted.collect()[0]
@@ -100,6 +102,7 @@ def fit_mllib(
 
 
 def mllib_line(model: PipelineModel) -> Line:
+    """Slope, intercept and row count of a fitted ``fit_mllib`` pipeline."""
     lr = model.stages[-1]
     return Line(float(lr.coefficients[0]), float(lr.intercept), int(lr.summary.numInstances))
 

@@ -22,10 +22,12 @@ FATAL = "Fatal"
 
 
 def points_2d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled 2-D points table."""
     return read_table(spark, data_dir, POINTS_2D)
 
 
 def points_3d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 3-D points table."""
     return read_table(spark, data_dir, POINTS_3D)
 
 
@@ -53,19 +55,23 @@ def minmax_scaled_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_centers_2d(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """``cluster, a, b``: k-means centres of the complete 2-D points, in scaled space."""
     return clustering.centers(clustering.fit_kmeans(points_2d(spark, data_dir), XY, k), XY)
 
 
 def kmeans_centers_3d(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """``cluster, a, b, c``: k-means centres of the complete 3-D points, in scaled space."""
     return clustering.centers(clustering.fit_kmeans(points_3d(spark, data_dir), XYZ, k), XYZ)
 
 
 def kmeans_centers_original_scale(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """``cluster, a, b``: the 2-D centres mapped back to input units (the means of their points)."""
     fitted = clustering.fit_kmeans(points_2d(spark, data_dir), XY, k)
     return clustering.centers(fitted, XY, original_scale=True)
 
 
 def kmeans_3d_centers_original_scale(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """``cluster, a, b, c``: the 3-D centres mapped back to input units (the means of their points)."""
     fitted = clustering.fit_kmeans(points_3d(spark, data_dir), XYZ, k)
     return clustering.centers(fitted, XYZ, original_scale=True)
 
@@ -76,6 +82,7 @@ def kmeans_assignments(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
 
 
 def kmeans_cluster_sizes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """``cluster, rows``: how many complete 2-D points each centre is nearest to."""
     return clustering.cluster_sizes(clustering.fit_kmeans(points_2d(spark, data_dir), XY, k))
 
 
@@ -87,11 +94,13 @@ def labelled_clustering(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
 
 
 def kmeans_fatal_counts(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """``cluster, fatal_rows`` of the label-aware clustering; clusters without a Fatal row are absent."""
     counts = clustering.label_counts(labelled_clustering(spark, data_dir, k), "LABEL", FATAL)
     return counts.withColumnRenamed("rows", "fatal_rows")
 
 
 def kmeans_top_fatal_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, n: int = 2) -> DataFrame:
+    """``rank, a, b, fatal_rows``: the ``n`` label-aware clusters with most Fatal rows and their scaled centres."""
     return clustering.top_label_clusters(labelled_clustering(spark, data_dir, k), "LABEL", FATAL, n)
 
 
@@ -106,6 +115,7 @@ def silhouette_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_score_kmeans(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """``k, silhouette`` of the k-means clustering of the scaled 2-D points (squared distances)."""
     fitted = clustering.fit_kmeans(points_2d(spark, data_dir), XY, k)
     score = clustering.silhouette(fitted.model.transform(fitted.scaled))
     schema = T.StructType([T.StructField("k", T.IntegerType(), False), T.StructField("silhouette", T.DoubleType())])
@@ -113,6 +123,7 @@ def silhouette_score_kmeans(spark: SparkSession, data_dir: str, k: int = DEFAULT
 
 
 def silhouette_sweep(spark: SparkSession, data_dir: str, low: int = 2, high: int = 13) -> DataFrame:
+    """``k, silhouette`` for every k from ``low`` to ``high``; no k is chosen."""
     return clustering.silhouette_sweep(points_2d(spark, data_dir), XY, low, high)
 
 

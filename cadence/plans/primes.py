@@ -16,11 +16,13 @@ def prime_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_primes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``p``: every value in the factor lists of the non-null numbers, once, ascending."""
     numbers = read_table(spark, data_dir, TABLE).where("n IS NOT NULL").select("n")
     return ops.distinct_primes(ops.with_factors(numbers))
 
 
 def prime_factor_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``p, rows, occurrences``: lists containing each factor, and its total count with repeats."""
     numbers = read_table(spark, data_dir, TABLE).where("n IS NOT NULL").select("n")
     return ops.factor_frequency(ops.with_factors(numbers))
 

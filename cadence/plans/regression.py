@@ -21,14 +21,17 @@ REG_PARAM, ELASTIC_NET_PARAM = 0.3, 0.8
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regression points table."""
     return read_table(spark, data_dir, POINTS)
 
 
 def split_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every regression point with its ``part``, 'train' or 'test'."""
     return features.with_split(points(spark, data_dir), "point_id", TRAIN_FRACTION, SPLIT_SEED)
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete (X and label set) rows of the train part."""
     split = split_points(spark, data_dir)
     return features.complete_rows(split.where(F.col("part") == features.TRAIN), ["X", "label"])
 
@@ -46,6 +49,7 @@ def linreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def linreg_fit_elastic_net(
     spark: SparkSession, data_dir: str, reg_param: float = REG_PARAM, elastic_net_param: float = ELASTIC_NET_PARAM
 ) -> DataFrame:
+    """Elastic-net line (default regParam 0.3, elasticNetParam 0.8) over all complete points."""
     return regression.elastic_net(points(spark, data_dir), reg_param=reg_param, elastic_net_param=elastic_net_param)
 
 

@@ -1,7 +1,9 @@
 """Retail jobs over the ``order_lines`` table, or over the ``;`` CSV export it comes from.
 
-Jobs named ``*_from_export`` read the export files themselves; the others read
-the ``order_lines`` Parquet table in ``data_dir``. Each returns a lazy DataFrame.
+``order_lines_csv_load``, ``retail_top_days_by_total`` and
+``retail_top_days_by_max_line`` read the export files (a folder or glob)
+themselves; the others read the ``order_lines`` Parquet table in ``data_dir``.
+Each returns a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ DEFAULT_DAY = dt.date(2004, 11, 24)
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-line table."""
     return read_table(spark, data_dir, TABLE)
 
 
@@ -40,42 +43,52 @@ def retail_top_days_by_max_line(spark: SparkSession, export_path: str, k: int =
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``order_date, total_sales, lines`` for every order day."""
     return retail.daily_totals(order_lines(spark, data_dir))
 
 
 def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``year, total_sales, lines`` per calendar year of the order day."""
     return retail.yearly_totals(order_lines(spark, data_dir))
 
 
 def top_days_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``year, rank, order_date, total_sales``: the ``k`` best days of every year."""
     return retail.top_days_per_year(order_lines(spark, data_dir), k)
 
 
 def best_year_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``year, total_sales`` of the year with the largest revenue."""
     return retail.best_year(order_lines(spark, data_dir))
 
 
 def revenue_on_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+    """``order_date, total_sales, lines`` of one day, or no row."""
     return retail.revenue_on_day(order_lines(spark, data_dir), day)
 
 
 def largest_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored line with the largest revenue, all columns plus ``line_revenue``."""
     return retail.largest_line(order_lines(spark, data_dir))
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``CUSTOMERNAME, total_sales, orders`` of the ``k`` customers with the largest revenue."""
     return retail.top_customers(order_lines(spark, data_dir), k)
 
 
 def order_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored line's key, quantity, price and ``line_revenue``."""
     return retail.line_revenues(order_lines(spark, data_dir))
 
 
 def order_lines_with_status(spark: SparkSession, data_dir: str, status: str = "Shipped") -> DataFrame:
+    """The stored lines whose STATUS equals ``status`` exactly."""
     return relational.filter_equals(order_lines(spark, data_dir), "STATUS", status)
 
 
 def approx_distinct_customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``year, customers``: estimated distinct customer names per calendar year."""
     return retail.approx_customers_by_year(order_lines(spark, data_dir))
 
 
@@ -85,10 +98,12 @@ def daily_revenue_distinct_lines(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def monthly_revenue_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``month, PRODUCTLINE, total_sales, lines`` per order month and product line."""
     return retail.monthly_product_line_totals(order_lines(spark, data_dir))
 
 
 def late_lines_by_arrival_month(spark: SparkSession, data_dir: str, late_after_days: int = 30) -> DataFrame:
+    """``arrival_month, lines, late_lines, late_share`` of lines arriving late."""
     return retail.late_lines_by_arrival_month(order_lines(spark, data_dir), late_after_days)
 
 

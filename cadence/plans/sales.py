@@ -16,24 +16,29 @@ DEFAULT_YEAR = 2019
 
 
 def yearly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly sales records table."""
     return read_table(spark, data_dir, TABLE)
 
 
 def sales_year_total(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, sources: Sequence[str] | None = None
 ) -> DataFrame:
+    """``year, sales_sum`` of one year over the chosen sources (default all)."""
     return ops.year_total(yearly_sales(spark, data_dir), year, sources)
 
 
 def sales_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``year, total_euros`` of the year with the largest total."""
     return ops.best_year(yearly_sales(spark, data_dir))
 
 
 def sales_best_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``source, year, euros`` of the record with the largest amount."""
     return ops.best_record(yearly_sales(spark, data_dir))
 
 
 def sales_totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``year, total_euros, records, sources`` for every year."""
     return ops.totals_by_year(yearly_sales(spark, data_dir))
 
 

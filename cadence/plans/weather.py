@@ -23,6 +23,7 @@ def weather_yearly_summary(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def weather_station_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly summary for every station and year."""
     return ops.yearly_summary(read_table(spark, data_dir, TABLE), keys=["station"])
 
 
@@ -37,6 +38,7 @@ def weather_global_extremes(
 
 
 def weather_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weather row with its integer calendar ``year``."""
     return ops.with_year(read_table(spark, data_dir, TABLE))
 
 
