@@ -91,3 +91,41 @@ def test_constant_feature_scales_to_half(spark):
     _, scaled = features.fit_scaling(df, ["a", "b"])
     got = sorted(tuple(r[0]) for r in scaled.select(features.as_array("scaled")).collect())
     assert got == [(0.0, 0.5), (0.5, 0.5), (1.0, 0.5)]
+
+
+def brute_force_silhouette(points, labels):
+    import numpy as np
+
+    pts, lab = np.asarray(points), np.asarray(labels)
+    d = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1)
+    scores = []
+    for i in range(len(pts)):
+        own = lab == lab[i]
+        if own.sum() == 1:
+            scores.append(0.0)
+            continue
+        a = d[i, own].sum() / (own.sum() - 1)
+        b = min(d[i, lab == c].mean() for c in set(lab.tolist()) if c != lab[i])
+        scores.append((b - a) / max(a, b))
+    return float(np.mean(scores))
+
+
+def test_silhouette_matches_pairwise_brute_force(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    centres = [(0.0, 0.0), (5.0, 1.0), (2.0, 6.0)]
+    rows, pid = [], 0
+    for cx, cy in centres:
+        for x, y in rng.normal(0, 0.8, size=(25, 2)):
+            rows.append((pid, float(cx + x), float(cy + y)))
+            pid += 1
+    rows.append((pid, 20.0, 20.0))  # a lone far point: its own cluster when k = 4
+    df = spark.createDataFrame(rows, "point_id long, a double, b double")
+    for k in (3, 4):
+        fitted = clustering.fit_kmeans(df, ["a", "b"], k)
+        assigned = fitted.assignments()
+        got = clustering.silhouette(assigned)
+        local = assigned.select("point_id", features.as_array(clustering.SCALED).alias("v"), "cluster").collect()
+        want = brute_force_silhouette([r.v for r in local], [r.cluster for r in local])
+        assert got == pytest.approx(want, rel=1e-9, abs=1e-12)
