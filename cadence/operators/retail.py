@@ -62,6 +62,34 @@ def top_days_by_max_line(lines: DataFrame, k: int = 10) -> DataFrame:
     return top_k(best, [F.desc("max_line_sales"), F.asc("order_date")], k)
 
 
+# The top-days report as SQL over the order lines, batch or streaming; the
+# placeholders are the aggregate, its output name and k.
+TOP_DAYS_SQL = """
+SELECT order_date, {measure} AS {name}
+FROM (SELECT to_date(try_to_timestamp(ORDERDATE, 'M/d/yyyy H:mm')) AS order_date,
+             QUANTITYORDERED, PRICEEACH
+      FROM {{lines}})
+GROUP BY order_date
+HAVING {measure} IS NOT NULL
+ORDER BY {name} DESC, order_date
+LIMIT {k}
+"""
+
+_SQL_MEASURES = {
+    "total": ("CAST(SUM(CAST(QUANTITYORDERED AS DECIMAL(10,0)) * CAST(PRICEEACH AS DECIMAL(20,4))) AS DOUBLE)",
+              "total_sales"),
+    "max_line": ("MAX(CAST(QUANTITYORDERED AS DOUBLE) * PRICEEACH)", "max_line_sales"),
+}
+
+
+def top_days_sql(lines: DataFrame, measure: str = "total", k: int = 10) -> DataFrame:
+    """``top_days_by_total`` / ``top_days_by_max_line`` written in SQL over the lines
+    as a named relation; it runs on batch and streaming DataFrames alike."""
+    expr, name = _SQL_MEASURES[measure]
+    text = TOP_DAYS_SQL.format(measure=expr, name=name, k=int(k))
+    return lines.sparkSession.sql(text, lines=lines)
+
+
 def yearly_totals(lines: DataFrame) -> DataFrame:
     """``year, total_sales, lines`` per calendar year of the order day (YEAR_ID is not used)."""
     return lines.groupBy(F.year(order_day()).alias("year")).agg(

@@ -110,11 +110,16 @@ def start_top_days(
     k: int = 10,
     files_per_batch: int | None = 1,
     trigger: dict | None = None,
+    use_sql: bool = False,
 ) -> StreamingQuery:
     """Running top ``k`` days by total revenue (``measure="total"``) or by largest line
-    (``"max_line"``); the target holds the current top ``k`` after every micro-batch."""
+    (``"max_line"``); the target holds the current top ``k`` after every micro-batch.
+    With ``use_sql`` the report is the SQL text of ``operators.retail.TOP_DAYS_SQL``
+    over the streaming lines as a named relation."""
     lines = export_stream(spark, source, files_per_batch)
-    if measure == "total":
+    if use_sql:
+        top = retail.top_days_sql(lines, measure, k)
+    elif measure == "total":
         top = retail.top_days_by_total(lines, k)
     elif measure == "max_line":
         top = retail.top_days_by_max_line(lines, k)

@@ -105,3 +105,18 @@ def test_each_micro_batch_leaves_its_own_snapshot(spark, arrivals, tmp_path):
     order = [F.desc("total_sales"), F.asc("order_date")]
     assert rows(streams.read_snapshot(spark, target, 0).orderBy(*order)) == rows(want_first)
     assert rows(streams.read_snapshot(spark, target).orderBy(*order)) == rows(want_latest)
+
+
+@pytest.mark.parametrize("measure", ["total", "max_line"])
+def test_sql_formulation_matches_on_batch_and_stream(spark, arrivals, tmp_path, measure):
+    source, target, checkpoint = (str(tmp_path / n) for n in ("in", "out", "state"))
+    deliver(arrivals, source, range(PARTS))
+    batch = read_order_lines_export(spark, source)
+    api = ops.top_days_by_total(batch) if measure == "total" else ops.top_days_by_max_line(batch)
+    want = [tuple(r) for r in api.collect()]
+    assert [tuple(r) for r in ops.top_days_sql(batch, measure).collect()] == want
+    query = streams.start_top_days(spark, source, target, checkpoint, measure, use_sql=True)
+    query.awaitTermination()
+    name = api.columns[1]
+    got = streams.read_snapshot(spark, target).orderBy(F.desc(name), "order_date")
+    assert [tuple(r) for r in got.collect()] == want
