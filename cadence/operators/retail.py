@@ -137,22 +137,31 @@ def largest_line(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_customers(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` customers with the largest total revenue, with their distinct order count.
+def top_by_revenue(lines: DataFrame, key: str, k: int = 10) -> DataFrame:
+    """``key, total_sales, orders``: the ``k`` values of ``key`` with the largest total
+    revenue and their distinct order counts; ties to the value first by code point.
 
-    Lines are first summed per (customer, order), which spreads a customer
-    holding a large share of all lines over many reducers by order; the second
-    step then only adds one partial row per order.
+    Lines are first summed per (key, order), which spreads a key holding a
+    large share of all lines over many reducers by order; the second step
+    then only adds one partial row per order.
     """
-    per_order = lines.groupBy("CUSTOMERNAME", "ORDERNUMBER").agg(
-        F.sum(exact_line_revenue()).alias("order_total")
-    )
-    per_customer = per_order.groupBy("CUSTOMERNAME").agg(
+    per_order = lines.groupBy(key, "ORDERNUMBER").agg(F.sum(exact_line_revenue()).alias("order_total"))
+    per_key = per_order.groupBy(key).agg(
         F.sum("order_total").cast("double").alias("total_sales"),
         line_count().alias("orders"),
     )
-    ranked = per_customer.where(F.col("total_sales").isNotNull())
-    return top_k(ranked, [F.desc("total_sales"), F.asc("CUSTOMERNAME")], k)
+    ranked = per_key.where(F.col("total_sales").isNotNull())
+    return top_k(ranked, [F.desc("total_sales"), F.asc(key)], k)
+
+
+def top_customers(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers (CUSTOMERNAME as stored) with the largest total revenue."""
+    return top_by_revenue(lines, "CUSTOMERNAME", k)
+
+
+def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products (PRODUCTCODE) with the largest total revenue."""
+    return top_by_revenue(lines, "PRODUCTCODE", k)
 
 
 def approx_customers_by_year(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

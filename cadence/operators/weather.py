@@ -39,3 +39,29 @@ def global_extremes(weather: DataFrame, min_column: str, max_column: str) -> Dat
         F.min(min_column).cast("double").alias("min_temperature"),
         F.max(max_column).cast("double").alias("max_temperature"),
     )
+
+
+MEASURES = ("temperaturemin", "temperaturemax", "precipitation", "avgwindspeed")
+
+
+def station_coverage(weather: DataFrame) -> DataFrame:
+    """Per station: ``years`` with at least one dated row, ``first_year``,
+    ``last_year``, ``rows``, ``complete_rows`` (date and all four measurements
+    present) and ``complete_share``.
+
+    Rows are first counted per (station, year), so a station with a very long
+    history is spread over reducers by year before the per-station step.
+    """
+    complete = F.col("date").isNotNull()
+    for m in MEASURES:
+        complete = complete & F.col(m).isNotNull()
+    per_year = with_year(weather).groupBy("station", "year").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(complete, F.lit(1))).alias("complete_rows")
+    )
+    return per_year.groupBy("station").agg(
+        F.count("year").alias("years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("complete_rows").cast("long").alias("complete_rows"),
+    ).withColumn("complete_share", F.col("complete_rows") / F.col("rows"))

@@ -77,6 +77,11 @@ def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) ->
     return retail.top_customers(order_lines(spark, data_dir), k)
 
 
+def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``PRODUCTCODE, total_sales, orders`` of the ``k`` products with the largest revenue."""
+    return retail.top_products(order_lines(spark, data_dir), k)
+
+
 def order_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored line's key, quantity, price and ``line_revenue``."""
     return retail.line_revenues(order_lines(spark, data_dir))
@@ -212,3 +217,11 @@ SELECT arrival_month, lines, late_lines, late_lines / lines AS late_share FROM (
          COUNT(*) FILTER (WHERE date_diff('day', {ORDER_DAY_SQL}, CAST(ARRIVED_AT AS DATE)) > 30) AS late_lines
   FROM order_lines GROUP BY 1)
 """
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+SELECT * FROM (
+  SELECT PRODUCTCODE, CAST(SUM({EXACT_REVENUE_SQL}) AS DOUBLE) AS total_sales,
+         COUNT(DISTINCT ORDERNUMBER) AS orders
+  FROM order_lines GROUP BY 1)
+WHERE total_sales IS NOT NULL ORDER BY total_sales DESC, PRODUCTCODE LIMIT 10
+"""

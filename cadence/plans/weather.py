@@ -42,6 +42,11 @@ def weather_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.with_year(read_table(spark, data_dir, TABLE))
 
 
+def weather_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: years reported, first and last year, rows and the share of complete rows."""
+    return ops.station_coverage(read_table(spark, data_dir, TABLE))
+
+
 # DuckDB statements stating what the jobs above return, over ``weather_history``.
 _SUMMARY_COLUMNS_SQL = """
        max(temperaturemax) AS max_temperaturemax,
@@ -68,3 +73,13 @@ FROM weather_history
 WEATHER_WITH_YEAR_SQL = "SELECT *, CAST(year(date) AS INTEGER) AS year FROM weather_history"
 
 WEATHER_SQL = "SELECT * FROM weather_history"
+
+STATION_COVERAGE_SQL = """
+SELECT station, COUNT(DISTINCT year(date)) AS years,
+       CAST(min(year(date)) AS INTEGER) AS first_year, CAST(max(year(date)) AS INTEGER) AS last_year,
+       COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE date IS NOT NULL AND temperaturemin IS NOT NULL AND temperaturemax IS NOT NULL
+                        AND precipitation IS NOT NULL AND avgwindspeed IS NOT NULL) AS complete_rows,
+       complete_rows / rows AS complete_share
+FROM weather_history GROUP BY station
+"""

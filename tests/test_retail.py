@@ -23,6 +23,7 @@ CASES = [
     (retail.daily_revenue_distinct_lines, retail.DAILY_REVENUE_DISTINCT_LINES_SQL, False),
     (retail.monthly_revenue_by_product_line, retail.MONTHLY_REVENUE_BY_PRODUCT_LINE_SQL, False),
     (retail.late_lines_by_arrival_month, retail.LATE_LINES_BY_ARRIVAL_MONTH_SQL, False),
+    (retail.top_products_by_revenue, retail.TOP_PRODUCTS_BY_REVENUE_SQL, True),
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
     (weather.weather_station_yearly_summary, weather.STATION_YEARLY_SUMMARY_SQL),
     (weather.weather_global_extremes, weather.GLOBAL_EXTREMES_SQL),
     (weather.weather_with_year, weather.WEATHER_WITH_YEAR_SQL),
+    (weather.weather_station_coverage, weather.STATION_COVERAGE_SQL),
 ]
 
 
