@@ -2,7 +2,7 @@
 
 Clusters are renumbered 0..k-1 in ascending order of their centres (first
 coordinate, then the next), so results do not depend on MLlib's internal ids.
-Only model-sized values (k centres, per-cluster counts) reach the driver.
+Only model-sized values (k centres, per-cluster counts) reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -69,7 +69,7 @@ def elastic_net(
 def fit_line(
     df: DataFrame, x: str = "X", y: str = "label", reg_param: float = 0.0, elastic_net_param: float = 0.0
 ) -> Line:
-    """Fit and bring the two coefficients to the driver (one small aggregation job)."""
+    """Fit and bring the two coefficients to the Spark driver (one small aggregation job)."""
     fitted = least_squares(df, x, y) if reg_param == 0.0 else elastic_net(df, x, y, reg_param, elastic_net_param)
     row = fitted.collect()[0]
     return Line(row.slope, row.intercept, row.rows)
