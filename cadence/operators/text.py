@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.text import digit_count, is_five_char_word, non_space_chars, path_matches, tokens
 from .relational import top_k, top_k_ranked
 
+# Tokens left out of the five-character words by default (compared case-sensitively).
 DEFAULT_EXCLUDED = ("DisCo",)
 
 
@@ -56,7 +57,7 @@ def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("rank", "word", "count")
 
 
-def line_measures(lines: DataFrame) -> dict:
+def line_measures() -> dict:
     """Aggregates shared by the corpus-wide and per-file statistics."""
     return {
         "lines": F.count(F.lit(1)),
@@ -68,7 +69,7 @@ def line_measures(lines: DataFrame) -> dict:
 
 def statistics_by_file(lines: DataFrame) -> DataFrame:
     """``path, lines, words, non_space_chars, digits`` for every file."""
-    return lines.groupBy("path").agg(*[agg.alias(name) for name, agg in line_measures(lines).items()])
+    return lines.groupBy("path").agg(*[agg.alias(name) for name, agg in line_measures().items()])
 
 
 def corpus_statistics(lines: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED) -> DataFrame:

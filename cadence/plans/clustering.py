@@ -17,6 +17,7 @@ from ..sources.tables import read_table
 
 POINTS_2D, POINTS_3D = "points_2d", "points_3d"
 XY, XYZ = ["a", "b"], ["a", "b", "c"]
+# Number of clusters when none is given, and the label counted per cluster.
 DEFAULT_K = 5
 FATAL = "Fatal"
 

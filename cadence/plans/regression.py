@@ -15,6 +15,7 @@ from ..sources.csv import read_csv_inferred, write_csv
 from ..sources.tables import read_table
 
 POINTS, SCORES = "regression_points", "score_points"
+# Share of points in the train part, and the seed mixed into the split's hash.
 TRAIN_FRACTION, SPLIT_SEED = 0.7, 42
 # Regularisation of the elastic-net fit: regParam and elasticNetParam.
 REG_PARAM, ELASTIC_NET_PARAM = 0.3, 0.8
