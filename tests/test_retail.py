@@ -147,3 +147,36 @@ def test_rankings_use_bounded_top_k_and_no_python(spark, sf_dir, job):
     plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+AGGREGATING_JOBS = [
+    retail.daily_revenue,
+    retail.revenue_by_year,
+    retail.top_days_per_year,
+    retail.top_customers_by_revenue,
+    retail.top_products_by_revenue,
+    retail.daily_revenue_distinct_lines,
+    retail.monthly_revenue_by_product_line,
+    retail.late_lines_by_arrival_month,
+]
+
+
+@pytest.mark.parametrize("job", AGGREGATING_JOBS, ids=[j.__name__ for j in AGGREGATING_JOBS])
+def test_every_shuffle_follows_a_partial_reduction(spark, sf_dir, job):
+    """Rows are combined in the map tasks (partial aggregate or partial group limit) before each shuffle."""
+    plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = "\n".join(lines[i + 1 : i + 3])
+            partial_agg = "HashAggregate" in below
+            partial_limit = "WindowGroupLimit" in below and "Partial" in below
+            assert partial_agg or partial_limit, plan
+
+
+def test_hot_customer_is_exact(spark):
+    # Made-up lines: one customer holds a third of all lines, spread over many orders.
+    rows = [(i % 50, 1, 2.0, "1/1/2004 0:00", "hot" if i % 3 == 0 else f"c{i % 7}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "ORDERNUMBER long, QUANTITYORDERED int, PRICEEACH double, ORDERDATE string, CUSTOMERNAME string")
+    top = {r.CUSTOMERNAME: (r.total_sales, r.orders) for r in ops.top_customers(df.repartition(16)).collect()}
+    assert top["hot"] == (2000.0, len({i % 50 for i in range(0, 3000, 3)}))
