@@ -184,8 +184,11 @@ def read_daily_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, target: str, batch_id: int | None = None) -> DataFrame:
-    """The result after micro-batch ``batch_id``, by default the latest committed one."""
+    """The result after micro-batch ``batch_id``, by default the latest committed one.
+
+    The latest batch is a scalar subquery, evaluated when the DataFrame runs,
+    which then prunes the scan to that one partition.
+    """
     history = spark.read.parquet(target)
-    if batch_id is None:
-        batch_id = history.agg(F.max("batch_id")).collect()[0][0]
-    return history.where(F.col("batch_id") == batch_id).drop("batch_id")
+    wanted = history.select(F.max("batch_id")).scalar() if batch_id is None else F.lit(batch_id)
+    return history.where(F.col("batch_id") == wanted).drop("batch_id")
