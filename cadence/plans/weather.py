@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import weather as ops
 from ..sources.csv import read_csv_inferred
@@ -12,14 +13,16 @@ from ..sources.tables import read_table
 TABLE = "weather_history"
 
 
-def weather_csv_load(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Comma CSV with a header; types inferred (station string, date date, measures double)."""
-    return read_csv_inferred(spark, csv_path)
+def weather_csv_load(spark: SparkSession, csv_path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Comma CSV with a header; types inferred (station string, date date, measures double),
+    or taken from ``schema`` (e.g. ``schemas.WEATHER``) to skip the inference pass."""
+    return read_csv_inferred(spark, csv_path, schema=schema)
 
 
-def weather_yearly_summary(spark: SparkSession, csv_path: str) -> DataFrame:
+def weather_yearly_summary(spark: SparkSession, csv_path: str, schema: T.StructType | None = None) -> DataFrame:
     """Yearly summary over all stations, read from the CSV export, ascending by year (null first)."""
-    return ops.yearly_summary(read_csv_inferred(spark, csv_path)).orderBy(F.asc_nulls_first("year"))
+    weather = read_csv_inferred(spark, csv_path, schema=schema)
+    return ops.yearly_summary(weather).orderBy(F.asc_nulls_first("year"))
 
 
 def weather_station_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

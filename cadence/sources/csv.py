@@ -22,20 +22,22 @@ ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ISO_DATE = "yyyy-MM-dd"
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | None = None
+) -> DataFrame:
     """Comma CSV with a header; column types are inferred from the values.
 
-    Inference reads the files twice. For production volumes prefer passing a
-    declared schema to ``read_csv_typed``.
+    Inference reads the files twice. Passing ``schema`` (e.g.
+    ``schemas.WEATHER``) skips that extra pass, which matters at volume.
     """
-    return (
+    reader = (
         spark.read.option("header", True)
-        .option("inferSchema", True)
         .option("sep", sep)
         .option("dateFormat", ISO_DATE)
         .option("timestampNTZFormat", ISO_TIMESTAMP)
-        .csv(path)
     )
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
 
 
 def export_reader_options() -> dict[str, str]:

@@ -57,3 +57,11 @@ def test_global_extremes_take_columns_as_arguments(spark):
     split = ops.global_extremes(df, "temperaturemin", "temperaturemax").collect()[0]
     assert (same.min_temperature, same.max_temperature) == (3.0, 10.0)
     assert (split.min_temperature, split.max_temperature) == (-4.0, 10.0)
+
+
+def test_declared_schema_skips_inference_with_same_rows(spark, odd_dir, tmp_path):
+    from cadence.sources.schemas import WEATHER
+
+    out = str(tmp_path / "w")
+    write_csv(read_table(spark, odd_dir, weather.TABLE), out)
+    assert_same_rows(weather.weather_csv_load(spark, out, schema=WEATHER), duck(odd_dir), weather.WEATHER_SQL)
