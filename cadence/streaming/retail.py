@@ -68,7 +68,9 @@ def upsert_by_day(target: str, day_col: str = "order_date") -> Callable[[DataFra
     per day. For every month the batch touches, the month's current rows
     minus the touched days plus the batch's rows are written back; the merge
     is checkpointed first because it reads the partitions it overwrites.
-    Both inputs hold at most one row per day.
+    Both inputs hold at most one row per day. For a long-running stream, set
+    ``spark.cleaner.referenceTracking.cleanCheckpoints=true`` so Spark removes
+    each merge checkpoint once it is no longer referenced.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
