@@ -20,14 +20,22 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Line:
-    slope: float | None
-    intercept: float | None
-    rows: int
+    """A fitted line whose coefficients are columns: literals, or one scalar
+    subquery over the fit, which Spark evaluates once per query that uses it."""
+
+    slope: Column
+    intercept: Column
 
     def predict(self, x: str | Column) -> Column:
         """intercept + slope * x; null where x is null."""
         xc = F.col(x) if isinstance(x, str) else x
-        return F.lit(self.intercept).cast("double") + F.lit(self.slope).cast("double") * xc
+        return self.intercept + self.slope * xc
+
+
+def line_of(fitted: DataFrame) -> Line:
+    """The line of a one-row ``slope, intercept`` fit, kept lazy as a scalar subquery."""
+    coefficients = fitted.select(F.struct("slope", "intercept")).scalar()
+    return Line(coefficients.getField("slope"), coefficients.getField("intercept"))
 
 
 def least_squares(df: DataFrame, x: str = "X", y: str = "label") -> DataFrame:
@@ -69,10 +77,13 @@ def elastic_net(
 def fit_line(
     df: DataFrame, x: str = "X", y: str = "label", reg_param: float = 0.0, elastic_net_param: float = 0.0
 ) -> Line:
-    """Fit and bring the two coefficients to the Spark driver (one small aggregation job)."""
+    """Least squares (``reg_param == 0``) or elastic net over the complete rows, as a lazy line.
+
+    No job runs here: the one-pass aggregate becomes a scalar subquery of the
+    query that scores rows, so fit and scoring are planned and run together.
+    """
     fitted = least_squares(df, x, y) if reg_param == 0.0 else elastic_net(df, x, y, reg_param, elastic_net_param)
-    row = fitted.collect()[0]
-    return Line(row.slope, row.intercept, row.rows)
+    return line_of(fitted)
 
 
 def fit_mllib(
@@ -101,10 +112,10 @@ def fit_mllib(
     return pipeline.fit(complete)
 
 
-def mllib_line(model: PipelineModel) -> Line:
+def mllib_coefficients(model: PipelineModel) -> tuple[float, float, int]:
     """Slope, intercept and row count of a fitted ``fit_mllib`` pipeline."""
     lr = model.stages[-1]
-    return Line(float(lr.coefficients[0]), float(lr.intercept), int(lr.summary.numInstances))
+    return float(lr.coefficients[0]), float(lr.intercept), int(lr.summary.numInstances)
 
 
 def test_metrics(scored: DataFrame, y: str = "label", prediction: str = "prediction") -> DataFrame:

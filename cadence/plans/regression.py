@@ -90,12 +90,7 @@ def linreg_score_file(spark: SparkSession, data_dir: str, x_csv: str, output: st
     xs = read_csv_inferred(spark, x_csv).select(F.col("X").cast("double").alias("X"))
     write_csv(xs.select("X", line.predict("X").alias("prediction")), output, mode="errorifexists")
     written = spark.read.schema("X double, prediction double").option("header", True).csv(output)
-    return written.select(
-        "X",
-        "prediction",
-        F.lit(line.slope).cast("double").alias("slope"),
-        F.lit(line.intercept).cast("double").alias("intercept"),
-    )
+    return written.select("X", "prediction", line.slope.alias("slope"), line.intercept.alias("intercept"))
 
 
 # DuckDB statements stating what the jobs above return.

@@ -58,22 +58,24 @@ def test_worked_example_fits(spark):
     ols = regression.least_squares(df).collect()[0]
     assert ols.slope == pytest.approx(1.148680699674, abs=1e-9)
     assert ols.intercept == pytest.approx(-0.133264156537, abs=1e-9)
-    en = regression.fit_line(df, reg_param=0.3, elastic_net_param=0.8)
+    en = regression.elastic_net(df, reg_param=0.3, elastic_net_param=0.8).collect()[0]
     assert en.slope == pytest.approx(0.904438379619, abs=1e-9)
     assert en.intercept == pytest.approx(0.320328723565, abs=1e-9)
+    line = regression.fit_line(df, reg_param=0.3, elastic_net_param=0.8)
     preds = df.sparkSession.createDataFrame([(-0.5,), (3.14,), (7.5,), (None,)], "X double")
-    got = [r[0] for r in preds.select(en.predict("X")).collect()]
+    got = [r[0] for r in preds.select(line.predict("X")).collect()]
     assert got[:3] == pytest.approx([-0.131890466, 3.160265236, 7.103616571], abs=1e-8) and got[3] is None
 
 
 @pytest.mark.parametrize("reg,alpha", [(0.0, 0.0), (0.3, 0.8)])
 def test_closed_form_equals_mllib(spark, reg, alpha):
     df = spark.createDataFrame(TRAINING + [(None, 1.0), (2.5, None)], "X double, label double")
-    closed = regression.fit_line(df, reg_param=reg, elastic_net_param=alpha)
-    mllib = regression.mllib_line(regression.fit_mllib(df, reg_param=reg, elastic_net_param=alpha))
-    assert closed.rows == mllib.rows == 7
-    assert closed.slope == pytest.approx(mllib.slope, rel=1e-6)
-    assert closed.intercept == pytest.approx(mllib.intercept, rel=1e-6, abs=1e-9)
+    fitted = regression.least_squares(df) if reg == 0.0 else regression.elastic_net(df, reg_param=reg, elastic_net_param=alpha)
+    closed = fitted.collect()[0]
+    slope, intercept, rows = regression.mllib_coefficients(regression.fit_mllib(df, reg_param=reg, elastic_net_param=alpha))
+    assert closed.rows == rows == 7
+    assert closed.slope == pytest.approx(slope, rel=1e-6)
+    assert closed.intercept == pytest.approx(intercept, rel=1e-6, abs=1e-9)
 
 
 def test_random_split_is_disjoint_and_complete(spark, sf_dir):
