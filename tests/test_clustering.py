@@ -47,7 +47,8 @@ def fitted_2d(spark, sf_dir):
 def test_centers_are_sorted_means_of_their_points(fitted_2d):
     assigned = fitted_2d.assignments()
     arr = features.as_array(clustering.SCALED)
-    means = assigned.groupBy("cluster").agg(F.avg(arr[0]).alias("a"), F.avg(arr[1]).alias("b")).orderBy("cluster").collect()
+    per_cluster = assigned.groupBy("cluster").agg(F.avg(arr[0]).alias("a"), F.avg(arr[1]).alias("b"))
+    means = per_cluster.orderBy("cluster").collect()
     assert [r.cluster for r in means] == [0, 1, 2, 3, 4]
     for r, c in zip(means, fitted_2d.centers):
         assert (r.a, r.b) == pytest.approx(tuple(c), abs=1e-9)
@@ -56,7 +57,8 @@ def test_centers_are_sorted_means_of_their_points(fitted_2d):
 
 def test_original_scale_centres_are_means_in_input_units(spark, sf_dir, fitted_2d):
     orig = clustering.centers(fitted_2d, plans.XY, original_scale=True).orderBy("cluster").collect()
-    means = fitted_2d.assignments().groupBy("cluster").agg(F.avg("a").alias("a"), F.avg("b").alias("b")).orderBy("cluster").collect()
+    per_cluster = fitted_2d.assignments().groupBy("cluster").agg(F.avg("a").alias("a"), F.avg("b").alias("b"))
+    means = per_cluster.orderBy("cluster").collect()
     for o, m in zip(orig, means):
         assert (o.a, o.b) == pytest.approx((m.a, m.b), rel=1e-9)
 

@@ -37,7 +37,8 @@ def brute_force(n: int) -> list[int]:
 
 
 def test_known_values_and_edges(spark):
-    values = list(range(12, 18)) + list(range(123, 128)) + list(range(1234, 1238)) + [-1, 0, 1, None, 2**31 - 1, -(2**31)]
+    values = list(range(12, 18)) + list(range(123, 128)) + list(range(1234, 1238))
+    values += [-1, 0, 1, None, 2**31 - 1, -(2**31)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, n int")
     got = {r.n: r.factors for r in ops.with_factors(df).collect()}
     assert got[16] == [2, 2, 2, 2] and got[126] == [2, 3, 3, 7] and got[1236] == [2, 2, 3, 103] and got[1237] == [1237]

@@ -70,9 +70,13 @@ def test_worked_example_fits(spark):
 @pytest.mark.parametrize("reg,alpha", [(0.0, 0.0), (0.3, 0.8)])
 def test_closed_form_equals_mllib(spark, reg, alpha):
     df = spark.createDataFrame(TRAINING + [(None, 1.0), (2.5, None)], "X double, label double")
-    fitted = regression.least_squares(df) if reg == 0.0 else regression.elastic_net(df, reg_param=reg, elastic_net_param=alpha)
+    if reg == 0.0:
+        fitted = regression.least_squares(df)
+    else:
+        fitted = regression.elastic_net(df, reg_param=reg, elastic_net_param=alpha)
     closed = fitted.collect()[0]
-    slope, intercept, rows = regression.mllib_coefficients(regression.fit_mllib(df, reg_param=reg, elastic_net_param=alpha))
+    model = regression.fit_mllib(df, reg_param=reg, elastic_net_param=alpha)
+    slope, intercept, rows = regression.mllib_coefficients(model)
     assert closed.rows == rows == 7
     assert closed.slope == pytest.approx(slope, rel=1e-6)
     assert closed.intercept == pytest.approx(intercept, rel=1e-6, abs=1e-9)

@@ -65,13 +65,15 @@ def test_daily_totals_count_null_revenue_lines(spark):
 
 
 def test_order_day_parses_unpadded_and_padded_text(spark):
-    df = spark.createDataFrame([("2/7/2004 0:00",), ("12/17/2004 13:05",), ("02/07/2004 0:00",), ("nonsense",)], "ORDERDATE string")
+    texts = ["2/7/2004 0:00", "12/17/2004 13:05", "02/07/2004 0:00", "nonsense"]
+    df = spark.createDataFrame([(t,) for t in texts], "ORDERDATE string")
     days = [r[0] for r in df.select(order_day()).collect()]
     assert days == [dt.date(2004, 2, 7), dt.date(2004, 12, 17), dt.date(2004, 2, 7), None]
 
 
 def test_day_prefilter_keeps_every_spelling_of_the_day(spark):
-    df = spark.createDataFrame([("2/7/2004 0:00",), ("02/07/2004 0:00",), ("2/07/2004 0:00",), ("2/17/2004 0:00",)], "ORDERDATE string")
+    texts = ["2/7/2004 0:00", "02/07/2004 0:00", "2/07/2004 0:00", "2/17/2004 0:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "ORDERDATE string")
     kept = df.where(order_day_prefilter(dt.date(2004, 2, 7))).count()
     assert kept == 3
 
@@ -177,6 +179,7 @@ def test_every_shuffle_follows_a_partial_reduction(spark, sf_dir, job):
 def test_hot_customer_is_exact(spark):
     # Made-up lines: one customer holds a third of all lines, spread over many orders.
     rows = [(i % 50, 1, 2.0, "1/1/2004 0:00", "hot" if i % 3 == 0 else f"c{i % 7}") for i in range(3000)]
-    df = spark.createDataFrame(rows, "ORDERNUMBER long, QUANTITYORDERED int, PRICEEACH double, ORDERDATE string, CUSTOMERNAME string")
+    schema = "ORDERNUMBER long, QUANTITYORDERED int, PRICEEACH double, ORDERDATE string, CUSTOMERNAME string"
+    df = spark.createDataFrame(rows, schema)
     top = {r.CUSTOMERNAME: (r.total_sales, r.orders) for r in ops.top_customers(df.repartition(16)).collect()}
     assert top["hot"] == (2000.0, len({i % 50 for i in range(0, 3000, 3)}))

@@ -82,7 +82,8 @@ def test_replayed_upsert_batch_leaves_table_unchanged(spark, tmp_path):
     assert sorted(map(tuple, streams.read_daily_table(spark, target).collect())) == first
     later = ops.daily_totals(spark.createDataFrame([("2/21/2004 0:00", 2, 2.5)], lines.schema))
     write(later, 1)
-    got = {r.order_date.isoformat(): (r.total_sales, r.lines) for r in streams.read_daily_table(spark, target).collect()}
+    table = streams.read_daily_table(spark, target).collect()
+    got = {r.order_date.isoformat(): (r.total_sales, r.lines) for r in table}
     assert got == {"2004-02-20": (8400.0, 2), "2004-02-21": (5.0, 1)}
 
 

@@ -29,7 +29,8 @@ def test_csv_round_trip_and_yearly_summary(spark, request, tmp_path, folder):
     out = str(tmp_path / "weather")
     write_csv(read_table(spark, path, weather.TABLE).repartition(3), out)
     loaded = weather.weather_csv_load(spark, out)
-    assert [f.dataType.simpleString() for f in loaded.schema] == ["string", "date", "double", "double", "double", "double"]
+    types = [f.dataType.simpleString() for f in loaded.schema]
+    assert types == ["string", "date", "double", "double", "double", "double"]
     con = duck(path)
     assert_same_rows(loaded, con, weather.WEATHER_SQL)
     assert_same_rows(weather.weather_yearly_summary(spark, out), con, weather.YEARLY_SUMMARY_SQL, ordered=True)
