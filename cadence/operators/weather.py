@@ -65,3 +65,16 @@ def station_coverage(weather: DataFrame) -> DataFrame:
         F.sum("rows").cast("long").alias("rows"),
         F.sum("complete_rows").cast("long").alias("complete_rows"),
     ).withColumn("complete_share", F.col("complete_rows") / F.col("rows"))
+
+
+def monthly_extremes(weather: DataFrame) -> DataFrame:
+    """``station, month, max_temperaturemax, min_temperaturemin, precipitation, days``
+    per station and calendar month (first day of the month); rows without a date
+    are left out, repeated rows count as stored."""
+    dated = weather.where(F.col("date").isNotNull())
+    return dated.groupBy("station", F.trunc("date", "month").alias("month")).agg(
+        F.max("temperaturemax").alias("max_temperaturemax"),
+        F.min("temperaturemin").alias("min_temperaturemin"),
+        F.sum("precipitation").alias("precipitation"),
+        F.count(F.lit(1)).alias("days"),
+    )

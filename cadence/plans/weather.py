@@ -50,6 +50,11 @@ def weather_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.station_coverage(read_table(spark, data_dir, TABLE))
 
 
+def monthly_weather_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month: hottest maximum, coldest minimum, total precipitation and rows."""
+    return ops.monthly_extremes(read_table(spark, data_dir, TABLE))
+
+
 # DuckDB statements stating what the jobs above return, over ``weather_history``.
 _SUMMARY_COLUMNS_SQL = """
        max(temperaturemax) AS max_temperaturemax,
@@ -86,3 +91,10 @@ SELECT station, COUNT(DISTINCT year(date)) AS years,
        complete_rows / rows AS complete_share
 FROM weather_history GROUP BY station
 """
+
+MONTHLY_EXTREMES_SQL = """
+SELECT station, CAST(date_trunc('month', date) AS DATE) AS month,
+       max(temperaturemax) AS max_temperaturemax, min(temperaturemin) AS min_temperaturemin,
+       sum(precipitation) AS precipitation, COUNT(*) AS days
+FROM weather_history WHERE date IS NOT NULL GROUP BY 1, 2
+"""
