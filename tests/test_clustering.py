@@ -131,3 +131,25 @@ def test_silhouette_matches_pairwise_brute_force(spark):
         local = assigned.select("point_id", features.as_array(clustering.SCALED).alias("v"), "cluster").collect()
         want = brute_force_silhouette([r.v for r in local], [r.cluster for r in local])
         assert got == pytest.approx(want, rel=1e-9, abs=1e-12)
+
+
+def test_result_shapes(spark, sf_dir):
+    assert plans.kmeans_centers_2d(spark, sf_dir).columns == ["cluster", "a", "b"]
+    assert plans.kmeans_centers_2d(spark, sf_dir).count() == 5
+    assert plans.kmeans_centers_3d(spark, sf_dir).count() == 5
+    assert plans.kmeans_3d_centers_original_scale(spark, sf_dir).columns == ["cluster", "a", "b", "c"]
+    assert plans.kmeans_top_fatal_clusters(spark, sf_dir).count() == 2
+    sweep = plans.silhouette_sweep(spark, sf_dir).collect()
+    assert [r.k for r in sweep] == list(range(2, 14))
+    best = plans.silhouette_best_k(spark, sf_dir).collect()[0]
+    assert best.k == 5 and best.silhouette == max(r.silhouette for r in sweep)
+
+
+def test_scaled_centres_lie_in_unit_square_and_map_back_inside_data(spark, sf_dir):
+    scaled = plans.kmeans_centers_3d(spark, sf_dir).collect()
+    assert all(0.0 <= v <= 1.0 for r in scaled for v in (r.a, r.b, r.c))
+    pts = read_table(spark, sf_dir, plans.POINTS_3D)
+    lo = pts.agg(*[F.min(c).alias(c) for c in plans.XYZ]).collect()[0]
+    hi = pts.agg(*[F.max(c).alias(c) for c in plans.XYZ]).collect()[0]
+    for r in plans.kmeans_3d_centers_original_scale(spark, sf_dir).collect():
+        assert all(lo[c] <= r[c] <= hi[c] for c in plans.XYZ)
