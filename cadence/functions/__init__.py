@@ -1,0 +1 @@
+"""Column expressions: order-line revenue and days, tokens and character classes, prime factors."""

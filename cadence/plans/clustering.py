@@ -33,7 +33,8 @@ def points_3d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_csv_load_typed(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Comma CSV of ``a, b, LABEL`` under the declared schema, bound by position, cached."""
+    """Comma CSV of ``a, b, LABEL`` under the declared schema, bound by position, cached
+    (memory, spilling to disk) for reuse; call ``unpersist()`` when done."""
     return read_csv_typed(spark, csv_path, LABELLED_POINTS)
 
 
