@@ -6,8 +6,9 @@ Three reading modes cover the inputs:
 * delimited -- the ``;`` retail export, read under its declared schema;
 * typed     -- a declared schema bound by column position, permissive parsing.
 
-Timestamps without a zone are written and read as ISO text with microseconds,
-so a write followed by a read gives back the same values.
+Quotes inside quoted fields are doubled (RFC 4180) on both sides, and
+timestamps without a zone are written and read as ISO text with
+microseconds, so a write followed by a read gives back the same values.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ def read_csv_inferred(
     reader = (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("escape", '"')
         .option("dateFormat", ISO_DATE)
         .option("timestampNTZFormat", ISO_TIMESTAMP)
     )
@@ -47,7 +49,7 @@ def export_reader_options() -> dict[str, str]:
         "header": "true",
         "sep": ";",
         "quote": '"',
-        "escape": "\"",
+        "escape": '"',
         "nullValue": "",
         "timestampNTZFormat": ISO_TIMESTAMP,
         "mode": "PERMISSIVE",
@@ -80,6 +82,7 @@ def read_csv_typed(
         spark.read.schema(schema)
         .option("header", header)
         .option("sep", sep)
+        .option("escape", '"')
         .option("mode", mode)
         .option("enforceSchema", True)
         .csv(path)
@@ -106,7 +109,7 @@ def write_csv(
         df.write.mode(mode)
         .option("header", header)
         .option("sep", sep)
-        .option("escape", "\"")
+        .option("escape", '"')
         .option("nullValue", null_value)
         .option("dateFormat", ISO_DATE)
         .option("timestampNTZFormat", ISO_TIMESTAMP)

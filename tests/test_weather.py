@@ -67,3 +67,16 @@ def test_declared_schema_skips_inference_with_same_rows(spark, odd_dir, tmp_path
     out = str(tmp_path / "w")
     write_csv(read_table(spark, odd_dir, weather.TABLE), out)
     assert_same_rows(weather.weather_csv_load(spark, out, schema=WEATHER), duck(odd_dir), weather.WEATHER_SQL)
+
+
+def test_quotes_and_separators_survive_a_csv_round_trip(spark, tmp_path):
+    from cadence.sources.csv import read_csv_typed
+    from cadence.sources.schemas import LABELLED_POINTS
+
+    # Made-up labels holding quotes, commas and a doubled quote.
+    rows = [(1.0, 2.0, 'say "hi"'), (3.0, None, "a,b"), (None, 4.0, '""')]
+    df = spark.createDataFrame(rows, LABELLED_POINTS)
+    out = str(tmp_path / "q")
+    write_csv(df, out)
+    got = sorted(map(tuple, read_csv_typed(spark, out, LABELLED_POINTS, cache=False).collect()), key=str)
+    assert got == sorted(rows, key=str)
