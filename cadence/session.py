@@ -54,3 +54,15 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, not yet existing, path under the shared folder for one run."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext's checkpoint directory for ``DataFrame.checkpoint``.
+
+    Left as it is when already set; otherwise taken from ``shared_folder``.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return spark.sparkContext.getCheckpointDir()

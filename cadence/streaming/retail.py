@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import retail
+from ..session import ensure_checkpoint_dir
 from ..sources.csv import export_reader_options
 from ..sources.schemas import ORDER_LINES
 
@@ -86,6 +87,7 @@ def upsert_by_day(target: str, day_col: str = "order_date") -> Callable[[DataFra
             kept = current.join(months, "month", "left_semi").join(
                 incoming.select(day_col), day_col, "left_anti"
             )
+            ensure_checkpoint_dir(spark)
             incoming = kept.unionByName(incoming).checkpoint(eager=True)
         (
             incoming.repartition("month")
