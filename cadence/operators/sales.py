@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .relational import argmax_row, union_all
@@ -63,3 +63,19 @@ def best_record(records: DataFrame) -> DataFrame:
 def union_sources(records: DataFrame, sources_a: Sequence[str] | None, sources_b: Sequence[str] | None) -> DataFrame:
     """Records of group A followed by records of group B; a source in both appears twice."""
     return union_all(from_sources(records, sources_a), from_sources(records, sources_b))
+
+
+def source_shares(records: DataFrame) -> DataFrame:
+    """``year, source, euros, records, share``: each source's total in a year and its
+    share of the year's total (null when the year's total is 0).
+
+    Records are summed per (year, source) first; the year total is a window sum
+    over those already-aggregated rows, so each year's shuffle carries one row
+    per source rather than every record.
+    """
+    per_source = records.groupBy("year", "source").agg(
+        F.sum("euros").cast("long").alias("euros"), F.count(F.lit(1)).alias("records")
+    )
+    year_total = F.sum("euros").over(Window.partitionBy("year"))
+    share = F.when(year_total != 0, F.col("euros") / year_total)
+    return per_source.withColumn("share", share)

@@ -52,6 +52,11 @@ def sales_sources_union(
     return ops.union_sources(yearly_sales(spark, data_dir), sources_a, sources_b)
 
 
+def sales_source_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``year, source, euros, records, share`` of every source in every year."""
+    return ops.source_shares(yearly_sales(spark, data_dir))
+
+
 # DuckDB statements stating what the jobs above return, over ``yearly_sales``.
 YEAR_TOTAL_SQL = f"""
 SELECT year, CAST(SUM(euros) AS BIGINT) AS sales_sum
@@ -78,3 +83,11 @@ SELECT source, year, euros FROM yearly_sales
 UNION ALL
 SELECT source, year, euros FROM yearly_sales
 """
+
+SOURCE_SHARE_SQL = """
+SELECT year, source, euros, records,
+       CASE WHEN sum(euros) OVER (PARTITION BY year) <> 0
+            THEN euros / sum(euros) OVER (PARTITION BY year) END AS share
+FROM (SELECT year, source, CAST(SUM(euros) AS BIGINT) AS euros, COUNT(*) AS records
+      FROM yearly_sales GROUP BY year, source)
+"""

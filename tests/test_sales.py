@@ -12,6 +12,7 @@ CASES = [
     (sales.sales_best_record, sales.BEST_RECORD_SQL, True),
     (sales.sales_totals_by_year, sales.TOTALS_BY_YEAR_SQL, False),
     (sales.sales_sources_union, sales.ALL_SOURCES_TWICE_SQL, False),
+    (sales.sales_source_share, sales.SOURCE_SHARE_SQL, False),
 ]
 
 
@@ -52,3 +53,12 @@ def test_union_keeps_overlap_twice(records):
 def test_totals_count_records_and_sources(records):
     got = {r.year: r for r in ops.totals_by_year(records).collect()}
     assert (got[2016].total_euros, got[2016].records, got[2016].sources) == (700, 3, 2)
+
+
+def test_shares_add_up_per_year(records):
+    rows = ops.source_shares(records).collect()
+    by_year = {}
+    for r in rows:
+        by_year.setdefault(r.year, []).append(r.share)
+    assert all(abs(sum(v) - 1.0) < 1e-12 for v in by_year.values())
+    assert {r.source: r.share for r in rows if r.year == 2019} == {"first": 50 / 125, "second": 75 / 125}
