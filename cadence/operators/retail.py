@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.retail import exact_line_revenue, line_revenue, order_day, order_day_prefilter, revenue_total
@@ -212,3 +212,33 @@ def late_lines_by_arrival_month(lines: DataFrame, late_after_days: int = 30) ->
         line_count().alias("lines"),
         F.count(F.when(late, F.lit(1))).alias("late_lines"),
     ).withColumn("late_share", F.col("late_lines") / F.col("lines"))
+
+
+def customer_reorder_gaps(lines: DataFrame) -> DataFrame:
+    """``CUSTOMERNAME, orders, order_days, first_day, last_day, median_gap_days``.
+
+    The gap is the number of days between a customer's consecutive distinct
+    order days; its median is null for a customer with a single order day.
+    Lines are first reduced to distinct (customer, day) pairs, so a customer's
+    window holds at most one row per calendar day however many lines it has;
+    distinct orders are counted in a separate (customer, order) step. Both
+    sides of the final join hold one row per customer.
+    """
+    days = lines.select("CUSTOMERNAME", order_day().alias("day")).where(F.col("day").isNotNull()).distinct()
+    previous = F.lag("day").over(Window.partitionBy("CUSTOMERNAME").orderBy("day"))
+    per_customer = (
+        days.withColumn("gap", F.datediff("day", previous))
+        .groupBy("CUSTOMERNAME")
+        .agg(
+            F.count(F.lit(1)).alias("order_days"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.median("gap").alias("median_gap_days"),
+        )
+    )
+    orders = (
+        lines.select("CUSTOMERNAME", "ORDERNUMBER").distinct().groupBy("CUSTOMERNAME").agg(line_count().alias("orders"))
+    )
+    return orders.join(per_customer, "CUSTOMERNAME", "left").select(
+        "CUSTOMERNAME", "orders", "order_days", "first_day", "last_day", "median_gap_days"
+    )

@@ -82,6 +82,11 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) ->
     return retail.top_products(order_lines(spark, data_dir), k)
 
 
+def customer_reorder_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: distinct orders and order days, first and last day, median days between order days."""
+    return retail.customer_reorder_gaps(order_lines(spark, data_dir))
+
+
 def order_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored line's key, quantity, price and ``line_revenue``."""
     return retail.line_revenues(order_lines(spark, data_dir))
@@ -225,3 +230,18 @@ SELECT * FROM (
   FROM order_lines GROUP BY 1)
 WHERE total_sales IS NOT NULL ORDER BY total_sales DESC, PRODUCTCODE LIMIT 10
 """
+
+CUSTOMER_REORDER_GAP_SQL = f"""
+WITH days AS (
+  SELECT DISTINCT CUSTOMERNAME, {ORDER_DAY_SQL} AS day FROM order_lines WHERE {ORDER_DAY_SQL} IS NOT NULL),
+gaps AS (
+  SELECT CUSTOMERNAME, day,
+         date_diff('day', lag(day) OVER (PARTITION BY CUSTOMERNAME ORDER BY day), day) AS gap FROM days),
+per_customer AS (
+  SELECT CUSTOMERNAME, COUNT(*) AS order_days, min(day) AS first_day, max(day) AS last_day,
+         CAST(median(gap) AS DOUBLE) AS median_gap_days
+  FROM gaps GROUP BY CUSTOMERNAME),
+orders AS (SELECT CUSTOMERNAME, COUNT(DISTINCT ORDERNUMBER) AS orders FROM order_lines GROUP BY CUSTOMERNAME)
+SELECT o.CUSTOMERNAME, o.orders, p.order_days, p.first_day, p.last_day, p.median_gap_days
+FROM orders o LEFT JOIN per_customer p ON o.CUSTOMERNAME = p.CUSTOMERNAME
+"""

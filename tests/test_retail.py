@@ -24,6 +24,7 @@ CASES = [
     (retail.monthly_revenue_by_product_line, retail.MONTHLY_REVENUE_BY_PRODUCT_LINE_SQL, False),
     (retail.late_lines_by_arrival_month, retail.LATE_LINES_BY_ARRIVAL_MONTH_SQL, False),
     (retail.top_products_by_revenue, retail.TOP_PRODUCTS_BY_REVENUE_SQL, True),
+    (retail.customer_reorder_gap, retail.CUSTOMER_REORDER_GAP_SQL, False),
 ]
 
 
@@ -183,3 +184,12 @@ def test_hot_customer_is_exact(spark):
     df = spark.createDataFrame(rows, schema)
     top = {r.CUSTOMERNAME: (r.total_sales, r.orders) for r in ops.top_customers(df.repartition(16)).collect()}
     assert top["hot"] == (2000.0, len({i % 50 for i in range(0, 3000, 3)}))
+
+
+def test_reorder_gaps_on_built_lines(spark):
+    rows = [(1, "a", "1/1/2004 0:00"), (2, "a", "1/1/2004 0:00"), (3, "a", "1/4/2004 0:00"),
+            (4, "a", "1/14/2004 0:00"), (5, "b", "2/2/2004 0:00"), (5, "b", "2/2/2004 0:00")]
+    df = spark.createDataFrame(rows, "ORDERNUMBER long, CUSTOMERNAME string, ORDERDATE string")
+    got = {r.CUSTOMERNAME: r for r in ops.customer_reorder_gaps(df).collect()}
+    assert (got["a"].orders, got["a"].order_days, got["a"].median_gap_days) == (4, 3, 6.5)
+    assert (got["b"].orders, got["b"].order_days, got["b"].median_gap_days) == (1, 1, None)
