@@ -118,3 +118,17 @@ def test_corpus_rankings_are_bounded_and_path_prefix_reaches_scan(spark, sf_dir,
     plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan and "StringStartsWith(path,articles/)" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_text_reader_keeps_empty_lines_and_splits_only_on_newline(spark, tmp_path):
+    folder = tmp_path / "articles"
+    folder.mkdir()
+    # Made-up file content: a carriage return inside a line, empty and space-only lines.
+    (folder / "a.txt").write_bytes("one\rstill one\n\n   \nlast\n".encode("utf-8"))
+    (folder / "b.txt").write_bytes("x y\n".encode("utf-8"))
+    (tmp_path / "lyrics").mkdir()
+    (tmp_path / "lyrics" / "c.txt").write_bytes("not an article\n".encode("utf-8"))
+    got = sorted(r.line for r in corpus.text_files_load(spark, str(tmp_path)).collect())
+    assert got == sorted(["one\rstill one", "", "   ", "last", "x y"])
+    stats = corpus.corpus_statistics(spark, str(tmp_path)).collect()[0]
+    assert (stats.lines, stats.words) == (5, 2 + 1 + 0 + 1 + 2)
