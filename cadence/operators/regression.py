@@ -62,13 +62,18 @@ def elastic_net(
         F.avg(y).alias("my"),
         F.stddev_pop(x).alias("sx"),
         F.stddev_pop(y).alias("sy"),
-        F.corr(x, y).alias("r"),
+        F.covar_pop(x, y).alias("cxy"),
         F.count(F.lit(1)).alias("rows"),
     )
+    # A constant label or feature leaves nothing to fit: slope 0, intercept mean(label).
+    varying = (F.col("sx") > 0) & (F.col("sy") > 0)
+    r = F.col("cxy") / (F.col("sx") * F.col("sy"))
     lam = F.lit(reg_param) / F.col("sy")
     a = F.lit(elastic_net_param)
-    shrunk = F.greatest(F.abs(F.col("r")) - lam * a, F.lit(0.0)) / (F.lit(1.0) + lam * (F.lit(1.0) - a))
-    slope = F.signum(F.col("r")) * shrunk * F.col("sy") / F.col("sx")
+    shrunk = F.greatest(F.abs(r) - lam * a, F.lit(0.0)) / (F.lit(1.0) + lam * (F.lit(1.0) - a))
+    slope = F.when(varying, F.signum(r) * shrunk * F.col("sy") / F.col("sx")).when(
+        F.col("sx").isNotNull(), F.lit(0.0)
+    )
     return m.select(
         slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"), F.col("rows").cast("long")
     )
@@ -119,7 +124,8 @@ def mllib_coefficients(model: PipelineModel) -> tuple[float, float, int]:
 
 
 def test_metrics(scored: DataFrame, y: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row ``rmse, r2, rows`` over the rows with a label and a prediction."""
+    """One row ``rmse, r2, rows`` over the rows with a label and a prediction;
+    ``r2`` is null when the labels do not vary."""
     complete = scored.where(F.col(y).isNotNull() & F.col(prediction).isNotNull())
     err = F.col(y) - F.col(prediction)
     m = complete.agg(
@@ -129,6 +135,6 @@ def test_metrics(scored: DataFrame, y: str = "label", prediction: str = "predict
     )
     return m.select(
         F.sqrt("mse").alias("rmse"),
-        (F.lit(1.0) - F.col("mse") / F.col("var_y")).alias("r2"),
+        F.when(F.col("var_y") > 0, F.lit(1.0) - F.col("mse") / F.col("var_y")).alias("r2"),
         F.col("rows").cast("long"),
     )

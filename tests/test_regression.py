@@ -89,3 +89,19 @@ def test_random_split_is_disjoint_and_complete(spark, sf_dir):
     b = {r.point_id for r in test.select("point_id").collect()}
     assert not a & b and len(a | b) == pts.count()
     pts.unpersist()
+
+
+def test_constant_label_gives_flat_lines_like_mllib(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (2.0, 2.0), (3.0, 2.0)], "X double, label double")
+    en = regression.elastic_net(df).collect()[0]
+    slope, intercept, _ = regression.mllib_coefficients(regression.fit_mllib(df, reg_param=0.3, elastic_net_param=0.8))
+    assert (en.slope, en.intercept) == (slope, intercept) == (0.0, 2.0)
+    metrics = regression.test_metrics(df.withColumn("prediction", df.X)).collect()[0]
+    assert metrics.r2 is None and metrics.rows == 3
+
+
+def test_fits_over_no_complete_rows_are_null(spark):
+    df = spark.createDataFrame([(None, 1.0), (2.0, None)], "X double, label double")
+    for fitted in (regression.least_squares(df), regression.elastic_net(df)):
+        row = fitted.collect()[0]
+        assert (row.slope, row.intercept, row.rows) == (None, None, 0)
