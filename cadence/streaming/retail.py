@@ -170,11 +170,17 @@ def start_ingest(
     files_per_batch: int | None = 1,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append every line of every arriving file to the Parquet table ``target``, once."""
-    lines = export_stream(spark, source, files_per_batch)
+    """Append every line of every arriving file to the Parquet table ``target``, once.
+
+    The table is partitioned by ``arrival_day`` (the date of ARRIVED_AT), so
+    reads of a period of arrivals only open that period's files; the file
+    sink's commit log makes each micro-batch's files visible exactly once.
+    """
+    lines = export_stream(spark, source, files_per_batch).withColumn("arrival_day", F.to_date("ARRIVED_AT"))
     return (
         lines.writeStream.format("parquet")
         .outputMode("append")
+        .partitionBy("arrival_day")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
@@ -182,6 +188,11 @@ def start_ingest(
     )
 
 
+def read_ingested(spark: SparkSession, target: str) -> DataFrame:
+    """The ingested order lines with the export's columns (``arrival_day`` left out)."""
+    return spark.read.parquet(target).select(*ORDER_LINES.fieldNames())
+
+
 def read_daily_table(spark: SparkSession, target: str) -> DataFrame:
     """The upserted per-day table (``order_date, total_sales, lines``)."""
     return spark.read.parquet(target).select("order_date", "total_sales", "lines")

@@ -46,7 +46,7 @@ CASES = [
     (top_max, streams.read_snapshot, plans.TOP_DAYS_BY_MAX_LINE_SQL),
     (streams.start_revenue_by_year, streams.read_snapshot, plans.REVENUE_BY_YEAR_SQL),
     (streams.start_daily_revenue_upsert, streams.read_daily_table, plans.DAILY_REVENUE_SQL),
-    (streams.start_ingest, lambda s, t: s.read.parquet(t), plans.ORDER_LINES_SQL),
+    (streams.start_ingest, streams.read_ingested, plans.ORDER_LINES_SQL),
 ]
 
 
@@ -121,3 +121,15 @@ def test_sql_formulation_matches_on_batch_and_stream(spark, arrivals, tmp_path,
     name = api.columns[1]
     got = streams.read_snapshot(spark, target).orderBy(F.desc(name), "order_date")
     assert [tuple(r) for r in got.collect()] == want
+
+
+def test_ingest_prunes_by_arrival_day(spark, arrivals, tmp_path):
+    source, target, checkpoint = (str(tmp_path / n) for n in ("in", "out", "state"))
+    deliver(arrivals, source, [0])
+    run(streams.start_ingest, spark, source, target, checkpoint)
+    table = spark.read.parquet(target)
+    day = table.select(F.min("arrival_day")).collect()[0][0]
+    one_day = table.where(F.col("arrival_day") == F.lit(day))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(arrival_day" in plan
+    assert one_day.count() == arrivals.where(F.to_date("ARRIVED_AT") == F.lit(day)).count()
