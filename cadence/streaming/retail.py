@@ -172,15 +172,17 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append every line of every arriving file to the Parquet table ``target``, once.
 
-    The table is partitioned by ``arrival_day`` (the date of ARRIVED_AT), so
-    reads of a period of arrivals only open that period's files; the file
-    sink's commit log makes each micro-batch's files visible exactly once.
+    The table is partitioned by ``arrival_month`` (first day of the month of
+    ARRIVED_AT), so reads of a period of arrivals only open that period's
+    files while each micro-batch writes few files; the file sink's commit log
+    makes each micro-batch's files visible exactly once.
     """
-    lines = export_stream(spark, source, files_per_batch).withColumn("arrival_day", F.to_date("ARRIVED_AT"))
+    arrival_month = F.trunc(F.to_date("ARRIVED_AT"), "month")
+    lines = export_stream(spark, source, files_per_batch).withColumn("arrival_month", arrival_month)
     return (
         lines.writeStream.format("parquet")
         .outputMode("append")
-        .partitionBy("arrival_day")
+        .partitionBy("arrival_month")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
@@ -189,7 +191,7 @@ def start_ingest(
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    """The ingested order lines with the export's columns (``arrival_day`` left out)."""
+    """The ingested order lines with the export's columns (``arrival_month`` left out)."""
     return spark.read.parquet(target).select(*ORDER_LINES.fieldNames())
 
 

@@ -123,13 +123,14 @@ def test_sql_formulation_matches_on_batch_and_stream(spark, arrivals, tmp_path,
     assert [tuple(r) for r in got.collect()] == want
 
 
-def test_ingest_prunes_by_arrival_day(spark, arrivals, tmp_path):
+def test_ingest_prunes_by_arrival_month(spark, arrivals, tmp_path):
     source, target, checkpoint = (str(tmp_path / n) for n in ("in", "out", "state"))
     deliver(arrivals, source, [0])
     run(streams.start_ingest, spark, source, target, checkpoint)
     table = spark.read.parquet(target)
-    day = table.select(F.min("arrival_day")).collect()[0][0]
-    one_day = table.where(F.col("arrival_day") == F.lit(day))
-    plan = one_day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(arrival_day" in plan
-    assert one_day.count() == arrivals.where(F.to_date("ARRIVED_AT") == F.lit(day)).count()
+    month = table.select(F.min("arrival_month")).collect()[0][0]
+    one_month = table.where(F.col("arrival_month") == F.lit(month))
+    plan = one_month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(arrival_month" in plan
+    delivered = arrivals.where(F.col("chunk") == 0)
+    assert one_month.count() == delivered.where(F.trunc(F.to_date("ARRIVED_AT"), "month") == F.lit(month)).count()
