@@ -132,3 +132,11 @@ def test_text_reader_keeps_empty_lines_and_splits_only_on_newline(spark, tmp_pat
     assert got == sorted(["one\rstill one", "", "   ", "last", "x y"])
     stats = corpus.corpus_statistics(spark, str(tmp_path)).collect()[0]
     assert (stats.lines, stats.words) == (5, 2 + 1 + 0 + 1 + 2)
+
+
+def test_empty_corpus_counts_zero(spark, sf_dir):
+    empty = corpus.corpus_lines(spark, sf_dir, pattern="no-such-folder/*")
+    r = ops.corpus_statistics(empty).collect()[0]
+    assert tuple(r) == (0, 0, 0, 0, 0, None, 0)
+    assert corpus.corpus_statistics_by_file(spark, sf_dir, pattern="no-such-folder/*").count() == 0
+    assert ops.top_words(empty).count() == 0
