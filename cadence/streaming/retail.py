@@ -49,14 +49,16 @@ def export_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return reader.csv(folder)
 
 
-def snapshot_by_batch(target: str) -> Callable[[DataFrame, int], None]:
+def snapshot_by_batch(target: str, files: int = 1) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: write the micro-batch's complete result as ``target/batch_id=<n>``.
 
     A replayed micro-batch rewrites only its own partition, with the same rows.
+    The results written this way are bounded (the top k days, one row per
+    year), so each snapshot is written as ``files`` file(s).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        batch.coalesce(files).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
