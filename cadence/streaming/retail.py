@@ -54,11 +54,13 @@ def snapshot_by_batch(target: str, files: int = 1) -> Callable[[DataFrame, int],
 
     A replayed micro-batch rewrites only its own partition, with the same rows.
     The results written this way are bounded (the top k days, one row per
-    year), so each snapshot is written as ``files`` file(s).
+    year), so each snapshot is written as ``files`` file(s). ``repartition``
+    rather than ``coalesce``: the stateful aggregation upstream keeps all its
+    tasks, and only its small output is moved.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(files).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        batch.repartition(files).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
