@@ -1,4 +1,5 @@
-"""Retail order-line reports: revenue per day, year and customer, and top-k rankings.
+"""Retail order-line reports: revenue per day, month, year, customer and product,
+top-k rankings, distinct-line revenue, late arrivals and customer re-order gaps.
 
 A line's revenue is QUANTITYORDERED times PRICEEACH and its day is the
 calendar date written in ORDERDATE. Every stored line counts, including exact
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.retail import exact_line_revenue, line_revenue, order_day, order_day_prefilter, revenue_total
+from ..sources.schemas import ORDER_LINES
 from .relational import argmax_row, top_k, top_k_per_group
 
 
@@ -175,12 +177,8 @@ def approx_customers_by_year(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-EXPORT_COLUMNS = (
-    "ORDERNUMBER", "QUANTITYORDERED", "PRICEEACH", "ORDERLINENUMBER", "SALES", "ORDERDATE", "STATUS",
-    "QTR_ID", "MONTH_ID", "YEAR_ID", "PRODUCTLINE", "MSRP", "PRODUCTCODE", "CUSTOMERNAME", "PHONE",
-    "ADDRESSLINE1", "ADDRESSLINE2", "CITY", "STATE", "POSTALCODE", "COUNTRY", "TERRITORY",
-    "CONTACTLASTNAME", "CONTACTFIRSTNAME", "DEALSIZE",
-)
+# The export record: every column but the arrival time of its file.
+EXPORT_COLUMNS = tuple(f.name for f in ORDER_LINES.fields if f.name != "ARRIVED_AT")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
