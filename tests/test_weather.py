@@ -80,3 +80,11 @@ def test_quotes_and_separators_survive_a_csv_round_trip(spark, tmp_path):
     write_csv(df, out)
     got = sorted(map(tuple, read_csv_typed(spark, out, LABELLED_POINTS, cache=False).collect()), key=str)
     assert got == sorted(rows, key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_extremes_with_the_minimum_column(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = weather.weather_global_extremes(spark, path, min_column="temperaturemin")
+    sql = "SELECT min(temperaturemin) AS min_temperature, max(temperaturemax) AS max_temperature FROM weather_history"
+    assert_same_rows(got, duck(path), sql, ordered=True)
