@@ -31,6 +31,7 @@ from cadence.sources.tables import read_table
 GROUP_BYTES = 1 << 23
 ANCHOR_KEY_BYTES = 5
 WINDOW_KEY_BYTES = 8
+FOUND_SCHEMA = "home int, docs binary, keys binary"
 SHARED_SCHEMA = "doc_id long, keys binary"
 PROBE_SCHEMA = "bucket int, docs binary, counts binary, keys binary, indexed binary"
 
@@ -57,10 +58,8 @@ def _unpack(data: bytes, width: int) -> np.ndarray:
 
 def _probes(doc_ids: np.ndarray, owner: np.ndarray, keys: np.ndarray, bucket: np.ndarray, indexed: np.ndarray, width: int) -> pd.DataFrame:
     """Rows for ``PROBE_SCHEMA``: each bucket's keys in document order."""
-    order = np.argsort(bucket, kind="stable")
-    numbers, firsts = np.unique(bucket[order], return_index=True)
     rows = []
-    for number, part in zip(numbers.tolist(), np.split(order, firsts[1:]) if len(order) else []):
+    for number, part in _by_value(bucket):
         docs, counts = np.unique(owner[part], return_counts=True)
         rows.append((number, doc_ids[docs].tobytes(), counts.astype(np.uint32).tobytes(), _pack(keys[part], width), np.packbits(indexed[part]).tobytes()))
     return pd.DataFrame(rows, columns=["bucket", "docs", "counts", "keys", "indexed"])
@@ -91,10 +90,11 @@ def _anchor_probes(width: int, buckets: int):
     return batches
 
 
-def _shared_keys(width: int, with_first: bool):
-    """Per document, the keys that a document of smaller id has indexed.
+def _shared_keys(width: int, with_first: bool, homes: int):
+    """Pairs of document and key where a document of smaller id has indexed the key.
 
-    ``with_first`` also tells the smallest document itself, so that it can show
+    They leave in one row for each ``home``, the part of the documents where a
+    document's keys of all buckets meet again. ``with_first`` also tells the smallest document itself, so that it can show
     its own windows.
     """
 
@@ -105,7 +105,7 @@ def _shared_keys(width: int, with_first: bool):
         indexed = np.concatenate([np.unpackbits(np.frombuffer(f, np.uint8), count=n).astype(bool) for f, n in zip(rows["indexed"], sizes)])
         known, number = np.unique(keys[indexed], return_inverse=True)
         if not len(known):
-            return pd.DataFrame({"doc_id": [], "keys": []})
+            return pd.DataFrame({"home": [], "docs": [], "keys": []})
         first = np.full(len(known), np.iinfo(np.int64).max)
         np.minimum.at(first, number, docs[indexed])
         at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
@@ -115,25 +115,37 @@ def _shared_keys(width: int, with_first: bool):
             repeated[at[later]] = True
             later = (known[at] == keys) & (docs >= first[at]) & repeated[at]
         keys, docs = keys[later], docs[later]
-        order = np.argsort(docs, kind="stable")
-        owners, firsts = np.unique(docs[order], return_index=True)
-        parts = np.split(keys[order], firsts[1:]) if len(owners) else []
-        return pd.DataFrame({"doc_id": owners, "keys": [np.unique(part).tobytes() for part in parts]})
+        parts = _by_value(docs % homes)
+        return pd.DataFrame({"home": [h for h, _ in parts], "docs": [docs[p].tobytes() for _, p in parts], "keys": [keys[p].tobytes() for _, p in parts]})
 
     return match
 
 
-def _shared(probes: DataFrame, width: int, with_first: bool) -> DataFrame:
-    found = probes.groupBy("bucket").applyInPandas(_shared_keys(width, with_first), SHARED_SCHEMA)
-    return found.groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+def _by_value(values: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each distinct value and the places that hold it."""
+    order = np.argsort(values, kind="stable")
+    found, firsts = np.unique(values[order], return_index=True)
+    return list(zip(found.tolist(), np.split(order, firsts[1:]))) if len(found) else []
 
 
-def _known(hashes: np.ndarray, counts: np.ndarray, key_lists) -> np.ndarray:
+def _keys_by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    docs = np.frombuffer(b"".join(rows["docs"]), np.int64)
+    keys = np.frombuffer(b"".join(rows["keys"]), np.uint64)
+    parts = _by_value(docs)
+    return pd.DataFrame({"doc_id": [doc for doc, _ in parts], "keys": [np.unique(keys[part]).tobytes() for _, part in parts]})
+
+
+def _shared(probes: DataFrame, width: int, with_first: bool, homes: int) -> DataFrame:
+    found = probes.groupBy("bucket").applyInPandas(_shared_keys(width, with_first, homes), FOUND_SCHEMA)
+    return found.groupBy("home").applyInPandas(_keys_by_document, SHARED_SCHEMA)
+
+
+def _known(hashes: np.ndarray, counts: np.ndarray, own_keys) -> np.ndarray:
     """Whether each hash is among its own document's keys."""
     ends = np.cumsum(counts)
     found = np.zeros(len(hashes), dtype=bool)
-    for start, end, keys in zip(ends - counts, ends, key_lists):
-        found[start:end] = np.isin(hashes[start:end], np.frombuffer(b"".join(keys), np.uint64))
+    for start, end, keys in zip(ends - counts, ends, own_keys):
+        found[start:end] = np.isin(hashes[start:end], np.frombuffer(keys, np.uint64))
     return found
 
 
@@ -200,11 +212,11 @@ def repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).where("doc_id is not null and text is not null")
-    anchors = _shared(texts.mapInPandas(_anchor_probes(width, buckets), PROBE_SCHEMA), ANCHOR_KEY_BYTES, True)
+    anchors = _shared(texts.mapInPandas(_anchor_probes(width, buckets), PROBE_SCHEMA), ANCHOR_KEY_BYTES, True, buckets)
     path = fresh_folder(spark, "anchored-documents")
     texts.join(anchors, "doc_id").write.parquet(path)
     anchored = spark.read.parquet(path)
-    repeats = _shared(anchored.mapInPandas(_window_probes(width, buckets), PROBE_SCHEMA), WINDOW_KEY_BYTES, False)
+    repeats = _shared(anchored.mapInPandas(_window_probes(width, buckets), PROBE_SCHEMA), WINDOW_KEY_BYTES, False, buckets)
     return (
         anchored.select("doc_id", "text")
         .join(repeats, "doc_id")
@@ -218,8 +230,8 @@ def word_digests(docs: DataFrame) -> DataFrame:
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            words = [text.split() for text in encoded(frame["text"])]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_words": [len(w) for w in words], "words_sha256": [_word_digest(w) for w in words]})
+            found = [(len(words), _word_digest(words)) for words in (text.split() for text in encoded(frame["text"]))]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_words": [n for n, _ in found], "words_sha256": [digest for _, digest in found]})
 
     return docs.select("doc_id", "text").mapInPandas(batches, "doc_id long, n_words long, words_sha256 string")
 

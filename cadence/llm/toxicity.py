@@ -14,6 +14,7 @@ chosen by a hash of their id.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 
 from cadence.sources.tables import read_table
 
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
+SLICE_ROWS = 250
 INSULT_WORDS = 2_000
 MIN_CLAUSES = 5
 MIN_LIFT = 3.0
@@ -97,6 +99,10 @@ def clause_profile(text: str | None, lexicon: dict[str, str]) -> list[float]:
     return [float(np.log1p(found[kind])) for kind in KINDS] + [matched / max(1, len(parts))]
 
 
+def _clause_key(words: list[str]) -> int:
+    return int.from_bytes(hashlib.blake2b(" ".join(words).encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def learned_insults(training: DataFrame) -> list[str]:
     """Words typical of toxic rows ``(text, label)``, by the different clauses they occur in.
 
@@ -106,12 +112,13 @@ def learned_insults(training: DataFrame) -> list[str]:
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(word, " ".join(words), label) for text, label in zip(frame["text"], frame["label"]) for words in clauses(text) for word in set(words)]
-            yield pd.DataFrame(rows, columns=["word", "clause", "label"])
+            for start in range(0, len(frame), SLICE_ROWS):
+                part = frame.iloc[start : start + SLICE_ROWS]
+                found = {(word, _clause_key(words), label) for text, label in zip(part["text"], part["label"]) for words in clauses(text) for word in words}
+                yield pd.DataFrame(list(found), columns=["word", "clause", "label"])
 
     seen = (
-        training.mapInPandas(batches, "word string, clause string, label int")
-        .select("word", F.xxhash64("clause").alias("clause"), "label")
+        training.mapInPandas(batches, "word string, clause long, label int")
         .distinct()
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
