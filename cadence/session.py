@@ -10,16 +10,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def local_session(app_name: str = "cadence", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(app_name: str = "cadence", cores: int = 8, shuffle_partitions: int = 8, memory: str = "8g") -> SparkSession:
     """A local-mode session with the settings the jobs are tuned for.
 
     On a cluster, build the session from the cluster's own configuration instead;
     the jobs only rely on AQE being on and on ``spark.checkpoint.dir`` naming a
-    folder that every executor can reach.
+    folder that every executor can reach. ``memory`` counts only for the first
+    session of a Python process, which starts the JVM.
     """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
