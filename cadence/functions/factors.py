@@ -43,8 +43,10 @@ def small_primes(limit: int = 46341) -> np.ndarray:
 
 
 def factorise(values: np.ndarray) -> list[list[int]]:
-    """Ascending prime factors, with repeats, of every value; values < 2 give [1]."""
+    """Ascending prime factors, with repeats, of every 32-bit value; values < 2 give [1]."""
     values = np.asarray(values, dtype=np.int64)
+    if values.size and values.max() > INT32_MAX:
+        raise ValueError(f"cannot factorise {values.max()}: above {INT32_MAX}")
     rest = values.copy()
     rest[values < 2] = 1
     rows: list[np.ndarray] = []

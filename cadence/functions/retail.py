@@ -12,7 +12,7 @@ ORDER_DATE_FORMAT = "M/d/yyyy H:mm"
 
 # Prices are summed as exact decimals so that totals do not depend on the order
 # in which partial sums meet, and equal totals stay equal for tie-breaking.
-PRICE_DECIMAL = "decimal(20,4)"
+PRICE_DECIMAL = "decimal(24,8)"
 
 
 def col_(c: str | Column) -> Column:

@@ -22,6 +22,7 @@ from .features import complete_rows, fit_scaling, scaler_bounds
 from .relational import group_count_where, with_rank
 
 SCALED = "scaled"
+RESTARTS = 8
 
 
 @dataclass
@@ -67,14 +68,23 @@ def fit_kmeans(
     scaled: DataFrame | None = None,
     scaling=None,
 ) -> Clustering:
-    """Scale ``feature_cols`` of the complete rows to [0, 1] and fit k-means (k-means||, seed 1).
+    """Scale ``feature_cols`` of the complete rows to [0, 1] and fit k-means.
+
+    One start can settle in a poor clustering, and which one does depends on how
+    the rows are partitioned. So ``RESTARTS`` fits with consecutive seeds run over
+    the cached rows, and the one with the least total squared distance is used.
 
     Pass ``scaled`` and ``scaling`` (from ``scale_once``) to reuse one scaling
     across several fits.
     """
-    if scaled is None:
-        scaling, scaled = fit_scaling(complete_rows(df, feature_cols), feature_cols, SCALED)
-    model = KMeans(featuresCol=SCALED, k=k, seed=seed).fit(scaled)
+    own = scaled is None
+    if own:
+        scaling, scaled = scale_once(df, feature_cols)
+    with ThreadPoolExecutor(max_workers=RESTARTS) as pool:
+        models = list(pool.map(lambda s: KMeans(featuresCol=SCALED, k=k, seed=s).fit(scaled), range(seed, seed + RESTARTS)))
+    model = min(models, key=lambda m: m.summary.trainingCost)
+    if own:
+        scaled.unpersist()
     raw = [list(map(float, c)) for c in model.clusterCenters()]
     order = sorted(range(len(raw)), key=lambda i: raw[i])
     new_id = [0] * len(raw)

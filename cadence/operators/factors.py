@@ -15,8 +15,9 @@ def with_factors(numbers: DataFrame, n_col: str = "n") -> DataFrame:
 
 def distinct_primes(factored: DataFrame) -> DataFrame:
     """``p``: every value occurring in some factor list, once, ascending."""
-    values = factored.select(F.explode("factors").alias("p"))
-    return values.distinct().orderBy("p")
+    # the outer form does not filter on the lists' size, which would factorise every number twice
+    values = factored.select(F.explode_outer("factors").alias("p"))
+    return values.distinct().where("p IS NOT NULL").orderBy("p")
 
 
 def factor_frequency(factored: DataFrame) -> DataFrame:

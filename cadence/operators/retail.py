@@ -78,7 +78,7 @@ LIMIT {k}
 """
 
 _SQL_MEASURES = {
-    "total": ("CAST(SUM(CAST(QUANTITYORDERED AS DECIMAL(10,0)) * CAST(PRICEEACH AS DECIMAL(20,4))) AS DOUBLE)",
+    "total": ("CAST(SUM(CAST(QUANTITYORDERED AS DECIMAL(10,0)) * CAST(PRICEEACH AS DECIMAL(24,8))) AS DOUBLE)",
               "total_sales"),
     "max_line": ("MAX(CAST(QUANTITYORDERED AS DOUBLE) * PRICEEACH)", "max_line_sales"),
 }

@@ -17,7 +17,7 @@ def prime_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_primes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``p``: every value in the factor lists of the non-null numbers, once, ascending."""
-    numbers = read_table(spark, data_dir, TABLE).where("n IS NOT NULL").select("n")
+    numbers = read_table(spark, data_dir, TABLE).where("n IS NOT NULL").select("n").distinct()
     return ops.distinct_primes(ops.with_factors(numbers))
 
 

@@ -120,7 +120,7 @@ def late_lines_by_arrival_month(spark: SparkSession, data_dir: str, late_after_d
 # DuckDB statements stating what the jobs above return, over the ``order_lines``
 # table; the tests compare the jobs with them.
 ORDER_DAY_SQL = "CAST(try_strptime(ORDERDATE, '%m/%d/%Y %H:%M') AS DATE)"
-EXACT_REVENUE_SQL = "QUANTITYORDERED * CAST(PRICEEACH AS DECIMAL(18,4))"
+EXACT_REVENUE_SQL = "QUANTITYORDERED * CAST(PRICEEACH AS DECIMAL(24,8))"
 
 DAILY_REVENUE_SQL = f"""
 SELECT {ORDER_DAY_SQL} AS order_date,

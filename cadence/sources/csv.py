@@ -111,6 +111,8 @@ def write_csv(
         .option("sep", sep)
         .option("escape", '"')
         .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", ISO_DATE)
         .option("timestampNTZFormat", ISO_TIMESTAMP)
         .csv(path)

@@ -12,10 +12,8 @@ Sinks:
   as partition ``batch_id=<n>`` of the target (top ten days, revenue by
   year); readers take the latest partition, so they never see a half-written
   snapshot, and the table keeps the history of results;
-* upsert   -- the days touched by a micro-batch replace their rows in a table
-  keyed by day and stored in month partitions: the touched months are
-  rewritten with their untouched days kept (dynamic partition overwrite), so
-  replaying a batch writes the same rows again;
+* upsert   -- the days touched by a micro-batch, written the same way; readers
+  take every day's row of its latest batch, so no write changes earlier rows;
 * append   -- raw lines into a Parquet table through the file sink, whose
   commit log makes each file's rows appear exactly once.
 
@@ -28,20 +26,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import retail
-from ..session import ensure_checkpoint_dir
 from ..sources.csv import export_reader_options
 from ..sources.schemas import ORDER_LINES
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def export_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+def export_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming order lines from the ``;`` CSV files arriving in ``folder``."""
     reader = spark.readStream.schema(ORDER_LINES).options(**export_reader_options())
     if files_per_batch:
@@ -65,43 +61,14 @@ def snapshot_by_batch(target: str, files: int = 1) -> Callable[[DataFrame, int],
     return write
 
 
-def upsert_by_day(target: str, day_col: str = "order_date") -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: replace the rows of the days present in the micro-batch.
+def upsert_by_day(target: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink for rows that replace a day's earlier row.
 
-    The table holds one row per day, partitioned by month (``month`` =
-    first day of the month), which keeps one file per month instead of one
-    per day. For every month the batch touches, the month's current rows
-    minus the touched days plus the batch's rows are written back; the merge
-    is checkpointed first because it reads the partitions it overwrites.
-    Both inputs hold at most one row per day. For a long-running stream, set
-    ``spark.cleaner.referenceTracking.cleanCheckpoints=true`` so Spark removes
-    each merge checkpoint once it is no longer referenced.
+    Each micro-batch is written beside the earlier ones and never changes them,
+    so a stop in the middle of a write loses no day, and a replay rewrites only
+    its own rows. ``read_daily_table`` takes every day's row of the latest batch.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = batch.withColumn("month", F.trunc(F.col(day_col), "month"))
-        try:
-            current = spark.read.parquet(target)
-        except AnalysisException:
-            current = None
-        if current is not None:
-            current = current.withColumn("month", F.col("month").cast("date"))
-            months = incoming.select("month").distinct()
-            kept = current.join(months, "month", "left_semi").join(
-                incoming.select(day_col), day_col, "left_anti"
-            )
-            ensure_checkpoint_dir(spark)
-            incoming = kept.unionByName(incoming).checkpoint(eager=True)
-        (
-            incoming.repartition("month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(target)
-        )
-
-    return write
+    return snapshot_by_batch(target)
 
 
 def _start(frame: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -116,7 +83,7 @@ def start_top_days(
     checkpoint: str,
     measure: str = "total",
     k: int = 10,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     trigger: dict | None = None,
     use_sql: bool = False,
 ) -> StreamingQuery:
@@ -141,7 +108,7 @@ def start_revenue_by_year(
     source: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Running ``year, total_sales, lines``; the complete table after every micro-batch."""
@@ -154,7 +121,7 @@ def start_daily_revenue_upsert(
     source: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep ``order_date, total_sales, lines`` per day in ``target``.
@@ -171,7 +138,7 @@ def start_ingest(
     source: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append every line of every arriving file to the Parquet table ``target``, once.
@@ -201,7 +168,8 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 
 def read_daily_table(spark: SparkSession, target: str) -> DataFrame:
     """The upserted per-day table (``order_date, total_sales, lines``)."""
-    return spark.read.parquet(target).select("order_date", "total_sales", "lines")
+    latest = F.max_by(F.struct("total_sales", "lines"), "batch_id").alias("latest")
+    return spark.read.parquet(target).groupBy("order_date").agg(latest).select("order_date", "latest.*")
 
 
 def read_snapshot(spark: SparkSession, target: str, batch_id: int | None = None) -> DataFrame:

@@ -153,3 +153,16 @@ def test_scaled_centres_lie_in_unit_square_and_map_back_inside_data(spark, sf_di
     hi = pts.agg(*[F.max(c).alias(c) for c in plans.XYZ]).collect()[0]
     for r in plans.kmeans_3d_centers_original_scale(spark, sf_dir).collect():
         assert all(lo[c] <= r[c] <= hi[c] for c in plans.XYZ)
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 6, 16])
+@pytest.mark.parametrize("table,cols", [("points_2d", ["a", "b"]), ("points_3d", ["a", "b", "c"])])
+def test_clustering_does_not_depend_on_partitions(spark, odd_dir, table, cols, partitions):
+    from cadence.operators import clustering as ops
+    from cadence.sources.tables import read_table
+
+    points = read_table(spark, odd_dir, table)
+    one = ops.fit_kmeans(points.repartition(1), cols)
+    many = ops.fit_kmeans(points.repartition(partitions, "point_id"), cols)
+    for x, y in zip(one.centers, many.centers):
+        assert x == pytest.approx(y, abs=1e-6)
