@@ -73,14 +73,12 @@ def _stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Per document id: token counts, the add-one unigram score and the Katz score, as log10 probabilities.
+def pair_probabilities(found: DataFrame) -> tuple[DataFrame, int, int]:
+    """``history, word, c_word, log_p`` of every pair in ``found``, the number of learned tokens and of different ones.
 
-    Rows for which ``held_out``, an expression over ``doc_id``, is true are
-    scored but not learned from. Null and empty texts consist of their end
-    alone; rows that repeat an id are scored as one document.
+    ``found`` has a row per document and pair, with ``learned``, its count in the
+    texts to learn from (zero elsewhere).
     """
-    found = document_bigrams(docs).withColumn("learned", F.when(~held_out, F.col("n")).otherwise(0))
     pairs = _stored(found.groupBy("history", "word").agg(F.sum("learned").alias("c")), "bigram-counts")
     words = _stored(pairs.groupBy("word").agg(F.sum("c").alias("c_word")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("c_word"), F.lit(0)), F.count(F.when(F.col("c_word") > 0, 1))).first()
@@ -104,7 +102,18 @@ def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     )
     p_pair = F.when(F.col("c") > 0, F.col("trim") * F.col("kept") / F.col("c_history")).otherwise(F.coalesce("backoff", F.lit(1.0)) * F.col("p_word"))
     scored = pairs.join(histories, "history", "left").select("history", "word", "c_word", F.log10(p_pair).alias("log_p"))
+    return scored, total, distinct
 
+
+def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
+    """Per document id: token counts, the add-one unigram score and the Katz score, as log10 probabilities.
+
+    Rows for which ``held_out``, an expression over ``doc_id``, is true are
+    scored but not learned from. Null and empty texts consist of their end
+    alone; rows that repeat an id are scored as one document.
+    """
+    found = document_bigrams(docs).withColumn("learned", F.when(~held_out, F.col("n")).otherwise(0))
+    scored, total, distinct = pair_probabilities(found)
     base = F.log10((F.col("c_word") + 1) / F.lit(float(total + distinct + 1)))
     return (
         found.select("doc_id", "history", "word", "n")
