@@ -240,3 +240,11 @@ def customer_reorder_gaps(lines: DataFrame) -> DataFrame:
     return orders.join(per_customer, "CUSTOMERNAME", "left").select(
         "CUSTOMERNAME", "orders", "order_days", "first_day", "last_day", "median_gap_days"
     )
+
+
+def product_line_mix(lines: DataFrame) -> DataFrame:
+    """``COUNTRY, year, PRODUCTLINE, total_sales, share``: each product line's share of
+    the revenue of its country and order year; null without revenue to share."""
+    totals = lines.groupBy("COUNTRY", F.year(order_day()).alias("year"), "PRODUCTLINE").agg(revenue_total().alias("total_sales"))
+    market = F.sum("total_sales").over(Window.partitionBy("COUNTRY", "year"))
+    return totals.withColumn("share", F.col("total_sales") / F.nullif(market, F.lit(0.0)))

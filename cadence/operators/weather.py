@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def with_year(weather: DataFrame, date_col: str = "date") -> DataFrame:
@@ -78,3 +79,25 @@ def monthly_extremes(weather: DataFrame) -> DataFrame:
         F.sum("precipitation").alias("precipitation"),
         F.count(F.lit(1)).alias("days"),
     )
+
+
+def longest_dry_spells(weather: DataFrame) -> DataFrame:
+    """``station, first_day, last_day, days``: each station's longest run of dry days, the earliest of equals.
+
+    A day is dry if it has a reported precipitation and none above or below zero.
+    The window runs over one row per station and dry day.
+    """
+    reported = F.col("precipitation")
+    dry = (
+        weather.where("date IS NOT NULL")
+        .groupBy("station", "date")
+        .agg(F.max(F.abs(reported)).alias("wettest"))
+        .where("wettest = 0")
+    )
+    # consecutive days have the same distance to their rank
+    spell = F.date_sub("date", F.row_number().over(Window.partitionBy("station").orderBy("date"))).alias("spell")
+    spells = dry.select("station", "date", spell).groupBy("station", "spell").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count(F.lit(1)).cast("int").alias("days")
+    )
+    longest = F.min(F.struct((-F.col("days")).alias("order"), "first_day", "last_day", "days")).alias("longest")
+    return spells.groupBy("station").agg(longest).select("station", "longest.first_day", "longest.last_day", "longest.days")

@@ -112,6 +112,11 @@ def monthly_revenue_by_product_line(spark: SparkSession, data_dir: str) -> DataF
     return retail.monthly_product_line_totals(order_lines(spark, data_dir))
 
 
+def product_line_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``COUNTRY, year, PRODUCTLINE, total_sales, share``: what sells in each market."""
+    return retail.product_line_mix(order_lines(spark, data_dir))
+
+
 def late_lines_by_arrival_month(spark: SparkSession, data_dir: str, late_after_days: int = 30) -> DataFrame:
     """``arrival_month, lines, late_lines, late_share`` of lines arriving late."""
     return retail.late_lines_by_arrival_month(order_lines(spark, data_dir), late_after_days)
@@ -215,6 +220,13 @@ SELECT CAST(date_trunc('month', {ORDER_DAY_SQL}) AS DATE) AS month, PRODUCTLINE,
 FROM order_lines GROUP BY 1, 2
 """
 
+PRODUCT_LINE_MIX_BY_COUNTRY_SQL = f"""
+SELECT *, total_sales / NULLIF(SUM(total_sales) OVER (PARTITION BY COUNTRY, year), 0) AS share FROM (
+  SELECT COUNTRY, CAST(year({ORDER_DAY_SQL}) AS INTEGER) AS year, PRODUCTLINE,
+         CAST(SUM({EXACT_REVENUE_SQL}) AS DOUBLE) AS total_sales
+  FROM order_lines GROUP BY 1, 2, 3)
+"""
+
 LATE_LINES_BY_ARRIVAL_MONTH_SQL = f"""
 SELECT arrival_month, lines, late_lines, late_lines / lines AS late_share FROM (
   SELECT CAST(date_trunc('month', CAST(ARRIVED_AT AS DATE)) AS DATE) AS arrival_month,

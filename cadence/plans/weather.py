@@ -50,6 +50,11 @@ def weather_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.station_coverage(read_table(spark, data_dir, TABLE))
 
 
+def weather_longest_dry_spell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest run of days without precipitation at every station."""
+    return ops.longest_dry_spells(read_table(spark, data_dir, TABLE))
+
+
 def monthly_weather_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and month: hottest maximum, coldest minimum, total precipitation and rows."""
     return ops.monthly_extremes(read_table(spark, data_dir, TABLE))
@@ -92,6 +97,18 @@ SELECT station, COUNT(DISTINCT year(date)) AS years,
 FROM weather_history GROUP BY station
 """
 
+LONGEST_DRY_SPELL_SQL = """
+WITH dry AS (
+  SELECT station, date FROM weather_history WHERE date IS NOT NULL
+  GROUP BY station, date HAVING MIN(precipitation) = 0 AND MAX(precipitation) = 0
+), spells AS (
+  SELECT station, MIN(date) AS first_day, MAX(date) AS last_day, CAST(COUNT(*) AS INTEGER) AS days
+  FROM (SELECT station, date, date - CAST(ROW_NUMBER() OVER (PARTITION BY station ORDER BY date) AS INTEGER) AS spell FROM dry)
+  GROUP BY station, spell
+)
+SELECT * FROM spells QUALIFY ROW_NUMBER() OVER (PARTITION BY station ORDER BY days DESC, first_day) = 1
+"""
+
 MONTHLY_EXTREMES_SQL = """
 SELECT station, CAST(date_trunc('month', date) AS DATE) AS month,
        max(temperaturemax) AS max_temperaturemax, min(temperaturemin) AS min_temperaturemin,

@@ -11,6 +11,7 @@ from cadence.sources.schemas import ORDER_LINES
 from oracle import assert_same_rows, duck
 
 CASES = [
+    (retail.product_line_mix_by_country, retail.PRODUCT_LINE_MIX_BY_COUNTRY_SQL, False),
     (retail.daily_revenue, retail.DAILY_REVENUE_SQL, False),
     (retail.revenue_by_year, retail.REVENUE_BY_YEAR_SQL, False),
     (retail.top_days_per_year, retail.TOP_DAYS_PER_YEAR_SQL, False),
