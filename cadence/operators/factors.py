@@ -20,15 +20,16 @@ def distinct_primes(factored: DataFrame) -> DataFrame:
     return values.distinct().where("p IS NOT NULL").orderBy("p")
 
 
-def factor_frequency(factored: DataFrame) -> DataFrame:
-    """``p, rows, occurrences``: how many lists contain p, and how often p occurs overall.
+def factor_frequency(factored: DataFrame, weight_col: str | None = None) -> DataFrame:
+    """``p, rows, occurrences``: how many numbers contain p, and how often p occurs overall.
 
-    Each list is first reduced to its distinct values with their multiplicity
-    (lists hold at most 31 values), so a common factor such as 2 is counted
-    with one partial aggregate per task.
+    ``weight_col`` says how many numbers share a list, by default one. Each list is first reduced
+    to its distinct values with their multiplicity (lists hold at most 31 values),
+    so a common factor such as 2 is counted with one partial aggregate per task.
     """
-    per_row = factored.select(F.explode(F.array_distinct("factors")).alias("p"), "factors")
-    with_mult = per_row.select("p", F.size(F.filter("factors", lambda x: x == F.col("p"))).alias("mult"))
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    per_row = factored.select(F.explode_outer(F.array_distinct("factors")).alias("p"), "factors", weight.alias("weight")).where("p IS NOT NULL")
+    with_mult = per_row.select("p", "weight", F.size(F.filter("factors", lambda x: x == F.col("p"))).alias("mult"))
     return with_mult.groupBy("p").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("mult").cast("long").alias("occurrences")
+        F.sum("weight").cast("long").alias("rows"), F.sum(F.col("mult") * F.col("weight")).cast("long").alias("occurrences")
     )

@@ -23,8 +23,8 @@ def distinct_primes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prime_factor_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """``p, rows, occurrences``: lists containing each factor, and its total count with repeats."""
-    numbers = read_table(spark, data_dir, TABLE).where("n IS NOT NULL").select("n")
-    return ops.factor_frequency(ops.with_factors(numbers))
+    numbers = read_table(spark, data_dir, TABLE).where("n IS NOT NULL").groupBy("n").count()
+    return ops.factor_frequency(ops.with_factors(numbers), "count")
 
 
 # DuckDB statements stating what the jobs above return: trial division by every

@@ -70,3 +70,13 @@ def test_kernel_on_hard_values():
     hard = [46337 * 46337, 65521 * 32749, 2**31 - 1, 2**30, 2 * 1073741789, 3 * 715827881]
     assert factorise(np.array(hard)) == [brute_force(n) for n in hard]
     assert small_primes()[-1] == 46337
+
+
+def test_each_number_is_factorised_once(spark, sf_dir):
+    plan = primes.distinct_primes(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_numbers_above_32_bits_are_an_error():
+    with pytest.raises(ValueError, match="above"):
+        factorise(np.array([65537 * 65539]))
