@@ -134,3 +134,16 @@ def test_ingest_prunes_by_arrival_month(spark, arrivals, tmp_path):
     assert "PartitionFilters: [isnotnull(arrival_month" in plan
     delivered = arrivals.where(F.col("chunk") == 0)
     assert one_month.count() == delivered.where(F.trunc(F.to_date("ARRIVED_AT"), "month") == F.lit(month)).count()
+
+
+def test_batch_stopped_while_writing_loses_no_day(spark, tmp_path):
+    target = tmp_path / "daily"
+    schema = "order_date string, total_sales double, lines long"
+    write = streams.upsert_by_day(str(target))
+    write(spark.createDataFrame([("2004-02-20", 1.0, 1), ("2004-02-21", 2.0, 1)], schema), 0)
+    # what a killed writer leaves: its own folder with uncommitted task output
+    (target / "batch_id=1" / "_temporary" / "0").mkdir(parents=True)
+    days = lambda: {r.order_date: r.total_sales for r in streams.read_daily_table(spark, str(target)).collect()}
+    assert days() == {"2004-02-20": 1.0, "2004-02-21": 2.0}
+    write(spark.createDataFrame([("2004-02-21", 5.0, 2)], schema), 1)
+    assert days() == {"2004-02-20": 1.0, "2004-02-21": 5.0}
