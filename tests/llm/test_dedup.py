@@ -88,14 +88,13 @@ def test_close_pairs_connect_the_same_values_in_crowds(spark, monkeypatch, crowd
 
 
 def test_benchmark_windows(spark):
-    item, short = made_up(14, 7), ["Rare", "pair"]
+    item = made_up(14, 7)
     items = spark.createDataFrame([(1, " ".join(item)), (2, ", ".join(item[2:13])), (3, "rare-PAIR!"), (4, None), (5, "?!")], "item_id long, text string")
     texts = {1: " ".join(["x", *item[3:14], "y"]), 2: " ".join(item[:9]), 3: "a RARE pair, rare pairs", 4: None, 5: "--", 6: " ".join(item[:9] + ["no"] + item[9:])}
     docs = spark.createDataFrame([(i, text, "clash") for i, text in texts.items()], "doc_id long, text string, word string")
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontamination.benchmark_hits(docs, items).collect()}
     assert got == {1: (13, 11, ["1", "2"]), 2: (9, 0, []), 3: (5, 2, ["3"]), 4: (0, 0, []), 5: (0, 0, []), 6: (15, 0, [])}
     assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, items).collect()) == [2, 4, 5, 6]
-    assert short
 
 
 def test_empty_tables(spark, docs):
