@@ -1,70 +1,234 @@
-"""A bigram language model with Katz backoff, counted and evaluated as Spark tables.
+"""A bigram language model with Katz backoff, counted and evaluated on packed tables.
 
-Counts up to ``DISCOUNTED`` are lowered by Good-Turing discounts. What a history
-loses that way is given to the words never seen after it, in proportion to
+Good-Turing discounts lower the counts of words and of word pairs. What a
+history loses that way goes to the words never seen after it, in proportion to
 their own probability, with a weight that makes the history's distribution sum
-to one. A word's own probability is discounted likewise, which leaves a share
-for unknown words, taken as one word.
+to one. What single words lose is the probability of unknown words, taken as
+one word. A text is preceded and closed by one and the same mark.
 
-Words travel as 64-bit hashes. Every different pair of history and word gets
-its probability once, and the documents then look their pairs up.
+Texts are cut into groups and stored as word numbers. No row stands for one word:
+
+1. A group sends its different words and pairs, with their counts in the texts
+   to learn from, to the hash range each belongs to, and gets back the counts
+   over the whole corpus. Of the groups that hold a pair, one is told to stand for it.
+2. With these the groups score every pair that was learned. For the others they
+   ask the range of the history for its backoff weight, which is summed there
+   from what the groups standing for the history's pairs send.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.words import encoded, word_hashes
+from cadence.llm.words import encoded, mixed, word_hashes
 from cadence.session import fresh_folder
 from cadence.sources.tables import read_table
 
 DISCOUNTED = 5
-SLICE_ROWS = 1000
-# Hashes that stand for the start and the end of a text.
-START, END = 1, 2
+# What a count above DISCOUNTED loses, so that every history leaves something for unseen words.
+RESERVED = 0.5
+GROUP_BYTES = 1 << 24
+RANGES_PER_PARTITION = 4
+# The hash of the mark around texts, and the id that stands for a missing one.
+MARK = np.uint64(1)
+NO_ID = -(2**63)
+
+GROUP_SCHEMA = "group long, docs binary, lengths binary, learned binary, words binary, tokens binary"
+COUNT_SCHEMA = "kind string, range int, group long, keys binary, counts binary"
+ANSWER_SCHEMA = "kind string, range int, group long, counts binary, stands binary, times array<long>"
+HISTORY_SCHEMA = "range int, histories binary, taken binary, followed binary, asked binary, askers binary, scored binary"
+SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+SCORE = np.dtype([("doc_id", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base_score", "f8"), ("score", "f8")])
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit integers with their lowest bytes first, then all second bytes and so on, which compresses well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8")[:, 0]
+
+
+def _ranges(keys: np.ndarray, count: int) -> Iterator[tuple[int, slice]]:
+    """The parts of sorted hashes that fall into each of ``count`` equal ranges, empty ones left out."""
+    edges = np.searchsorted(keys, np.array([(number << 64) // count for number in range(1, count)], dtype=np.uint64))
+    starts, ends = [0, *edges.tolist()], [*edges.tolist(), len(keys)]
+    return ((number, slice(start, end)) for number, (start, end) in enumerate(zip(starts, ends)) if end > start)
+
 
+def _text_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows for ``GROUP_SCHEMA``, each of about ``GROUP_BYTES`` of text."""
+    number = TaskContext.get().partitionId() << 32
+    for frame in frames:
+        texts = [text.lower() for text in encoded(frame["text"])]
+        part = np.cumsum([len(text) for text in texts]) // GROUP_BYTES
+        for at in np.unique(part):
+            rows = np.flatnonzero(part == at)
+            hashes, lengths = word_hashes(texts[rows[0] : rows[-1] + 1])
+            words, tokens, times = np.unique(np.insert(hashes, np.cumsum(lengths), MARK), return_inverse=True, return_counts=True)
+            # frequent words get small numbers
+            order = np.argsort(-times, kind="stable")
+            place = np.empty_like(order)
+            place[order] = np.arange(len(order))
+            docs, learned = frame["doc_id"].to_numpy(np.int64)[rows], frame["learned"].to_numpy(bool)[rows]
+            values = (number, _pack(docs), _pack(lengths + 1), _pack(learned), words[order].tobytes(), zlib.compress(_pack(place[tokens]), 1))
+            yield pd.DataFrame([values], columns=["group", "docs", "lengths", "learned", "words", "tokens"])
+            number += 1
 
-def document_bigrams(docs: DataFrame) -> DataFrame:
-    """``(doc_id, history, word, n)``: how often each pair occurs in a row's lower-cased text, its end included."""
 
+class _Group:
+    """A stored group of texts: its different words and pairs in hash order, and where they occur."""
+
+    def __init__(self, row) -> None:
+        self.docs, self.lengths = _unpack(row.docs).view(np.int64), _unpack(row.lengths).astype(np.int64)
+        self.learned = np.repeat(_unpack(row.learned) > 0, self.lengths)
+        words = np.frombuffer(row.words, np.uint64)
+        order = np.argsort(words)
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.words, self.word_at = words[order], place[_unpack(zlib.decompress(row.tokens)).astype(np.int64)]
+        # every text ends with the mark, so the token before a text's first one is a mark too
+        self.history_at = np.roll(self.word_at, 1)
+        pairs = mixed(self.words[self.history_at] * np.uint64(3) + self.words[self.word_at])
+        # 56 bits tell pairs apart well enough
+        self.pairs, self.first_at, self.pair_at = np.unique(pairs & ~np.uint64(255), return_index=True, return_inverse=True)
+
+
+def _learned_counts(ranges: int):
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for first in range(0, len(frame), SLICE_ROWS):
-                part = frame.iloc[first : first + SLICE_ROWS]
-                hashes, counts = word_hashes([text.lower() for text in encoded(part["text"])])
-                ends = np.cumsum(counts)
-                words = np.insert(hashes, ends, END).view(np.int64)
-                histories = np.insert(hashes, ends - counts, START).view(np.int64)
-                rows = pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), counts + 1), "history": histories, "word": words})
-                yield rows.groupby(["doc_id", "history", "word"], sort=False, dropna=False).size().reset_index(name="n")
+            for row in frame.itertuples():
+                group = _Group(row)
+                for kind, keys, at in (("word", group.words, group.word_at), ("pair", group.pairs, group.pair_at)):
+                    counts = np.bincount(at[group.learned], minlength=len(keys))
+                    rows = [(kind, number, row.group, _pack(keys[part]), _pack(counts[part])) for number, part in _ranges(keys, ranges)]
+                    yield pd.DataFrame(rows, columns=["kind", "range", "group", "keys", "counts"])
+
+    return batches
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(batches, "doc_id long, history long, word long, n long")
+
+def _corpus_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    """Answers every group with the corpus counts of its keys, in the order they came.
+
+    The first row also has how many keys occur once, twice and so on up to
+    ``DISCOUNTED + 1`` times, all occurrences and the number of different keys.
+    """
+    keys = [_unpack(data) for data in rows["keys"]]
+    ends = np.cumsum([len(part) for part in keys])[:-1]
+    known, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    counts = np.zeros(len(known), dtype=np.int64)
+    np.add.at(counts, at, np.concatenate([_unpack(data) for data in rows["counts"]]).astype(np.int64))
+    stands = np.zeros(len(at), dtype=bool)
+    stands[first[counts > 0]] = True
+    times = [*(int((counts == r).sum()) for r in range(1, DISCOUNTED + 2)), int(counts.sum()), int((counts > 0).sum())]
+    return pd.DataFrame(
+        {
+            "kind": rows["kind"],
+            "range": rows["range"],
+            "group": rows["group"],
+            "counts": [_pack(part) for part in np.split(counts[at], ends)],
+            "stands": [np.packbits(part).tobytes() for part in np.split(stands, ends)],
+            "times": [times, *[None] * (len(rows) - 1)],
+        }
+    )
 
 
-def good_turing(times: dict[int, int]) -> list[float]:
-    """Discount factors for counts 1 to ``DISCOUNTED``, from how many entries occur how often.
+def good_turing(times: list[int]) -> np.ndarray:
+    """What counts of 0 to ``DISCOUNTED`` lose, from how many entries occur once, twice and so on.
 
-    Where the table is too small for valid factors, half a count is taken off.
+    Where the table is too small for valid discounts, that is ``RESERVED`` as for larger counts.
     """
-    n = [times.get(r, 0) for r in range(DISCOUNTED + 2)]
-    if min(n[1:]) > 0:
+    n = [0, *times]
+    lost = np.array([0.0] + [RESERVED] * DISCOUNTED)
+    if min(times[: DISCOUNTED + 1]) > 0:
         common = (DISCOUNTED + 1) * n[DISCOUNTED + 1] / n[1]
-        factors = [((r + 1) * n[r + 1] / (r * n[r]) - common) / (1 - common) for r in range(1, DISCOUNTED + 1)] if common < 1 else []
-        if factors and all(0 < factor < 1 for factor in factors):
-            return factors
-    return [(r - 0.5) / r for r in range(1, DISCOUNTED + 1)]
+        if common < 1:
+            factors = np.array([((r + 1) * n[r + 1] / (r * n[r]) - common) / (1 - common) for r in range(1, DISCOUNTED + 1)])
+            if ((factors > 0) & (factors < 1)).all():
+                lost[1:] = np.arange(1, DISCOUNTED + 1) * (1 - factors)
+    return lost
 
 
-def _discounted(table: DataFrame, count: str) -> Column:
-    """``count`` times its Good-Turing factor, estimated over the whole table."""
-    rows = table.where(F.col(count).between(1, DISCOUNTED + 1)).groupBy(count).agg(F.count(F.lit(1)).alias("entries")).collect()
-    factors = good_turing({row[count]: row["entries"] for row in rows})
-    return F.col(count) * F.coalesce(F.element_at(F.array(*map(F.lit, factors)), F.when(F.col(count).between(1, DISCOUNTED), F.col(count).cast("int"))), F.lit(1.0))
+def _lost(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return np.where(counts <= DISCOUNTED, discounts[np.minimum(counts, DISCOUNTED)], RESERVED)
+
+
+def _answered(answers: pd.DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """A group's counts in key order, and which keys it stands for."""
+    rows = answers[answers["kind"] == kind].sort_values("range")
+    counts = [_unpack(data).astype(np.int64) for data in rows["counts"]]
+    stands = [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(part)).astype(bool) for bits, part in zip(rows["stands"], counts)]
+    return np.concatenate(counts), np.concatenate(stands)
+
+
+def _group_scores(ranges: int, word_times: list[int], pair_times: list[int]):
+    """Scores a group's learned pairs, and prepares the backoff of the others, as rows for ``HISTORY_SCHEMA``."""
+    word_discounts, pair_discounts = good_turing(word_times), good_turing(pair_times)
+    total, distinct = word_times[-2:]
+    larger = distinct - sum(word_times[:DISCOUNTED])
+    p_unknown = (word_discounts[1:] @ np.array(word_times[:DISCOUNTED]) + RESERVED * larger) / total if total else 1.0
+
+    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        group = _Group(next(rows.itertuples()))
+        c_word, _ = _answered(answers, "word")
+        c_pair, stands = _answered(answers, "pair")
+        p_word = np.where(c_word > 0, (c_word - _lost(c_word, word_discounts)) / max(total, 1), p_unknown)
+        lost = _lost(c_pair, pair_discounts)
+        history, word = group.history_at[group.first_at], group.word_at[group.first_at]
+        seen = c_pair > 0
+        # a history is followed by something each time it occurs
+        log_p = np.log10(np.where(seen, (c_pair - lost) / np.maximum(c_word[history], 1), p_word[word]))
+
+        owner = np.repeat(np.arange(len(group.docs)), group.lengths)
+        scored = np.zeros(len(group.docs), dtype=SCORE)
+        scored["doc_id"], scored["n_tokens"] = group.docs, group.lengths
+        scored["n_known"] = np.bincount(owner, c_word[group.word_at] > 0, len(group.docs))
+        scored["base_score"] = np.bincount(owner, np.log10((c_word + 1) / (total + distinct + 1))[group.word_at], len(group.docs))
+        scored["score"] = np.bincount(owner, log_p[group.pair_at], len(group.docs))
+
+        taken = np.bincount(history[stands], lost[stands], len(group.words))
+        followed = np.bincount(history[stands], p_word[word[stands]], len(group.words))
+        asks = np.flatnonzero(~seen[group.pair_at] & (c_word[group.history_at] > 0))
+        asks = asks[np.argsort(group.history_at[asks], kind="stable")]
+        asked = group.history_at[asks]
+        used = taken > 0
+        used[asked] = True
+        used = np.flatnonzero(used)
+        found = []
+        for number, part in _ranges(group.words[used], ranges):
+            own = used[part]
+            mine = slice(*np.searchsorted(asked, [own[0], own[-1] + 1]))
+            # the weight also needs how often the history occurs
+            shares = taken[own] / c_word[own]
+            values = (group.words[own], shares, followed[own], np.searchsorted(own, asked[mine]), group.docs[owner[asks[mine]]])
+            found.append((number, _pack(values[0]), shares.tobytes(), values[2].tobytes(), _pack(values[3]), _pack(values[4]), b""))
+        found.append((int(rows["group"].iloc[0] % ranges), b"", b"", b"", b"", b"", scored.tobytes()))
+        return pd.DataFrame(found, columns=["range", "histories", "taken", "followed", "asked", "askers", "scored"])
+
+    return score
+
+
+def _backed_off(rows: pd.DataFrame) -> pd.DataFrame:
+    """Scores by document: those the groups found, and the log weight of every backoff asked for here."""
+    keys = [_unpack(data) for data in rows["histories"]]
+    starts = np.cumsum([0, *map(len, keys)])
+    known, at = np.unique(np.concatenate(keys), return_inverse=True)
+    taken = np.bincount(at, np.frombuffer(b"".join(rows["taken"]), np.float64), len(known))
+    followed = np.bincount(at, np.frombuffer(b"".join(rows["followed"]), np.float64), len(known))
+    asked = np.concatenate([_unpack(data).astype(np.int64) + start for data, start in zip(rows["asked"], starts)])
+    docs, owner = np.unique(np.concatenate([_unpack(data) for data in rows["askers"]]).view(np.int64), return_inverse=True)
+    more = np.zeros(len(docs), dtype=SCORE)
+    more["doc_id"] = docs
+    more["score"] = np.bincount(owner, np.log10(taken / (1 - followed))[at[asked]], len(docs))
+    return pd.DataFrame(np.concatenate([np.frombuffer(b"".join(rows["scored"]), SCORE), more]))
 
 
 def _stored(table: DataFrame, name: str) -> DataFrame:
@@ -73,59 +237,29 @@ def _stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def pair_probabilities(found: DataFrame) -> tuple[DataFrame, int, int]:
-    """``history, word, c_word, log_p`` of every pair in ``found``, the number of learned tokens and of different ones.
-
-    ``found`` has a row per document and pair, with ``learned``, its count in the
-    texts to learn from (zero elsewhere).
-    """
-    pairs = _stored(found.groupBy("history", "word").agg(F.sum("learned").alias("c")), "bigram-counts")
-    words = _stored(pairs.groupBy("word").agg(F.sum("c").alias("c_word")), "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("c_word"), F.lit(0)), F.count(F.when(F.col("c_word") > 0, 1))).first()
-
-    # words: discounted share of all tokens; at least one token's worth is left for unknown words
-    words = words.withColumn("share", _discounted(words, "c_word") / max(total, 1))
-    seen = words.agg(F.coalesce(F.sum("share"), F.lit(0.0))).first()[0]
-    scale = min(1.0, total / (total + 1) / seen) if seen else 0.0
-    p_word = F.when(F.col("c_word") > 0, F.col("share") * scale).otherwise(1 - seen * scale)
-    words = words.select("word", "c_word", p_word.alias("p_word"))
-
-    # histories: what seen words keep, and the weight that spreads the rest over unseen ones
-    pairs = pairs.withColumn("kept", _discounted(pairs, "c")).join(words, "word")
-    histories = (
-        pairs.where("c > 0")
-        .groupBy("history")
-        .agg(F.sum("c").alias("c_history"), F.sum("kept").alias("kept_all"), F.sum("p_word").alias("p_seen"))
-        .withColumn("trim", F.least(F.lit(1.0), F.col("c_history") / (F.col("c_history") + 1) / (F.col("kept_all") / F.col("c_history"))))
-        .withColumn("backoff", (1 - F.col("trim") * F.col("kept_all") / F.col("c_history")) / (1 - F.col("p_seen")))
-        .select("history", "c_history", "trim", "backoff")
-    )
-    p_pair = F.when(F.col("c") > 0, F.col("trim") * F.col("kept") / F.col("c_history")).otherwise(F.coalesce("backoff", F.lit(1.0)) * F.col("p_word"))
-    scored = pairs.join(histories, "history", "left").select("history", "word", "c_word", F.log10(p_pair).alias("log_p"))
-    return scored, total, distinct
-
-
 def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """Per document id: token counts, the add-one unigram score and the Katz score, as log10 probabilities.
 
-    Rows for which ``held_out``, an expression over ``doc_id``, is true are
+    Rows for which ``held_out``, an expression over ``doc_id``, is true or null are
     scored but not learned from. Null and empty texts consist of their end
-    alone; rows that repeat an id are scored as one document.
+    alone; rows that repeat an id, or have none, are scored as one document.
     """
-    found = document_bigrams(docs).withColumn("learned", F.when(~held_out, F.col("n")).otherwise(0))
-    scored, total, distinct = pair_probabilities(found)
-    base = F.log10((F.col("c_word") + 1) / F.lit(float(total + distinct + 1)))
+    ranges = RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    learned = F.coalesce(~held_out, F.lit(False)).alias("learned")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", learned)
+    groups = _stored(texts.mapInPandas(_text_groups, GROUP_SCHEMA), "numbered-texts")
+    counts = groups.mapInPandas(_learned_counts(ranges), COUNT_SCHEMA)
+    answers = _stored(counts.groupBy("kind", "range").applyInPandas(_corpus_counts, ANSWER_SCHEMA), "ngram-counts")
+
+    sums = [F.coalesce(F.sum(F.col("times")[at]), F.lit(0)) for at in range(DISCOUNTED + 3)]
+    times = {kind: [int(n) for n in answers.where(F.col("kind") == kind).agg(*sums).first()] for kind in ("word", "pair")}
+    histories = groups.groupBy("group").cogroup(answers.groupBy("group")).applyInPandas(_group_scores(ranges, times["word"], times["pair"]), HISTORY_SCHEMA)
     return (
-        found.select("doc_id", "history", "word", "n")
-        .join(scored, ["history", "word"])
-        .groupBy("doc_id")
-        .agg(
-            F.sum("n").alias("n_tokens"),
-            F.sum(F.when(F.col("c_word") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("n") * base).alias("base_score"),
-            F.sum(F.col("n") * F.col("log_p")).alias("score"),
-        )
-        .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
+        histories.groupBy("range")
+        .applyInPandas(_backed_off, SCORE_SCHEMA)
+        .groupBy(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"))
+        .agg(*(F.sum(name).alias(name) for name in SCORE.names[1:]))
+        .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(times["word"][-2]).cast("long").alias("train_tokens"), "base_score", "score")
     )
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cadence.llm import chat, katz, packing, pii, quality, toxicity
-from cadence.llm.words import word_hashes
 
 
 def test_packing_round_trip(spark):
@@ -79,21 +79,61 @@ def test_repeated_number_is_found_without_its_marks(spark):
     assert found[901].spans == found[902].spans == []
 
 
-def test_katz_probabilities_sum_to_one(spark):
+def plain_katz(texts):
+    """Probabilities of a word after another, and of a word alone, counted with dictionaries."""
+    lines = [[None, *text.lower().split(), None] for text in texts]
+    words = Counter(word for line in lines for word in line[1:])
+    pairs = Counter(pair for line in lines for pair in zip(line, line[1:]))
+    total = sum(words.values())
+
+    def discounts(counts):
+        times = Counter(counts.values())
+        lost = katz.good_turing([times[r] for r in range(1, katz.DISCOUNTED + 2)])
+        return lambda c: lost[c] if c <= katz.DISCOUNTED else katz.RESERVED
+
+    lost_word, lost_pair = discounts(words), discounts(pairs)
+
+    def alone(word):
+        return (words[word] - lost_word(words[word])) / total if words[word] else sum(map(lost_word, words.values())) / total
+
+    def after(history, word):
+        if pairs[history, word]:
+            return (pairs[history, word] - lost_pair(pairs[history, word])) / words[history]
+        if not words[history]:
+            return alone(word)
+        followers = [w for h, w in pairs if h == history]
+        left = sum(lost_pair(pairs[history, w]) for w in followers) / words[history]
+        return left / (1 - sum(map(alone, followers))) * alone(word)
+
+    return words, after
+
+
+@pytest.mark.parametrize("group_bytes", [40, 1 << 24])
+def test_katz_equals_plain_counting(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(katz, "GROUP_BYTES", group_bytes)
     rng = random.Random(2)
-    texts = [" ".join(rng.choice("a a a b b c d e f g".split()) for _ in range(rng.randrange(9))) for _ in range(60)]
-    # a held-out text for every outcome after "a": known words, an unknown one and the end
-    probes = [f"a {word}".strip() for word in [*"abcdefg", "unknown", ""]]
-    docs = spark.createDataFrame(list(enumerate([*texts, *probes, None])), "doc_id long, text string")
-    held_out = F.col("doc_id") >= len(texts)
-    found = katz.document_bigrams(docs).withColumn("learned", F.when(~held_out, F.col("n")).otherwise(0))
-    after_a = word_hashes([b"a"])[0].view("int64")[0]
-    pairs = katz.pair_probabilities(found)[0].where(F.col("history") == int(after_a)).collect()
-    assert len(pairs) == len(probes)
-    assert sum(10**pair.log_p for pair in pairs) == pytest.approx(1, abs=1e-9)
-    scores = {r.doc_id: r for r in katz.katz_scores(docs, held_out).collect()}
-    assert (scores[len(texts) + 7].n_tokens, scores[len(texts) + 7].n_known) == (3, 2)
-    assert scores[len(texts) + len(probes)].n_tokens == 1
+    vocabulary = [f"w{int(rng.paretovariate(0.6)) % 400}" for _ in range(3000)]
+    texts = [" ".join(rng.choice(vocabulary) for _ in range(rng.randrange(12))) for _ in range(400)]
+    probes = ["W1 w2", "unknown w1", "w1 unknown unknown", "", " ".join(rng.choice(vocabulary) for _ in range(300))]
+    docs = spark.createDataFrame([*enumerate([*texts, *probes]), (None, "w1"), (None, None)], "doc_id long, text string").repartition(3)
+    words, after = plain_katz(texts)
+    for history in (None, "w1", "w2", "unknown"):
+        assert sum(after(history, word) for word in [*words, "unknown"]) == pytest.approx(1, abs=1e-9)
+    found = {r.doc_id: r for r in katz.katz_scores(docs, F.col("doc_id") >= len(texts)).collect()}
+    assert len(found) == len(texts) + len(probes) + 1 and found[None].n_tokens == 3
+    size = sum(words.values()) + len(words) + 1
+    for doc_id, text in enumerate([*texts, *probes]):
+        line = [None, *text.lower().split(), None]
+        row = found[doc_id]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(line) - 1, sum(words[w] > 0 for w in line[1:]), sum(words.values()))
+        assert row.base_score == pytest.approx(sum(np.log10((words[w] + 1) / size) for w in line[1:]), abs=1e-9)
+        assert row.score == pytest.approx(sum(np.log10(after(h, w)) for h, w in zip(line, line[1:])), abs=1e-9)
+
+
+def test_katz_without_rows_or_learned_texts(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    assert katz.katz_scores(docs.limit(0), F.lit(False)).count() == 0
+    assert {(r.doc_id, r.n_known, r.score) for r in katz.katz_scores(docs, F.lit(True)).collect()} == {(1, 0, 0.0), (2, 0, 0.0)}
 
 
 @pytest.mark.parametrize("scores,column,folds", [(quality.document_quality, "quality", 3), (toxicity.document_toxicity, "toxic", 5)])
