@@ -193,6 +193,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*EXPORT_COLUMNS).agg(F.min("ARRIVED_AT").alias("ARRIVED_AT"))
 
 
+def daily_totals_of_distinct_lines(lines: DataFrame) -> DataFrame:
+    """``daily_totals`` with each distinct exported line counted once.
+
+    A digest stands for the whole record, so only it and the three values the
+    totals need are shuffled.
+    """
+    record = F.unhex(F.sha2(F.to_json(F.struct(*EXPORT_COLUMNS)), 256)).alias("record")
+    return daily_totals(lines.select(record, "ORDERDATE", "QUANTITYORDERED", "PRICEEACH").distinct())
+
+
 def monthly_product_line_totals(lines: DataFrame) -> DataFrame:
     """``month, PRODUCTLINE, total_sales, lines``: revenue per calendar month of the
     order day (first day of the month) and product line."""
@@ -217,29 +227,32 @@ def customer_reorder_gaps(lines: DataFrame) -> DataFrame:
 
     The gap is the number of days between a customer's consecutive distinct
     order days; its median is null for a customer with a single order day.
-    Lines are first reduced to distinct (customer, day) pairs, so a customer's
-    window holds at most one row per calendar day however many lines it has;
-    distinct orders are counted in a separate (customer, order) step. Both
-    sides of the final join hold one row per customer.
+    Lines without a customer name only have their orders counted.
+
+    Lines are first reduced to one row per order with its distinct days, then
+    to one row per customer and day, on the first of which each order is
+    counted. So a customer's window holds at most one row per calendar day,
+    however many lines it has.
     """
-    days = lines.select("CUSTOMERNAME", order_day().alias("day")).where(F.col("day").isNotNull()).distinct()
+    day = F.when(F.col("CUSTOMERNAME").isNotNull(), order_day())
+    orders = lines.groupBy("CUSTOMERNAME", "ORDERNUMBER").agg(F.collect_set(day).alias("days"))
+    days = (
+        orders.select("CUSTOMERNAME", F.posexplode_outer("days").alias("pos", "day"))
+        .groupBy("CUSTOMERNAME", "day")
+        .agg(F.count(F.when(F.coalesce("pos", F.lit(0)) == 0, 1)).alias("orders"))
+    )
     previous = F.lag("day").over(Window.partitionBy("CUSTOMERNAME").orderBy("day"))
-    per_customer = (
+    return (
         days.withColumn("gap", F.datediff("day", previous))
         .groupBy("CUSTOMERNAME")
         .agg(
-            F.count(F.lit(1)).alias("order_days"),
+            F.sum("orders").alias("orders"),
+            F.nullif(F.count("day"), F.lit(0)).alias("order_days"),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.median("gap").alias("median_gap_days"),
         )
     )
-    orders = (
-        lines.select("CUSTOMERNAME", "ORDERNUMBER").distinct().groupBy("CUSTOMERNAME").agg(line_count().alias("orders"))
-    )
-    return orders.join(per_customer, "CUSTOMERNAME", "left").select(
-        "CUSTOMERNAME", "orders", "order_days", "first_day", "last_day", "median_gap_days"
-    )
 
 
 def product_line_mix(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import digit_count, is_five_char_word, non_space_chars, path_matches, tokens
@@ -38,15 +38,15 @@ def word_counts(lines: DataFrame, drop_empty: bool = False) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def five_char_words(line, excluded: Sequence[str] = DEFAULT_EXCLUDED):
-    """array of the line's lower-cased five-character words."""
-    kept = F.filter(tokens(line), lambda t: is_five_char_word(t, tuple(excluded)))
+def five_char_words(words: Column, excluded: Sequence[str] = DEFAULT_EXCLUDED) -> Column:
+    """array of the lower-cased five-character words among a line's tokens."""
+    kept = F.filter(words, lambda t: is_five_char_word(t, tuple(excluded)))
     return F.transform(kept, F.lower)
 
 
 def five_char_word_counts(lines: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED) -> DataFrame:
     """``word, count`` of the lower-cased five-character words."""
-    words = lines.select(F.explode(five_char_words("line", excluded)).alias("word"))
+    words = lines.select(F.explode(five_char_words(tokens("line"), excluded)).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -82,11 +82,11 @@ def corpus_statistics(lines: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUD
     summed per word, and a final global aggregate adds up the per-word rows and
     picks the commonest word (ties to the first by code point).
     """
-    per_line = lines.select(
-        F.size(tokens("line")).alias("n_words"),
+    per_line = lines.select("line", tokens("line").alias("tokens")).select(
+        F.size("tokens").alias("n_words"),
         non_space_chars("line").alias("n_chars"),
         digit_count("line").alias("n_digits"),
-        F.posexplode_outer(five_char_words("line", excluded)).alias("pos", "word"),
+        F.posexplode_outer(five_char_words(F.col("tokens"), excluded)).alias("pos", "word"),
     )
     first = F.col("pos").isNull() | (F.col("pos") == 0)
 

@@ -104,7 +104,7 @@ def approx_distinct_customers_by_year(spark: SparkSession, data_dir: str) -> Dat
 
 def daily_revenue_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue counting each distinct exported line once (repeats and re-deliveries dropped)."""
-    return retail.daily_totals(retail.distinct_lines(order_lines(spark, data_dir)))
+    return retail.daily_totals_of_distinct_lines(order_lines(spark, data_dir))
 
 
 def monthly_revenue_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,19 @@ def export_reader_options() -> dict[str, str]:
 
 
 def read_order_lines_export(spark: SparkSession, path: str, schema: T.StructType = schemas.ORDER_LINES) -> DataFrame:
-    """The retail export: a folder (or glob) of ``;`` CSV files, typed by ``schema``."""
-    return spark.read.schema(schema).options(**export_reader_options()).csv(path)
+    """The retail export: a folder (or glob) of ``;`` CSV files, typed by ``schema``.
+
+    Columns are bound by their header names, in whatever order the files have
+    them. The order is read from one header when this is called; a file with
+    another order, or with a missing or unknown name, stops the job.
+    """
+    reader = spark.read.options(**export_reader_options())
+    header = reader.csv(path).columns
+    if sorted(header) == sorted(schema.names):
+        columns = T.StructType([schema[name] for name in header])
+    else:
+        columns = schema
+    return reader.schema(columns).csv(path).select(*schema.names)
 
 
 def read_csv_typed(
