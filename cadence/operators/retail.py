@@ -193,16 +193,6 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*EXPORT_COLUMNS).agg(F.min("ARRIVED_AT").alias("ARRIVED_AT"))
 
 
-def daily_totals_of_distinct_lines(lines: DataFrame) -> DataFrame:
-    """``daily_totals`` with each distinct exported line counted once.
-
-    A digest stands for the whole record, so only it and the three values the
-    totals need are shuffled.
-    """
-    record = F.unhex(F.sha2(F.to_json(F.struct(*EXPORT_COLUMNS)), 256)).alias("record")
-    return daily_totals(lines.select(record, "ORDERDATE", "QUANTITYORDERED", "PRICEEACH").distinct())
-
-
 def monthly_product_line_totals(lines: DataFrame) -> DataFrame:
     """``month, PRODUCTLINE, total_sales, lines``: revenue per calendar month of the
     order day (first day of the month) and product line."""

@@ -199,9 +199,3 @@ def test_reorder_gaps_on_built_lines(spark):
 def test_reorder_gaps_scan_the_lines_once(spark, sf_dir):
     plan = retail.customer_reorder_gap(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
-
-
-def test_distinct_lines_shuffle_a_digest_instead_of_the_record(spark, sf_dir):
-    plan = retail.daily_revenue_distinct_lines(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
-    shuffled = [line for line in plan.split("\n") if "HashAggregate(keys=[record" in line]
-    assert shuffled and not any("ADDRESSLINE1" in line for line in shuffled)
