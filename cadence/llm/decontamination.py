@@ -122,9 +122,14 @@ def benchmark_hits(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark window, all columns kept."""
-    leaked = benchmark_hits(docs, benchmark, width).where("n_hit > 0").select(F.col("doc_id").alias("_leaked"))
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked"]), "left_anti")
+    """The rows of ``docs`` that hold no benchmark window, all columns kept.
+
+    Texts are told apart by their hash, not their id, so rows without an id or
+    with a repeated one are judged each by its own text. Null texts stay.
+    """
+    hashed = docs.select(F.md5("text").alias("doc_id"), "text")
+    leaked = benchmark_hits(hashed, benchmark, width).where("n_hit > 0").select(F.col("doc_id").alias("_leaked"))
+    return docs.join(leaked, F.md5(docs["text"]) == leaked["_leaked"], "left_anti")
 
 
 def document_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,6 +134,10 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     return model
 
 
+def _labelled(stats: DataFrame, labels: DataFrame, held_out: Column, label_column: str = "quality") -> DataFrame:
+    return stats.join(labels.select("doc_id", F.col(label_column).alias("label")).where(~held_out), "doc_id")
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, held_out: Column, label_column: str = "quality") -> DataFrame:
     """``doc_id``, ``held_out`` and ``score`` (0 to 1, higher for label 1) of every row of ``docs``.
 
@@ -143,8 +147,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out: Column, label_c
     path = fresh_folder(docs.sparkSession, "document-statistics")
     document_statistics(docs).write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
-    known = labels.select("doc_id", F.col(label_column).alias("label")).where(~held_out)
-    model = fit_quality(stored.join(known, "doc_id"))
+    model = fit_quality(_labelled(stored, labels, held_out, label_column))
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -166,6 +169,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that score 0.5 or more, all columns kept."""
-    low = quality_scores(docs, labels, third_held_out()).where("score < 0.5").select(F.col("doc_id").alias("_low"))
-    return docs.join(low, docs["doc_id"].eqNullSafe(low["_low"]), "left_anti")
+    """The rows of ``docs`` whose text scores 0.5 or more, all columns kept.
+
+    Every row is judged by its own text, so rows without an id or with a
+    repeated one do not affect each other, and no text is shuffled.
+    """
+    model = fit_quality(_labelled(document_statistics(docs), labels, third_held_out()))
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array([statistics(text) for text in texts]).reshape(-1, len(STATISTICS))))
+
+    return docs.where(score("text") >= 0.5)

@@ -124,9 +124,16 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 2, id_colum
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 3, distance: int = 2) -> DataFrame:
-    """The rows of ``docs``, all columns, with the document of smallest id left of each linked group."""
-    kept = near_duplicates(docs, width, distance).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """The rows of ``docs``, all columns, with the document of smallest id left of each linked group.
+
+    A row without an id goes by a number made from its text, above usual ids, so
+    it stays if nothing with an id is linked to it. Rows that repeat an id stay together.
+    """
+    from_text = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    key = F.coalesce(F.col("doc_id").cast("long"), from_text)
+    linked = near_duplicates(docs.select(key.alias("doc_id"), "text"), width, distance)
+    kept = linked.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, key == kept["_kept"], "left_semi")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,18 @@ def test_benchmark_windows(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, items).collect()) == [2, 4, 5, 6]
 
 
+def test_filters_judge_rows_without_an_id_each_by_its_text(spark):
+    item = made_up(12, 8)
+    texts = [" ".join(item), " ".join(made_up(80, 9)), " ".join(made_up(80, 10)), None]
+    docs = spark.createDataFrame([(None, text, "clash") for text in texts] + [(7, texts[1], "clash"), (7, texts[0], "clash")], "doc_id long, text string, word string")
+    items = spark.createDataFrame([(1, texts[0])], "item_id long, text string")
+    clean = decontamination.without_benchmark(docs, items)
+    assert clean.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in clean.collect()) == sorted([(0, texts[1]), (0, texts[2]), (0, ""), (7, texts[1])])
+    left = simhash.without_near_duplicates(clean)
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == sorted([(0, texts[2]), (0, ""), (7, texts[1])])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -144,6 +144,15 @@ def test_held_out_accuracy(spark, sf_dir, scores, column, folds):
     assert sum(r.predicted == r[column] for r in rows) >= 0.93 * len(rows)
 
 
+def test_quality_filter_judges_each_row_by_its_text(spark, sf_dir):
+    docs, labels = spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet")
+    scores = {r.doc_id: r.score for r in quality.document_quality(spark, sf_dir).collect()}
+    assert sorted(r.doc_id for r in quality.without_low_quality(docs, labels).collect()) == sorted(i for i, score in scores.items() if score >= 0.5)
+    unnamed = docs.withColumn("copy", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn("doc_id", F.when(~F.col("copy"), F.col("doc_id")))
+    left = quality.without_low_quality(unnamed, labels)
+    assert left.where("copy").count() == left.where("not copy").count() == sum(score >= 0.5 for score in scores.values())
+
+
 def test_models_without_labels(spark):
     docs = spark.createDataFrame([(1, "a text"), (2, None), (3, "")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
