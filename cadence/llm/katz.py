@@ -1,25 +1,30 @@
-"""A bigram language model with Katz backoff, counted and evaluated on packed tables.
+"""An n-gram language model with Katz backoff, counted and evaluated on packed tables.
 
-Good-Turing discounts lower the counts of words and of word pairs. What a
-history loses that way goes to the words never seen after it, in proportion to
-their own probability, with a weight that makes the history's distribution sum
-to one. What single words lose is the probability of unknown words, taken as
-one word. A text is preceded and closed by one and the same mark.
+A word's probability is that of the longest n-gram ending in it that was learned.
+Each longer history that was learned, but never with this word after it, adds its
+backoff weight. Good-Turing discounts lower the counts of n-grams of every size.
+What a history loses that way goes to the words never seen after it, in proportion
+to their probability after the history without its first word, with a weight that
+makes the history's distribution sum to one. What single words lose is the
+probability of unknown words, taken as one word. A text is preceded and closed by
+one and the same mark, and no history reaches back beyond it.
 
 Texts are cut into groups and stored as word numbers. No row stands for one word:
 
-1. A group sends its different words and pairs, with their counts in the texts
+1. A group sends its different n-grams of every size, with their counts in the texts
    to learn from, to the hash range each belongs to, and gets back the counts
-   over the whole corpus. Of the groups that hold a pair, one is told to stand for it.
-2. With these the groups score every pair that was learned. For the others they
+   over the whole corpus. Of the groups that hold an n-gram, one is told to stand for it.
+2. With these the groups score every n-gram that was learned. For the others they
    ask the range of the history for its backoff weight, which is summed there
-   from what the groups standing for the history's pairs send.
+   from what the groups standing for the history's n-grams send. Only held-out texts
+   can ask, so nothing is sent for histories that occur in none of them.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,15 +39,15 @@ from cadence.sources.tables import read_table
 DISCOUNTED = 5
 # What a count above DISCOUNTED loses, so that every history leaves something for unseen words.
 RESERVED = 0.5
-GROUP_BYTES = 1 << 24
+GROUP_BYTES = 10 << 20
 RANGES_PER_PARTITION = 4
 # The hash of the mark around texts, and the id that stands for a missing one.
 MARK = np.uint64(1)
 NO_ID = -(2**63)
 
 GROUP_SCHEMA = "group long, docs binary, lengths binary, learned binary, words binary, tokens binary"
-COUNT_SCHEMA = "kind string, range int, group long, keys binary, counts binary"
-ANSWER_SCHEMA = "kind string, range int, group long, counts binary, stands binary, times array<long>"
+COUNT_SCHEMA = "size int, range int, group long, keys binary, counts binary"
+ANSWER_SCHEMA = "size int, range int, group long, counts binary, times array<long>"
 HISTORY_SCHEMA = "range int, histories binary, taken binary, followed binary, asked binary, askers binary, scored binary"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 SCORE = np.dtype([("doc_id", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base_score", "f8"), ("score", "f8")])
@@ -57,6 +62,15 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8")[:, 0]
 
 
+def _press(values: np.ndarray) -> bytes:
+    """Packed and compressed, for values that are not hashes."""
+    return zlib.compress(_pack(values), 1)
+
+
+def _unpress(data: bytes) -> np.ndarray:
+    return _unpack(zlib.decompress(data))
+
+
 def _ranges(keys: np.ndarray, count: int) -> Iterator[tuple[int, slice]]:
     """The parts of sorted hashes that fall into each of ``count`` equal ranges, empty ones left out."""
     edges = np.searchsorted(keys, np.array([(number << 64) // count for number in range(1, count)], dtype=np.uint64))
@@ -79,38 +93,68 @@ def _text_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             place = np.empty_like(order)
             place[order] = np.arange(len(order))
             docs, learned = frame["doc_id"].to_numpy(np.int64)[rows], frame["learned"].to_numpy(bool)[rows]
-            values = (number, _pack(docs), _pack(lengths + 1), _pack(learned), words[order].tobytes(), zlib.compress(_pack(place[tokens]), 1))
+            values = (number, _pack(docs), _pack(lengths + 1), _pack(learned), _pack(words[order]), _press(place[tokens]))
             yield pd.DataFrame([values], columns=["group", "docs", "lengths", "learned", "words", "tokens"])
             number += 1
 
 
+class _Grams(NamedTuple):
+    """A group's different n-grams of one size in hash order, and the number of the one ending at each token, or -1."""
+
+    keys: np.ndarray
+    at: np.ndarray
+
+
+def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in order, and each one's place there; takes less memory than ``np.unique``."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    at = np.empty(len(hashes), dtype=np.int32)
+    at[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ordered[new], at
+
+
 class _Group:
-    """A stored group of texts: its different words and pairs in hash order, and where they occur."""
+    """A stored group of texts: its different n-grams, and where they occur."""
 
     def __init__(self, row) -> None:
         self.docs, self.lengths = _unpack(row.docs).view(np.int64), _unpack(row.lengths).astype(np.int64)
         self.learned = np.repeat(_unpack(row.learned) > 0, self.lengths)
-        words = np.frombuffer(row.words, np.uint64)
-        order = np.argsort(words)
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        self.words, self.word_at = words[order], place[_unpack(zlib.decompress(row.tokens)).astype(np.int64)]
-        # every text ends with the mark, so the token before a text's first one is a mark too
-        self.history_at = np.roll(self.word_at, 1)
-        pairs = mixed(self.words[self.history_at] * np.uint64(3) + self.words[self.word_at])
-        # 56 bits tell pairs apart well enough
-        self.pairs, self.first_at, self.pair_at = np.unique(pairs & ~np.uint64(255), return_index=True, return_inverse=True)
-
-
-def _learned_counts(ranges: int):
+        self.tokens = _unpack(row.words)[_unpress(row.tokens).astype(np.int32)]
+
+    def grams(self, order: int) -> Iterator[_Grams]:
+        """Those of one word, of two and so on up to ``order``, one size at a time to save memory."""
+        yield _Grams(*_numbered(self.tokens))
+        hashes, inside = self.tokens, np.ones(len(self.tokens), dtype=bool)
+        for size in range(2, order + 1):
+            # every text ends with the mark, so the token before a text's first one is a mark too
+            hashes = np.roll(hashes, 1)
+            hashes *= np.uint64(3)
+            hashes += self.tokens
+            hashes = mixed(hashes)
+            if size > 2:
+                inside = np.roll(inside, 1)
+                inside[np.cumsum(self.lengths) - self.lengths] = False
+            at = np.full(len(hashes), -1, dtype=np.int32)
+            # 56 bits tell n-grams apart well enough
+            keys, at[inside] = _numbered(hashes[inside] & ~np.uint64(255))
+            yield _Grams(keys, at)
+
+
+def _learned_counts(ranges: int, order: int):
+    """Each n-gram's count in the texts to learn from, doubled, plus one if it also occurs in others."""
+
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
                 group = _Group(row)
-                for kind, keys, at in (("word", group.words, group.word_at), ("pair", group.pairs, group.pair_at)):
-                    counts = np.bincount(at[group.learned], minlength=len(keys))
-                    rows = [(kind, number, row.group, _pack(keys[part]), _pack(counts[part])) for number, part in _ranges(keys, ranges)]
-                    yield pd.DataFrame(rows, columns=["kind", "range", "group", "keys", "counts"])
+                for size, (keys, at) in enumerate(group.grams(order), 1):
+                    counts = 2 * np.bincount(at[group.learned & (at >= 0)], minlength=len(keys))
+                    counts[at[~group.learned & (at >= 0)]] |= 1
+                    rows = [(size, number, row.group, _pack(keys[part]), _press(counts[part])) for number, part in _ranges(keys, ranges)]
+                    yield pd.DataFrame(rows, columns=["size", "range", "group", "keys", "counts"])
 
     return batches
 
@@ -118,24 +162,27 @@ def _learned_counts(ranges: int):
 def _corpus_counts(rows: pd.DataFrame) -> pd.DataFrame:
     """Answers every group with the corpus counts of its keys, in the order they came.
 
-    The first row also has how many keys occur once, twice and so on up to
-    ``DISCOUNTED + 1`` times, all occurrences and the number of different keys.
+    A count is multiplied by four; two is added where the group stands for the
+    key, and one if the key occurs in held-out texts. The first row also has how
+    many keys occur once, twice and so on up to ``DISCOUNTED + 1`` times, all
+    occurrences and the number of different keys.
     """
     keys = [_unpack(data) for data in rows["keys"]]
     ends = np.cumsum([len(part) for part in keys])[:-1]
     known, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    counts = np.zeros(len(known), dtype=np.int64)
-    np.add.at(counts, at, np.concatenate([_unpack(data) for data in rows["counts"]]).astype(np.int64))
-    stands = np.zeros(len(at), dtype=bool)
-    stands[first[counts > 0]] = True
+    sent = np.concatenate([_unpress(data) for data in rows["counts"]]).astype(np.int64)
+    counts, held_out = np.zeros(len(known), dtype=np.int64), np.zeros(len(known), dtype=np.int64)
+    np.add.at(counts, at, sent >> 1)
+    held_out[at[sent & 1 > 0]] = 1
+    answers = (4 * counts + held_out)[at]
+    answers[first[counts > 0]] += 2
     times = [*(int((counts == r).sum()) for r in range(1, DISCOUNTED + 2)), int(counts.sum()), int((counts > 0).sum())]
     return pd.DataFrame(
         {
-            "kind": rows["kind"],
+            "size": rows["size"],
             "range": rows["range"],
             "group": rows["group"],
-            "counts": [_pack(part) for part in np.split(counts[at], ends)],
-            "stands": [np.packbits(part).tobytes() for part in np.split(stands, ends)],
+            "counts": [_press(part) for part in np.split(answers, ends)],
             "times": [times, *[None] * (len(rows) - 1)],
         }
     )
@@ -161,56 +208,79 @@ def _lost(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return np.where(counts <= DISCOUNTED, discounts[np.minimum(counts, DISCOUNTED)], RESERVED)
 
 
-def _answered(answers: pd.DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """A group's counts in key order, and which keys it stands for."""
-    rows = answers[answers["kind"] == kind].sort_values("range")
-    counts = [_unpack(data).astype(np.int64) for data in rows["counts"]]
-    stands = [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(part)).astype(bool) for bits, part in zip(rows["stands"], counts)]
-    return np.concatenate(counts), np.concatenate(stands)
+def _answered(answers: pd.DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A group's counts in key order, which keys it stands for, and which occur in held-out texts."""
+    rows = answers[answers["size"] == size].sort_values("range")
+    found = np.concatenate([np.zeros(0, dtype=np.int64), *(_unpress(data).astype(np.int64) for data in rows["counts"])])
+    return found >> 2, found & 2 > 0, found & 1 > 0
 
 
-def _group_scores(ranges: int, word_times: list[int], pair_times: list[int]):
-    """Scores a group's learned pairs, and prepares the backoff of the others, as rows for ``HISTORY_SCHEMA``."""
-    word_discounts, pair_discounts = good_turing(word_times), good_turing(pair_times)
-    total, distinct = word_times[-2:]
-    larger = distinct - sum(word_times[:DISCOUNTED])
-    p_unknown = (word_discounts[1:] @ np.array(word_times[:DISCOUNTED]) + RESERVED * larger) / total if total else 1.0
+def _group_scores(ranges: int, times: list[list[int]]):
+    """Scores a group's learned n-grams, and prepares the backoff of the others, as rows for ``HISTORY_SCHEMA``.
+
+    ``times`` has the sums of what ``_corpus_counts`` tells about all n-grams of each size.
+    """
+    discounts = [good_turing(of_size[: DISCOUNTED + 1]) for of_size in times]
+    total, distinct = times[0][-2:]
+    larger = distinct - sum(times[0][:DISCOUNTED])
+    p_unknown = (discounts[0][1:] @ np.array(times[0][:DISCOUNTED]) + RESERVED * larger) / total if total else 1.0
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         group = _Group(next(rows.itertuples()))
-        c_word, _ = _answered(answers, "word")
-        c_pair, stands = _answered(answers, "pair")
-        p_word = np.where(c_word > 0, (c_word - _lost(c_word, word_discounts)) / max(total, 1), p_unknown)
-        lost = _lost(c_pair, pair_discounts)
-        history, word = group.history_at[group.first_at], group.word_at[group.first_at]
-        seen = c_pair > 0
-        # a history is followed by something each time it occurs
-        log_p = np.log10(np.where(seen, (c_pair - lost) / np.maximum(c_word[history], 1), p_word[word]))
-
-        owner = np.repeat(np.arange(len(group.docs)), group.lengths)
+        sizes = group.grams(len(times))
+        shorter = next(sizes)
+        c_shorter, _, held_out = _answered(answers, 1)
+        # of each n-gram's last word after the others, still without the weights of the histories backed off from
+        p_shorter = np.where(c_shorter > 0, (c_shorter - _lost(c_shorter, discounts[0])) / max(total, 1), p_unknown)
+
+        owner = np.repeat(np.arange(len(group.docs), dtype=np.int32), group.lengths)
         scored = np.zeros(len(group.docs), dtype=SCORE)
         scored["doc_id"], scored["n_tokens"] = group.docs, group.lengths
-        scored["n_known"] = np.bincount(owner, c_word[group.word_at] > 0, len(group.docs))
-        scored["base_score"] = np.bincount(owner, np.log10((c_word + 1) / (total + distinct + 1))[group.word_at], len(group.docs))
-        scored["score"] = np.bincount(owner, log_p[group.pair_at], len(group.docs))
-
-        taken = np.bincount(history[stands], lost[stands], len(group.words))
-        followed = np.bincount(history[stands], p_word[word[stands]], len(group.words))
-        asks = np.flatnonzero(~seen[group.pair_at] & (c_word[group.history_at] > 0))
-        asks = asks[np.argsort(group.history_at[asks], kind="stable")]
-        asked = group.history_at[asks]
-        used = taken > 0
-        used[asked] = True
-        used = np.flatnonzero(used)
+        scored["n_known"] = np.bincount(owner, c_shorter[shorter.at] > 0, len(group.docs))
+        scored["base_score"] = np.bincount(owner, np.log10((c_shorter + 1) / (total + distinct + 1))[shorter.at], len(group.docs))
+        log_p = np.log10(p_shorter)[shorter.at]
+
         found = []
-        for number, part in _ranges(group.words[used], ranges):
-            own = used[part]
-            mine = slice(*np.searchsorted(asked, [own[0], own[-1] + 1]))
-            # the weight also needs how often the history occurs
-            shares = taken[own] / c_word[own]
-            values = (group.words[own], shares, followed[own], np.searchsorted(own, asked[mine]), group.docs[owner[asks[mine]]])
-            found.append((number, _pack(values[0]), shares.tobytes(), values[2].tobytes(), _pack(values[3]), _pack(values[4]), b""))
-        found.append((int(rows["group"].iloc[0] % ranges), b"", b"", b"", b"", b"", scored.tobytes()))
+
+        def longer(size: int, grams: _Grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Adds what n-grams of one more word tell; its own function so that its arrays are freed before the next size."""
+            counts, stands, also_held_out = _answered(answers, size)
+            ends = np.flatnonzero(grams.at >= 0).astype(np.int32)
+            end = np.empty(len(grams.keys), dtype=np.int32)
+            end[grams.at[ends]] = ends
+            history, rest = shorter.at[end - 1], shorter.at[end]
+            seen = counts > 0
+            lost = _lost(counts, discounts[size - 1])
+            taken = np.bincount(history[stands], lost[stands], len(shorter.keys))
+            followed = np.bincount(history[stands], p_shorter[rest[stands]], len(shorter.keys))
+            p = np.subtract(counts, lost, out=lost)
+            # a history is followed by something each time it occurs
+            p /= np.maximum(c_shorter[history], 1)
+            p[~seen] = p_shorter[rest[~seen]]
+            log_p[ends] = np.log10(p)[grams.at[ends]]
+
+            asks = ends[(~seen & (c_shorter[history] > 0))[grams.at[ends]]]
+            asks = asks[np.argsort(shorter.at[asks - 1], kind="stable")]
+            asked = shorter.at[asks - 1]
+            used = (taken > 0) & held_out
+            used[asked] = True
+            used = np.flatnonzero(used)
+            for number, part in _ranges(shorter.keys[used], ranges):
+                own = used[part]
+                mine = slice(*np.searchsorted(asked, [own[0], own[-1] + 1]))
+                # the weight also needs how often the history occurs
+                sums = [_press(values.view(np.uint64)) for values in (taken[own] / c_shorter[own], followed[own])]
+                askers = group.docs[owner[asks[mine]]]
+                found.append((number, _pack(shorter.keys[own]), *sums, _press(np.searchsorted(own, asked[mine])), _press(askers), b""))
+            return counts, p, also_held_out
+
+        for size, grams in enumerate(sizes, 2):
+            c_shorter, p_shorter, held_out = longer(size, grams)
+            shorter = grams
+
+        scored["score"] = np.bincount(owner, log_p, len(group.docs))
+        nothing = np.zeros(0, dtype=np.uint64)
+        found.append((int(rows["group"].iloc[0] % ranges), b"", *[_press(nothing)] * 4, scored.tobytes()))
         return pd.DataFrame(found, columns=["range", "histories", "taken", "followed", "asked", "askers", "scored"])
 
     return score
@@ -221,10 +291,10 @@ def _backed_off(rows: pd.DataFrame) -> pd.DataFrame:
     keys = [_unpack(data) for data in rows["histories"]]
     starts = np.cumsum([0, *map(len, keys)])
     known, at = np.unique(np.concatenate(keys), return_inverse=True)
-    taken = np.bincount(at, np.frombuffer(b"".join(rows["taken"]), np.float64), len(known))
-    followed = np.bincount(at, np.frombuffer(b"".join(rows["followed"]), np.float64), len(known))
-    asked = np.concatenate([_unpack(data).astype(np.int64) + start for data, start in zip(rows["asked"], starts)])
-    docs, owner = np.unique(np.concatenate([_unpack(data) for data in rows["askers"]]).view(np.int64), return_inverse=True)
+    taken = np.bincount(at, np.concatenate([_unpress(data) for data in rows["taken"]]).view(np.float64), len(known))
+    followed = np.bincount(at, np.concatenate([_unpress(data) for data in rows["followed"]]).view(np.float64), len(known))
+    asked = np.concatenate([_unpress(data).astype(np.int64) + start for data, start in zip(rows["asked"], starts)])
+    docs, owner = np.unique(np.concatenate([_unpress(data) for data in rows["askers"]]).view(np.int64), return_inverse=True)
     more = np.zeros(len(docs), dtype=SCORE)
     more["doc_id"] = docs
     more["score"] = np.bincount(owner, np.log10(taken / (1 - followed))[at[asked]], len(docs))
@@ -237,9 +307,10 @@ def _stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
+def katz_scores(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     """Per document id: token counts, the add-one unigram score and the Katz score, as log10 probabilities.
 
+    ``order`` is the number of words in the longest n-grams, so a word is judged by up to ``order - 1`` before it.
     Rows for which ``held_out``, an expression over ``doc_id``, is true or null are
     scored but not learned from. Null and empty texts consist of their end
     alone; rows that repeat an id, or have none, are scored as one document.
@@ -248,18 +319,19 @@ def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     learned = F.coalesce(~held_out, F.lit(False)).alias("learned")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", learned)
     groups = _stored(texts.mapInPandas(_text_groups, GROUP_SCHEMA), "numbered-texts")
-    counts = groups.mapInPandas(_learned_counts(ranges), COUNT_SCHEMA)
-    answers = _stored(counts.groupBy("kind", "range").applyInPandas(_corpus_counts, ANSWER_SCHEMA), "ngram-counts")
+    counts = groups.mapInPandas(_learned_counts(ranges, order), COUNT_SCHEMA)
+    answers = _stored(counts.groupBy("size", "range").applyInPandas(_corpus_counts, ANSWER_SCHEMA), "ngram-counts")
 
-    sums = [F.coalesce(F.sum(F.col("times")[at]), F.lit(0)) for at in range(DISCOUNTED + 3)]
-    times = {kind: [int(n) for n in answers.where(F.col("kind") == kind).agg(*sums).first()] for kind in ("word", "pair")}
-    histories = groups.groupBy("group").cogroup(answers.groupBy("group")).applyInPandas(_group_scores(ranges, times["word"], times["pair"]), HISTORY_SCHEMA)
+    sums = F.array(*(F.sum(F.col("times")[at]) for at in range(DISCOUNTED + 3)))
+    found = dict(answers.groupBy("size").agg(sums).collect())
+    times = [found.get(size, [0] * (DISCOUNTED + 3)) for size in range(1, order + 1)]
+    histories = groups.groupBy("group").cogroup(answers.groupBy("group")).applyInPandas(_group_scores(ranges, times), HISTORY_SCHEMA)
     return (
         histories.groupBy("range")
         .applyInPandas(_backed_off, SCORE_SCHEMA)
         .groupBy(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"))
         .agg(*(F.sum(name).alias(name) for name in SCORE.names[1:]))
-        .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(times["word"][-2]).cast("long").alias("train_tokens"), "base_score", "score")
+        .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(times[0][-2]).cast("long").alias("train_tokens"), "base_score", "score")
     )
 
 

@@ -1,5 +1,6 @@
 """Packing, chat formatting, personal data and the trained models, on made-up rows."""
 
+import functools
 import os
 import random
 import re
@@ -79,47 +80,54 @@ def test_repeated_number_is_found_without_its_marks(spark):
     assert found[901].spans == found[902].spans == []
 
 
-def plain_katz(texts):
-    """Probabilities of a word after another, and of a word alone, counted with dictionaries."""
+def plain_katz(texts, order):
+    """Counts of words, and the recursive probability of a word after others, counted with dictionaries."""
     lines = [[None, *text.lower().split(), None] for text in texts]
-    words = Counter(word for line in lines for word in line[1:])
-    pairs = Counter(pair for line in lines for pair in zip(line, line[1:]))
-    total = sum(words.values())
+    counts = [Counter((word,) for line in lines for word in line[1:])]
+    counts += [Counter(gram for line in lines for gram in zip(*(line[at:] for at in range(size)))) for size in range(2, order + 1)]
+    total = sum(counts[0].values())
 
     def discounts(counts):
         times = Counter(counts.values())
         lost = katz.good_turing([times[r] for r in range(1, katz.DISCOUNTED + 2)])
         return lambda c: lost[c] if c <= katz.DISCOUNTED else katz.RESERVED
 
-    lost_word, lost_pair = discounts(words), discounts(pairs)
+    lost = [discounts(of_size) for of_size in counts]
+    followers = {}
+    for of_size in counts[1:]:
+        for gram in of_size:
+            followers.setdefault(gram[:-1], []).append(gram[-1])
 
-    def alone(word):
-        return (words[word] - lost_word(words[word])) / total if words[word] else sum(map(lost_word, words.values())) / total
+    @functools.cache
+    def weight(history):
+        size = len(history)
+        left = sum(lost[size](counts[size][*history, w]) for w in followers[history]) / counts[size - 1][history]
+        return left / (1 - sum(after(history[1:], w) for w in followers[history]))
 
     def after(history, word):
-        if pairs[history, word]:
-            return (pairs[history, word] - lost_pair(pairs[history, word])) / words[history]
-        if not words[history]:
-            return alone(word)
-        followers = [w for h, w in pairs if h == history]
-        left = sum(lost_pair(pairs[history, w]) for w in followers) / words[history]
-        return left / (1 - sum(map(alone, followers))) * alone(word)
+        size, gram = len(history), (*history, word)
+        if not history:
+            return (counts[0][gram] - lost[0](counts[0][gram])) / total if counts[0][gram] else sum(map(lost[0], counts[0].values())) / total
+        if counts[size][gram]:
+            return (counts[size][gram] - lost[size](counts[size][gram])) / counts[size - 1][history]
+        return (weight(history) if counts[size - 1][history] else 1) * after(history[1:], word)
 
-    return words, after
+    return Counter({word: n for (word,), n in counts[0].items()}), after
 
 
-@pytest.mark.parametrize("group_bytes", [40, 1 << 24])
-def test_katz_equals_plain_counting(spark, monkeypatch, group_bytes):
+@pytest.mark.parametrize("group_bytes,order", [(40, 3), (1 << 24, 3), (40, 2), (40, 4), (40, 1)])
+def test_katz_equals_plain_counting(spark, monkeypatch, group_bytes, order):
     monkeypatch.setattr(katz, "GROUP_BYTES", group_bytes)
     rng = random.Random(2)
     vocabulary = [f"w{int(rng.paretovariate(0.6)) % 400}" for _ in range(3000)]
     texts = [" ".join(rng.choice(vocabulary) for _ in range(rng.randrange(12))) for _ in range(400)]
     probes = ["W1 w2", "unknown w1", "w1 unknown unknown", "", " ".join(rng.choice(vocabulary) for _ in range(300))]
     docs = spark.createDataFrame([*enumerate([*texts, *probes]), (None, "w1"), (None, None)], "doc_id long, text string").repartition(3)
-    words, after = plain_katz(texts)
-    for history in (None, "w1", "w2", "unknown"):
+    words, after = plain_katz(texts, order)
+    histories = [(None,), ("w1",), ("w2",), ("unknown",), (None, "w1"), ("w1", "w1"), ("w2", "w1"), ("unknown", "w1")]
+    for history in (history for history in histories if len(history) < order):
         assert sum(after(history, word) for word in [*words, "unknown"]) == pytest.approx(1, abs=1e-9)
-    found = {r.doc_id: r for r in katz.katz_scores(docs, F.col("doc_id") >= len(texts)).collect()}
+    found = {r.doc_id: r for r in katz.katz_scores(docs, F.col("doc_id") >= len(texts), order).collect()}
     assert len(found) == len(texts) + len(probes) + 1 and found[None].n_tokens == 3
     size = sum(words.values()) + len(words) + 1
     for doc_id, text in enumerate([*texts, *probes]):
@@ -127,7 +135,13 @@ def test_katz_equals_plain_counting(spark, monkeypatch, group_bytes):
         row = found[doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(line) - 1, sum(words[w] > 0 for w in line[1:]), sum(words.values()))
         assert row.base_score == pytest.approx(sum(np.log10((words[w] + 1) / size) for w in line[1:]), abs=1e-9)
-        assert row.score == pytest.approx(sum(np.log10(after(h, w)) for h, w in zip(line, line[1:])), abs=1e-9)
+        assert row.score == pytest.approx(sum(np.log10(after(tuple(line[max(0, at - order + 1) : at]), line[at])) for at in range(1, len(line))), abs=1e-9)
+
+
+def test_katz_judges_a_word_by_the_two_before_it(spark):
+    rows = [*enumerate(["red now warm", "blue now cold"] * 20), (100, "red now warm"), (101, "red now cold"), (102, "so now warm"), (103, "so now cold")]
+    found = {r.doc_id: r.score for r in katz.katz_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
+    assert found[102] == pytest.approx(found[103]) and found[100] > found[101] + 1
 
 
 def test_katz_without_rows_or_learned_texts(spark):
