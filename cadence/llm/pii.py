@@ -85,10 +85,16 @@ def _tokens(text: str) -> list[tuple[int, int]]:
     return [(start, end) for start, end in found if end > start]
 
 
+def _outline(token: str) -> str:
+    """A shape of bounded variety, from the whole token: its at signs, digits and letters by class of number, and its marks."""
+    ats, digits, words = token.count("@"), len(re.findall(r"[0-9]", token)), len(re.findall(r"[^\W\d_]+", token))
+    return f"{min(ats, 2)}@{min(digits.bit_length(), 6)}0{min(words.bit_length(), 4)}a" + "".join(mark for mark in "+-." if mark in token)
+
+
 def _shape(token: str) -> str:
-    """Digits as 0 and letters as a; longer tokens by their start and length."""
+    """Digits as 0 and letters as a, longer tokens by their start and length; then, after a space, the outline."""
     short = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "0", token[:24]))
-    return short if len(token) <= 24 else f"{short}~{len(token).bit_length()}"
+    return f"{short if len(token) <= 24 else f'{short}~{len(token).bit_length()}'} {_outline(token)}"
 
 
 def _links(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
@@ -116,14 +122,14 @@ def _token_labels(tokens: list[tuple[int, int]], spans: list[Span]) -> list[int]
 
 
 class SkipChainField:
-    """Log factors: per shape over the labels, and per kind of link over pairs of labels."""
+    """Log factors: per shape, or outline of rare shapes, over the labels, and per kind of link over pairs of labels."""
 
     def __init__(self, counts: dict[tuple[str, str], np.ndarray]):
         size = len(LABELS)
         self.prior = np.log(np.array([0.96] + [0.01] * (size - 1)))
         self.shapes, self.pairs = {}, {}
         for (factor, key), seen in counts.items():
-            if factor == "shape":
+            if factor in ("outline", "shape"):
                 self.shapes[key] = np.log((seen[:size] + np.exp(self.prior)) / (seen.sum() + 1))
             else:
                 joint = seen.reshape(size, size) + seen.reshape(size, size).T + 1.0
@@ -132,7 +138,7 @@ class SkipChainField:
 
     def beliefs(self, shapes: list[str], links: list[tuple[int, int, str]]) -> np.ndarray:
         """Label probabilities of each token after ``ROUNDS`` of loopy message passing."""
-        own = np.array([self.shapes.get(shape, self.prior) for shape in shapes])
+        own = np.array([self.shapes.get(shape, self.shapes.get(shape.rpartition(" ")[2], self.prior)) for shape in shapes])
         links = [link for link in links if link[2] in self.pairs]
         if links:
             first, second = np.array([link[:2] for link in links]).T
@@ -169,7 +175,11 @@ def field_spans(text: str, base: list[Span], field: SkipChainField) -> list[Span
 
 
 def train_field(docs: DataFrame) -> SkipChainField:
-    """Count all factors over every text; the ``SHAPES`` most frequent shapes are kept."""
+    """Count all factors over every text.
+
+    The ``SHAPES`` most frequent shapes have factors of their own; all others
+    share one with the rare shapes of the same outline.
+    """
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -178,7 +188,10 @@ def train_field(docs: DataFrame) -> SkipChainField:
                 tokens = _tokens(text)
                 if tokens:
                     labels = _token_labels(tokens, pattern_spans(text))
-                    counts.update(("shape", _shape(text[start:end]), label) for (start, end), label in zip(tokens, labels))
+                    for (start, end), label in zip(tokens, labels):
+                        shape = _shape(text[start:end])
+                        counts["shape", shape, label] += 1
+                        counts["outline", shape.rpartition(" ")[2], label] += 1
                     counts.update(("pair", kind, labels[a] * len(LABELS) + labels[b]) for a, b, kind in _links(text, tokens))
             yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["factor", "key", "cell", "n"])
 
@@ -186,9 +199,12 @@ def train_field(docs: DataFrame) -> SkipChainField:
     cells = counted.groupBy("factor", "key", "cell").agg(F.sum("n").alias("n"))
     rows = cells.groupBy("factor", "key").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("cells"))
     counts: dict[tuple[str, str], np.ndarray] = defaultdict(lambda: np.zeros(len(LABELS) ** 2))
+    # outlines and pairs are few and sort before the shapes
     for row in rows.orderBy("factor", F.desc("n"), "key").limit(SHAPES).collect():
         for cell, n in row["cells"].items():
             counts[row["factor"], row["key"]][cell] = n
+            if row["factor"] == "shape":
+                counts["outline", row["key"].rpartition(" ")[2]][cell] -= n
     return SkipChainField(counts)
 
 

@@ -80,6 +80,17 @@ def test_repeated_number_is_found_without_its_marks(spark):
     assert found[901].spans == found[902].spans == []
 
 
+def test_rare_shapes_share_what_their_outline_shows(spark, monkeypatch):
+    monkeypatch.setattr(pii, "SHAPES", 8)
+    # invented addresses, each of another shape
+    mails = [f"{'a.' * (i % 9)}b{'7' * (i // 9 + 1)}@mail.example.com" for i in range(1, 27)] + ["x" * 40 + "1@mail.example.com"]
+    rows = [(i, f"write to {mail} in 2020") for i, mail in enumerate(mails)]
+    field = pii.train_field(spark.createDataFrame(rows, "doc_id long, text string"))
+    shapes = [pii._shape(mail) for mail in mails]
+    assert sum(shape not in field.shapes for shape in shapes) > 10
+    assert {int(np.argmax(belief)) for belief in field.beliefs(shapes, [])} == {pii.LABELS.index("email")}
+
+
 def plain_katz(texts, order):
     """Counts of words, and the recursive probability of a word after others, counted with dictionaries."""
     lines = [[None, *text.lower().split(), None] for text in texts]
