@@ -47,7 +47,7 @@ def vocabulary(docs: DataFrame, min_length: int = 6, min_count: int = 5, text_co
             found: Counter[str] = Counter()
             for text in frame["text"].dropna():
                 found.update(run.findall(text.encode().lower().decode()))
-            yield pd.DataFrame({"word": list(found), "n": list(found.values())}).astype({"n": "int64"})
+            yield pd.DataFrame(found.items(), columns=["word", "n"])
 
     words = docs.select(F.col(text_column).alias("text")).mapInPandas(counts, "word string, n long")
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
