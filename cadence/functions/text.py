@@ -56,6 +56,14 @@ def is_five_char_word(token: Column, excluded: tuple[str, ...] = ("DisCo",), len
     return cond
 
 
+def bare_words(line: str | Column = "line") -> Column:
+    """array<string> of the line's words: cut at spaces, lower-cased, without whatever
+    stands before the first and after the last letter or digit; pieces with neither are dropped."""
+    edges = r"^[^\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+$"
+    words = F.transform(F.split(col_(line), " "), lambda piece: F.lower(F.regexp_replace(piece, edges, "")))
+    return F.filter(words, lambda word: word != "")
+
+
 def glob_regex(pattern: str) -> str:
     """Anchored regex for a path glob: ``*`` is any run without ``/``, ``?`` one such character."""
     out = []

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import digit_count, is_five_char_word, non_space_chars, path_matches, tokens
-from .relational import top_k, top_k_ranked
+from ..functions.text import bare_words, digit_count, is_five_char_word, non_space_chars, path_matches, tokens
+from .relational import top_k, top_k_per_group, top_k_ranked
 
 # Tokens left out of the five-character words by default (compared case-sensitively).
 DEFAULT_EXCLUDED = ("DisCo",)
@@ -112,6 +112,24 @@ def corpus_statistics(lines: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUD
     )
 
 
+def distinctive_words(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``path, rank, word, count, score``: the ``k`` words that best set each file apart from the others.
+
+    A word scores its occurrences in the file times ``ln(files / files with the word)``,
+    rounded to 6 decimals, so a word of every file scores 0. Ties go to the word that sorts
+    first. Words ignore case and surrounding punctuation.
+
+    Occurrences are counted per file before anything else is done, so a word common to
+    all files has one row per file when its files are counted.
+    """
+    files = lines.select(F.count_distinct("path")).scalar()
+    counts = lines.select("path", F.explode(bare_words("line")).alias("word")).groupBy("path", "word").agg(F.count(F.lit(1)).alias("count"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    score = F.round(F.col("count") * F.log(files / F.col("files")), 6)
+    scored = counts.join(spread, "word").select("path", "word", "count", score.alias("score"))
+    return top_k_per_group(scored, ["path"], [F.desc("score"), F.asc("word")], k).select("path", "rank", "word", "count", "score")
+
+
 def head_lines(lines: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` lines in (path, line_no) order, exactly as stored."""
     return top_k(lines.select("path", "line_no", "line"), [F.asc("path"), F.asc("line_no")], n)

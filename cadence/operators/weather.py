@@ -34,6 +34,26 @@ def yearly_summary(weather: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def filled_gaps(weather: DataFrame) -> DataFrame:
+    """One row per station and date, each missing measurement filled from the last day that reported it.
+
+    ``<measurement>_age`` is how many days old the value is, 0 if the day itself has one.
+    Both are null before a station's first report. Of several values on one day the
+    largest counts, for the minimum temperature the smallest. Rows without a date are
+    left out, and dates without rows are not added.
+    """
+    choose = {"temperaturemin": F.min, "temperaturemax": F.max, "precipitation": F.max, "avgwindspeed": F.max}
+    days = weather.where(F.col("date").isNotNull()).groupBy("station", "date").agg(*(pick(name).alias(name) for name, pick in choose.items()))
+    so_far = Window.partitionBy("station").orderBy("date")
+    reports = {name: F.last(F.when(F.col(name).isNotNull(), F.struct(F.col(name).alias("value"), "date")), ignorenulls=True).over(so_far) for name in choose}
+    return days.withColumns(reports).select(
+        "station",
+        "date",
+        *(F.col(name)["value"].alias(name) for name in choose),
+        *(F.datediff("date", F.col(name)["date"]).alias(f"{name}_age") for name in choose),
+    )
+
+
 def global_extremes(weather: DataFrame, min_column: str, max_column: str) -> DataFrame:
     """One row: the smallest ``min_column`` and the largest ``max_column``, in one pass."""
     return weather.agg(

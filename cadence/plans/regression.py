@@ -54,6 +54,12 @@ def linreg_fit_elastic_net(
     return regression.elastic_net(points(spark, data_dir), reg_param=reg_param, elastic_net_param=elastic_net_param)
 
 
+def linreg_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """The plain and the elastic-net line compared by cross-validation, the better one marked."""
+    settings = [(0.0, 0.0), (REG_PARAM, ELASTIC_NET_PARAM)]
+    return regression.cross_validation(points(spark, data_dir), settings, folds)
+
+
 def linreg_training_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train rows with their fitted values, from the fitted model's training summary."""
     model = regression.fit_mllib(train_rows(spark, data_dir))
@@ -155,3 +161,18 @@ FROM (SELECT p.label, m.intercept + m.slope * p.X AS prediction
       FROM ({SPLIT_SQL}) p, ({_TRAIN_LINE_SQL}) m
       WHERE p.part = 'test' AND p.X IS NOT NULL AND p.label IS NOT NULL)
 """
+
+# Every fold fitted and tested on its own rows.
+LINREG_CROSS_VALIDATION_SQL = f"""
+WITH p AS (SELECT ((point_id % 5) + 5) % 5 AS fold, X, label FROM regression_points WHERE X IS NOT NULL AND label IS NOT NULL),
+     s AS (SELECT * FROM (VALUES (0.0::DOUBLE, 0.0::DOUBLE), ({REG_PARAM}, {ELASTIC_NET_PARAM})) v(reg_param, elastic_net_param)),
+     m AS (SELECT f.fold, avg(X) AS mx, avg(label) AS my, stddev_pop(X) AS sx, stddev_pop(label) AS sy, corr(X, label) AS r
+           FROM p JOIN (SELECT DISTINCT fold FROM p) f ON p.fold <> f.fold GROUP BY 1),
+     b AS (SELECT s.*, m.*, sign(r) * greatest(abs(r) - reg_param / sy * elastic_net_param, 0)
+                  / (1 + reg_param / sy * (1 - elastic_net_param)) * sy / sx AS slope FROM m, s),
+     e AS (SELECT reg_param, elastic_net_param, fold, sqrt(avg((label - my - slope * (X - mx)) ** 2)) AS error
+           FROM b JOIN p USING (fold) GROUP BY 1, 2, 3)
+SELECT reg_param, elastic_net_param, avg(error) AS rmse,
+       row_number() OVER (ORDER BY avg(error), reg_param) = 1 AS best
+FROM e GROUP BY 1, 2
+"""

@@ -9,10 +9,12 @@ Each returns a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import relational, retail
+from ..operators import customers, orders, relational, retail
+from ..session import fresh_folder
 from ..sources.csv import read_order_lines_export
 from ..sources.tables import read_table
 
@@ -122,6 +124,49 @@ def late_lines_by_arrival_month(spark: SparkSession, data_dir: str, late_after_d
     return retail.late_lines_by_arrival_month(order_lines(spark, data_dir), late_after_days)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``product, also_bought, orders, confidence, lift``: what else is in the orders of every product."""
+    return orders.bought_together(order_lines(spark, data_dir))
+
+
+def order_lines_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every order line once, as last delivered, without those that lack a quantity or price.
+
+    Both kinds are written to the new folder ``target``, by default one in the session's
+    shared folder; ``orders.read_quarantine`` gives the lines set aside.
+    """
+    target = target or fresh_folder(spark, "order-lines-current")
+    orders.write_current_lines(order_lines(spark, data_dir), target)
+    return orders.read_current_lines(spark, target)
+
+
+def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and lines by country, product line and year, with all subtotals and the grand total."""
+    return orders.revenue_rollup(order_lines(spark, data_dir))
+
+
+def customer_order_sessions(spark: SparkSession, data_dir: str, gap_days: int = 30) -> DataFrame:
+    """Every customer's bursts of ordering, separated by more than ``gap_days`` days without an order."""
+    return customers.order_sessions(order_lines(spark, data_dir), gap_days)
+
+
+def customer_count_any_period(
+    spark: SparkSession, data_dir: str, periods: Sequence[tuple[dt.date, dt.date]] | None = None, target: str | None = None
+) -> DataFrame:
+    """``first_day, last_day, customers``: estimated different customers in each period.
+
+    ``periods`` are first and last days; by default every run of whole months in the
+    table. The daily summaries are written to the new folder ``target``, by default one in
+    the session's shared folder, and later periods can be answered from it with
+    ``customers.customers_in_periods``.
+    """
+    target = target or fresh_folder(spark, "customers-by-day")
+    customers.daily_customer_sketches(order_lines(spark, data_dir)).write.parquet(target)
+    sketches = spark.read.parquet(target)
+    wanted = customers.month_runs(sketches) if periods is None else spark.createDataFrame(periods, "first_day date, last_day date")
+    return customers.customers_in_periods(sketches, wanted)
+
+
 # DuckDB statements stating what the jobs above return, over the ``order_lines``
 # table; the tests compare the jobs with them.
 ORDER_DAY_SQL = "CAST(try_strptime(ORDERDATE, '%m/%d/%Y %H:%M') AS DATE)"
@@ -257,3 +302,51 @@ orders AS (SELECT CUSTOMERNAME, COUNT(DISTINCT ORDERNUMBER) AS orders FROM order
 SELECT o.CUSTOMERNAME, o.orders, p.order_days, p.first_day, p.last_day, p.median_gap_days
 FROM orders o LEFT JOIN per_customer p ON o.CUSTOMERNAME = p.CUSTOMERNAME
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH items AS (SELECT DISTINCT ORDERNUMBER, PRODUCTCODE FROM order_lines),
+     sizes AS (SELECT PRODUCTCODE, COUNT(*) AS n FROM items GROUP BY 1),
+     pairs AS (SELECT a.PRODUCTCODE AS product, b.PRODUCTCODE AS also_bought, COUNT(*) AS orders
+               FROM items a JOIN items b USING (ORDERNUMBER) WHERE a.PRODUCTCODE <> b.PRODUCTCODE GROUP BY 1, 2)
+SELECT product, also_bought, orders, orders / p.n AS confidence,
+       orders / p.n / (o.n / (SELECT COUNT(DISTINCT ORDERNUMBER) FROM items)) AS lift
+FROM pairs JOIN sizes p ON p.PRODUCTCODE = product JOIN sizes o ON o.PRODUCTCODE = also_bought
+"""
+
+LATEST_DELIVERIES_SQL = f"""
+SELECT *, {ORDER_DAY_SQL} AS order_date FROM order_lines
+QUALIFY row_number() OVER (PARTITION BY ORDERNUMBER, ORDERLINENUMBER ORDER BY ARRIVED_AT DESC) = 1
+"""
+
+ORDER_LINES_CURRENT_SQL = f"""
+SELECT * FROM ({LATEST_DELIVERIES_SQL}) WHERE QUANTITYORDERED IS NOT NULL AND PRICEEACH IS NOT NULL
+"""
+
+REVENUE_ROLLUP_SQL = f"""
+SELECT COUNTRY, PRODUCTLINE, year, grouping(COUNTRY) = 1 AS all_countries,
+       grouping(PRODUCTLINE) = 1 AS all_product_lines, grouping(year) = 1 AS all_years,
+       CAST(SUM({EXACT_REVENUE_SQL}) AS DOUBLE) AS total_sales,
+       COUNT(DISTINCT ORDERNUMBER) AS orders, COUNT(*) AS lines
+FROM (SELECT *, CAST(year({ORDER_DAY_SQL}) AS INTEGER) AS year FROM order_lines)
+GROUP BY CUBE (COUNTRY, PRODUCTLINE, year)
+"""
+
+CUSTOMER_ORDER_SESSIONS_SQL = f"""
+WITH dated AS (SELECT *, {ORDER_DAY_SQL} AS day FROM order_lines),
+     marked AS (SELECT *, day - max(day) OVER (PARTITION BY CUSTOMERNAME ORDER BY day
+                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS gap FROM dated),
+     begun AS (SELECT *, max(CASE WHEN gap IS NULL OR gap > 30 THEN day END)
+               OVER (PARTITION BY CUSTOMERNAME ORDER BY day) AS first_day FROM marked)
+SELECT CUSTOMERNAME, first_day, max(day) AS last_day, COUNT(DISTINCT ORDERNUMBER) AS orders,
+       CAST(SUM({EXACT_REVENUE_SQL}) AS DOUBLE) AS total_sales
+FROM begun GROUP BY 1, 2
+"""
+
+# The exact counts that the estimates of ``customer_count_any_period`` stand for.
+CUSTOMERS_BY_MONTH_RUN_SQL = f"""
+WITH dated AS (SELECT CUSTOMERNAME, {ORDER_DAY_SQL} AS day FROM order_lines),
+     months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(day)), max(day), INTERVAL 1 MONTH)) AS DATE) AS month FROM dated),
+     periods AS (SELECT a.month AS first_day, last_day(b.month) AS last_day FROM months a JOIN months b ON a.month <= b.month)
+SELECT first_day, last_day, CAST(COUNT(DISTINCT CUSTOMERNAME) AS DOUBLE) AS customers
+FROM periods LEFT JOIN dated ON day BETWEEN first_day AND last_day GROUP BY 1, 2
+"""

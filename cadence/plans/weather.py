@@ -55,6 +55,11 @@ def weather_longest_dry_spell(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.longest_dry_spells(read_table(spark, data_dir, TABLE))
 
 
+def weather_filled_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's days, each missing measurement filled from the last day that reported it, with its age."""
+    return ops.filled_gaps(read_table(spark, data_dir, TABLE))
+
+
 def monthly_weather_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and month: hottest maximum, coldest minimum, total precipitation and rows."""
     return ops.monthly_extremes(read_table(spark, data_dir, TABLE))
@@ -115,3 +120,14 @@ SELECT station, CAST(date_trunc('month', date) AS DATE) AS month,
        sum(precipitation) AS precipitation, COUNT(*) AS days
 FROM weather_history WHERE date IS NOT NULL GROUP BY 1, 2
 """
+
+_MEASUREMENTS = {"temperaturemin": "min", "temperaturemax": "max", "precipitation": "max", "avgwindspeed": "max"}
+
+FILLED_GAPS_SQL = f"""
+WITH days AS (SELECT station, date, {", ".join(f"{pick}({name}) AS {name}" for name, pick in _MEASUREMENTS.items())}
+              FROM weather_history WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT station, date,
+       {", ".join(f"last_value({name} IGNORE NULLS) OVER so_far AS {name}" for name in _MEASUREMENTS)},
+       {", ".join(f"CAST(date - max(CASE WHEN {name} IS NOT NULL THEN date END) OVER so_far AS INTEGER) AS {name}_age" for name in _MEASUREMENTS)}
+FROM days WINDOW so_far AS (PARTITION BY station ORDER BY date)
+"""

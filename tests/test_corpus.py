@@ -15,6 +15,7 @@ CASES = [
     (corpus.five_char_word_counts, corpus.FIVE_CHAR_WORD_COUNTS_SQL, False),
     (corpus.top_words, corpus.TOP_WORDS_SQL, True),
     (corpus.word_tokens, corpus.WORD_TOKENS_SQL, False),
+    (corpus.distinctive_words_by_file, corpus.DISTINCTIVE_WORDS_SQL, False),
     (corpus.corpus_head_lines, corpus.HEAD_LINES_SQL, True),
 ]
 

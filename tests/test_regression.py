@@ -17,6 +17,7 @@ CASES = [
     (plans.linreg_predict_all, plans.LINREG_PREDICT_ALL_SQL, False),
     (plans.linreg_test_metrics, plans.LINREG_TEST_METRICS_SQL, True),
     (plans.linreg_elastic_net_score, plans.LINREG_ELASTIC_NET_SCORE_SQL, False),
+    (plans.linreg_cross_validation, plans.LINREG_CROSS_VALIDATION_SQL, False),
 ]
 
 

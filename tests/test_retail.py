@@ -26,6 +26,10 @@ CASES = [
     (retail.late_lines_by_arrival_month, retail.LATE_LINES_BY_ARRIVAL_MONTH_SQL, False),
     (retail.top_products_by_revenue, retail.TOP_PRODUCTS_BY_REVENUE_SQL, True),
     (retail.customer_reorder_gap, retail.CUSTOMER_REORDER_GAP_SQL, False),
+    (retail.products_bought_together, retail.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    (retail.order_lines_current, retail.ORDER_LINES_CURRENT_SQL, False),
+    (retail.revenue_rollup, retail.REVENUE_ROLLUP_SQL, False),
+    (retail.customer_order_sessions, retail.CUSTOMER_ORDER_SESSIONS_SQL, False),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     (weather.weather_with_year, weather.WEATHER_WITH_YEAR_SQL),
     (weather.weather_station_coverage, weather.STATION_COVERAGE_SQL),
     (weather.weather_longest_dry_spell, weather.LONGEST_DRY_SPELL_SQL),
+    (weather.weather_filled_gaps, weather.FILLED_GAPS_SQL),
     (weather.monthly_weather_extremes, weather.MONTHLY_EXTREMES_SQL),
 ]
 
