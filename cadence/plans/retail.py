@@ -318,6 +318,11 @@ SELECT *, {ORDER_DAY_SQL} AS order_date FROM order_lines
 QUALIFY row_number() OVER (PARTITION BY ORDERNUMBER, ORDERLINENUMBER ORDER BY ARRIVED_AT DESC) = 1
 """
 
+FIRST_DELIVERIES_SQL = """
+SELECT * FROM order_lines
+QUALIFY row_number() OVER (PARTITION BY ORDERNUMBER, ORDERLINENUMBER ORDER BY ARRIVED_AT) = 1
+"""
+
 ORDER_LINES_CURRENT_SQL = f"""
 SELECT * FROM ({LATEST_DELIVERIES_SQL}) WHERE QUANTITYORDERED IS NOT NULL AND PRICEEACH IS NOT NULL
 """

@@ -17,6 +17,24 @@ def test_pattern_reads_matching_files_only(spark, tmp_path):
         read_text_files(spark, f"{tmp_path}/*")
 
 
+def test_pattern_enters_no_folder(spark, tmp_path):
+    for folder in ("articles", "lyrics"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.txt").write_text("one\n")
+    for with_path in (False, True):
+        found = read_text_files(spark, f"{tmp_path}/*", with_path)
+        assert found.count() == 0 and found.columns == (["file", "line"] if with_path else ["line"])
+    with pytest.raises(Exception, match="(?i)path"):
+        read_text_files(spark, f"{tmp_path}/*.txt").count()
+
+
+def test_file_names_are_not_read_as_patterns(spark, tmp_path):
+    (tmp_path / "folder").mkdir()
+    for name in ("a[1].txt", "a1.txt", "{b,c}.txt", "b.txt"):
+        (tmp_path / name).write_text(f"{name}\n")
+    assert sorted(r.line for r in read_text_files(spark, f"{tmp_path}/*").collect()) == ["a1.txt", "a[1].txt", "b.txt", "{b,c}.txt"]
+
+
 def test_csv_keeps_spaces(spark, tmp_path):
     values = [" Fatal ", "   ", "x ", " y"]
     write_csv(spark.createDataFrame([(v, 1) for v in values], "label string, n int"), f"{tmp_path}/out")

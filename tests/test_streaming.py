@@ -47,10 +47,11 @@ CASES = [
     (streams.start_revenue_by_year, streams.read_snapshot, plans.REVENUE_BY_YEAR_SQL),
     (streams.start_daily_revenue_upsert, streams.read_daily_table, plans.DAILY_REVENUE_SQL),
     (streams.start_ingest, streams.read_ingested, plans.ORDER_LINES_SQL),
+    (streams.start_first_deliveries, streams.read_ingested, plans.FIRST_DELIVERIES_SQL),
 ]
 
 
-@pytest.mark.parametrize("start,read,sql", CASES, ids=["top_total", "top_max", "by_year", "upsert", "ingest"])
+@pytest.mark.parametrize("start,read,sql", CASES, ids=["top_total", "top_max", "by_year", "upsert", "ingest", "first"])
 def test_restart_neither_loses_nor_repeats_files(spark, arrivals, odd_dir, tmp_path, start, read, sql):
     source, target, checkpoint = (str(tmp_path / n) for n in ("in", "out", "state"))
     deliver(arrivals, source, range(0, 2))
@@ -61,6 +62,28 @@ def test_restart_neither_loses_nor_repeats_files(spark, arrivals, odd_dir, tmp_p
     assert_same_rows(read(spark, target), duck(odd_dir), sql)
 
 
+def test_snapshots_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "KEPT_SNAPSHOTS", 3)
+    target = tmp_path / "daily"
+    schema = "order_date string, total_sales double, lines long"
+    write = streams.upsert_by_day(str(target))
+    for batch in range(8):
+        # one day without a date, one of its own and one that every batch changes
+        write(spark.createDataFrame([(None, float(batch), 1), (f"day {batch}", 1.0, 1), ("always", float(batch), 1)], schema), batch)
+    assert len(list(target.glob("slot=*"))) == 3
+    days = streams.read_daily_table(spark, str(target)).collect()
+    assert sorted((r.order_date or "", r.total_sales) for r in days) == sorted([("", 7.0), ("always", 7.0), *((f"day {n}", 1.0) for n in range(8))])
+    assert streams.read_snapshot(spark, str(target), 6).count() == 9 and streams.read_snapshot(spark, str(target), 4).count() == 0
+
+
+def test_replayed_batch_keeps_first_deliveries(spark, arrivals, odd_dir, tmp_path):
+    target = str(tmp_path / "lines")
+    write = streams.first_deliveries(target)
+    for batch in (0, 1, 1, 2, 3, 3):
+        write(arrivals.where(F.col("chunk") == batch).drop("chunk"), batch)
+    assert_same_rows(streams.read_ingested(spark, target), duck(odd_dir), plans.FIRST_DELIVERIES_SQL)
+
+
 def test_first_phase_equals_batch_over_delivered_files(spark, arrivals, tmp_path):
     source, target, checkpoint = (str(tmp_path / n) for n in ("in", "out", "state"))
     deliver(arrivals, source, range(0, 2))
@@ -142,7 +165,7 @@ def test_batch_stopped_while_writing_loses_no_day(spark, tmp_path):
     write = streams.upsert_by_day(str(target))
     write(spark.createDataFrame([("2004-02-20", 1.0, 1), ("2004-02-21", 2.0, 1)], schema), 0)
     # what a killed writer leaves: its own folder with uncommitted task output
-    (target / "batch_id=1" / "_temporary" / "0").mkdir(parents=True)
+    (target / "slot=1" / "_temporary" / "0").mkdir(parents=True)
     days = lambda: {r.order_date: r.total_sales for r in streams.read_daily_table(spark, str(target)).collect()}
     assert days() == {"2004-02-20": 1.0, "2004-02-21": 2.0}
     write(spark.createDataFrame([("2004-02-21", 5.0, 2)], schema), 1)
