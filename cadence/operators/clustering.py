@@ -80,9 +80,7 @@ def fit_kmeans(
     own = scaled is None
     if own:
         scaling, scaled = scale_once(df, feature_cols)
-    with ThreadPoolExecutor(max_workers=RESTARTS) as pool:
-        models = list(pool.map(lambda s: KMeans(featuresCol=SCALED, k=k, seed=s).fit(scaled), range(seed, seed + RESTARTS)))
-    model = min(models, key=lambda m: m.summary.trainingCost)
+    model = _best_model([(k, s) for s in range(seed, seed + RESTARTS)], scaled)[k]
     if own:
         scaled.unpersist()
     raw = [list(map(float, c)) for c in model.clusterCenters()]
@@ -94,6 +92,32 @@ def fit_kmeans(
     return Clustering(model, scaled, list(feature_cols), [raw[i] for i in order], new_id, mins, maxs)
 
 
+def _best_model(fits: Sequence[tuple[int, int]], scaled: DataFrame, workers: int = 16) -> dict[int, KMeansModel]:
+    """Run all fits, given as k and seed, and return the model with the least cost for each k."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        models = list(pool.map(lambda fit: KMeans(featuresCol=SCALED, k=fit[0], seed=fit[1]).fit(scaled), fits))
+    best: dict[int, KMeansModel] = {}
+    for (k, _), model in zip(fits, models):
+        if k not in best or model.summary.trainingCost < best[k].summary.trainingCost:
+            best[k] = model
+    return best
+
+
+def doubtful_fits(costs: dict[int, float], slack: float = 0.1) -> list[int]:
+    """The k whose cost lies above the line between its neighbours' by more than ``slack``.
+
+    The least costs fall ever more slowly with k, so such a fit probably settled in a
+    poor clustering. The ends of the range are held against their one neighbour.
+    """
+    doubtful = []
+    for k, cost in costs.items():
+        below, above = costs.get(k - 1), costs.get(k + 1)
+        expected = (below + above) / 2 if below is not None and above is not None else below
+        if expected is not None and cost > (1 + slack) * expected:
+            doubtful.append(k)
+    return doubtful
+
+
 def scale_once(df: DataFrame, feature_cols: Sequence[str]):
     """Scale the complete rows once and keep them (memory, spilling to disk) for many fits."""
     scaling, scaled = fit_scaling(complete_rows(df, feature_cols), feature_cols, SCALED)
@@ -160,23 +184,25 @@ def silhouette_sweep(
 ) -> DataFrame:
     """``k, silhouette`` for every k from ``low`` to ``high``; scaling is fitted once and cached.
 
-    Each k is an independent, seeded fit, so the scores do not depend on how
-    many run at once. Up to ``parallelism`` of them (default: all, at most 16)
-    run as concurrent Spark jobs, like the ``parallelism`` of MLlib's tuning
-    tools, which keeps the cluster busy while each fit iterates.
+    Each k is fitted once at first. Where the costs of neighbouring k show that a fit settled
+    in a poor clustering, ``RESTARTS`` are made up for that k, as ``fit_kmeans`` always does.
+    Up to ``parallelism`` fits (default: one per k, at most 16) run as concurrent Spark
+    jobs, like the ``parallelism`` of MLlib's tuning tools, which keeps the cluster busy
+    while each fit iterates. The scores do not depend on how many run at once.
     """
     if not 2 <= low <= high:
         raise ValueError("need 2 <= low <= high")
-    scaling, scaled = scale_once(df, feature_cols)
+    _, scaled = scale_once(df, feature_cols)
     try:
-
-        def score(k: int) -> tuple[int, float]:
-            c = fit_kmeans(df, feature_cols, k, seed, scaled=scaled, scaling=scaling)
-            return k, silhouette(c.model.transform(scaled))
-
-        workers = parallelism or min(high - low + 1, 16)
-        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-            scores = list(pool.map(score, range(low, high + 1)))
+        workers = max(1, parallelism or min(high - low + 1, 16))
+        models = _best_model([(k, seed) for k in range(low, high + 1)], scaled, workers)
+        restarted: set[int] = set()
+        while again := set(doubtful_fits({k: model.summary.trainingCost for k, model in models.items()})) - restarted:
+            restarted |= again
+            for k, model in _best_model([(k, s) for k in sorted(again) for s in range(seed + 1, seed + RESTARTS)], scaled, workers).items():
+                models[k] = min(models[k], model, key=lambda m: m.summary.trainingCost)
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            scores = list(pool.map(lambda k: (k, silhouette(models[k].transform(scaled))), sorted(models)))
     finally:
         scaled.unpersist()
     schema = T.StructType([T.StructField("k", T.IntegerType(), False), T.StructField("silhouette", T.DoubleType())])

@@ -83,6 +83,19 @@ def test_silhouette_sweep_peaks_at_planted_groups(spark, sf_dir):
     assert single.silhouette == pytest.approx(sweep[5], rel=1e-9) and single.silhouette > 0.9
 
 
+@pytest.mark.parametrize("partitions", [1, 4, 6, 16])
+def test_sweep_finds_the_planted_groups_for_any_partitioning(spark, sf_dir, partitions):
+    points = read_table(spark, sf_dir, plans.POINTS_2D).repartition(partitions, "point_id")
+    sweep = {r.k: r.silhouette for r in clustering.silhouette_sweep(points, plans.XY, 3, 7).collect()}
+    assert max(sweep, key=sweep.get) == 5 and sweep[5] > 0.9
+
+
+def test_fits_above_their_neighbours_are_doubtful():
+    assert clustering.doubtful_fits({2: 90.0, 3: 50.0, 4: 30.0, 5: 29.0, 6: 4.0}) == [5]
+    assert clustering.doubtful_fits({2: 90.0, 3: 50.0, 4: 20.0, 5: 5.0, 6: 4.5, 7: 5.1}) == [7]
+    assert clustering.doubtful_fits({4: 3.0}) == []
+
+
 def test_sweep_rejects_one_cluster(spark, sf_dir):
     with pytest.raises(ValueError):
         clustering.silhouette_sweep(read_table(spark, sf_dir, plans.POINTS_2D), plans.XY, 1, 3)
