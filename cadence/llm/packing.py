@@ -21,13 +21,16 @@ partition, so no length, however frequent, is numbered in one task.
 from __future__ import annotations
 
 import base64
+import functools
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import tiktoken
+from tokenizers import Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -39,6 +42,9 @@ from cadence.sources.tables import read_table
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
 SEPARATOR_ID = 0
+# Runs of white space, or of other characters, that may be too long for the fast tokenizer.
+LONG_RUN = 20_000
+RUNS = re.compile(r"\s+|\S+")
 # Where long pieces begin, as shares of the capacity; each is tried on the table of lengths.
 LARGE_SHARES = (1 / 4, 1 / 3, 0.49)
 SIZE_GROUPS = 40
@@ -52,6 +58,26 @@ def byte_bpe(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+class ByteBpe:
+    """Token ids of texts by the byte-level BPE vocabulary in ``folder``.
+
+    ``tiktoken`` is many times faster than ``tokenizers`` with the same ids, but cannot
+    cut texts with very long runs of white space; texts with long runs go to the latter.
+    """
+
+    def __init__(self, folder: str):
+        self.folder, self.fast = folder, byte_bpe(folder)
+
+    @functools.cached_property
+    def thorough(self) -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+
+    def ids(self, text: str) -> list[int]:
+        if len(text) >= LONG_RUN and any(run.end() - run.start() >= LONG_RUN for run in RUNS.finditer(text)):
+            return self.thorough.encode(text, add_special_tokens=False).ids
+        return self.fast.encode(text, allowed_special="all")
+
+
 def piece_bounds(length: int, capacity: int) -> list[tuple[int, int]]:
     """Start and length of a document's pieces; of a cut document only the first may be short."""
     if length <= capacity:
@@ -67,11 +93,11 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str) -> DataFram
     """
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = byte_bpe(tokenizer_dir)
+        tokenizer = ByteBpe(tokenizer_dir)
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.array([*tokenizer.encode(text or "", allowed_special="all"), SEPARATOR_ID], dtype="<u4")
+                ids = np.array([*tokenizer.ids(text or ""), SEPARATOR_ID], dtype="<u4")
                 rows += [
                     (doc_id, number, start, length, ids[start : start + length].tobytes())
                     for number, (start, length) in enumerate(piece_bounds(len(ids), capacity))
