@@ -48,7 +48,8 @@ NO_ID = -(2**63)
 GROUP_SCHEMA = "group long, docs binary, lengths binary, learned binary, words binary, tokens binary"
 COUNT_SCHEMA = "size int, range int, group long, keys binary, counts binary"
 ANSWER_SCHEMA = "size int, range int, group long, counts binary, times array<long>"
-HISTORY_SCHEMA = "range int, histories binary, taken binary, followed binary, asked binary, askers binary, scored binary"
+HISTORY_SCHEMA = "range int, group long, histories binary, taken binary, followed binary, asked binary, askers binary, scored binary"
+WEIGHT_SCHEMA = "group long, docs binary, weights binary, scored binary"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 SCORE = np.dtype([("doc_id", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base_score", "f8"), ("score", "f8")])
 
@@ -62,6 +63,15 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8")[:, 0]
 
 
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Hashes in ascending order, as their differences, whose high bytes are mostly zero."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data), dtype=np.uint64)
+
+
 def _press(values: np.ndarray) -> bytes:
     """Packed and compressed, for values that are not hashes."""
     return zlib.compress(_pack(values), 1)
@@ -71,6 +81,18 @@ def _unpress(data: bytes) -> np.ndarray:
     return _unpack(zlib.decompress(data))
 
 
+def _press_repeated(values: np.ndarray) -> bytes:
+    """Numbers of which many are equal, as the different ones and the place of each among them."""
+    different, at = np.unique(values, return_inverse=True)
+    return _press(np.concatenate([[len(different)], different.view(np.uint64), at.astype(np.uint64)]).astype(np.uint64))
+
+
+def _unpress_repeated(data: bytes) -> np.ndarray:
+    values = _unpress(data)
+    size = int(values[0]) + 1
+    return values[1:size].view(np.float64)[values[size:].astype(np.int64)]
+
+
 def _ranges(keys: np.ndarray, count: int) -> Iterator[tuple[int, slice]]:
     """The parts of sorted hashes that fall into each of ``count`` equal ranges, empty ones left out."""
     edges = np.searchsorted(keys, np.array([(number << 64) // count for number in range(1, count)], dtype=np.uint64))
@@ -153,7 +175,7 @@ def _learned_counts(ranges: int, order: int):
                 for size, (keys, at) in enumerate(group.grams(order), 1):
                     counts = 2 * np.bincount(at[group.learned & (at >= 0)], minlength=len(keys))
                     counts[at[~group.learned & (at >= 0)]] |= 1
-                    rows = [(size, number, row.group, _pack(keys[part]), _press(counts[part])) for number, part in _ranges(keys, ranges)]
+                    rows = [(size, number, row.group, _pack_sorted(keys[part]), _press(counts[part])) for number, part in _ranges(keys, ranges)]
                     yield pd.DataFrame(rows, columns=["size", "range", "group", "keys", "counts"])
 
     return batches
@@ -167,7 +189,7 @@ def _corpus_counts(rows: pd.DataFrame) -> pd.DataFrame:
     many keys occur once, twice and so on up to ``DISCOUNTED + 1`` times, all
     occurrences and the number of different keys.
     """
-    keys = [_unpack(data) for data in rows["keys"]]
+    keys = [_unpack_sorted(data) for data in rows["keys"]]
     ends = np.cumsum([len(part) for part in keys])[:-1]
     known, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     sent = np.concatenate([_unpress(data) for data in rows["counts"]]).astype(np.int64)
@@ -269,9 +291,9 @@ def _group_scores(ranges: int, times: list[list[int]]):
                 own = used[part]
                 mine = slice(*np.searchsorted(asked, [own[0], own[-1] + 1]))
                 # the weight also needs how often the history occurs
-                sums = [_press(values.view(np.uint64)) for values in (taken[own] / c_shorter[own], followed[own])]
-                askers = group.docs[owner[asks[mine]]]
-                found.append((number, _pack(shorter.keys[own]), *sums, _press(np.searchsorted(own, asked[mine])), _press(askers), b""))
+                sums = [_press_repeated(values) for values in (taken[own] / c_shorter[own], followed[own])]
+                askers = owner[asks[mine]]
+                found.append((number, rows["group"].iloc[0], _pack_sorted(shorter.keys[own]), *sums, _press(np.searchsorted(own, asked[mine])), _press(askers), b""))
             return counts, p, also_held_out
 
         for size, grams in enumerate(sizes, 2):
@@ -279,26 +301,36 @@ def _group_scores(ranges: int, times: list[list[int]]):
             shorter = grams
 
         scored["score"] = np.bincount(owner, log_p, len(group.docs))
-        nothing = np.zeros(0, dtype=np.uint64)
-        found.append((int(rows["group"].iloc[0] % ranges), b"", *[_press(nothing)] * 4, scored.tobytes()))
-        return pd.DataFrame(found, columns=["range", "histories", "taken", "followed", "asked", "askers", "scored"])
+        nothing = np.zeros(0)
+        found.append((int(rows["group"].iloc[0] % ranges), rows["group"].iloc[0], b"", *[_press_repeated(nothing)] * 2, *[_press(nothing)] * 2, scored.tobytes()))
+        return pd.DataFrame(found, columns=["range", "group", "histories", "taken", "followed", "asked", "askers", "scored"])
 
     return score
 
 
-def _backed_off(rows: pd.DataFrame) -> pd.DataFrame:
-    """Scores by document: those the groups found, and the log weight of every backoff asked for here."""
-    keys = [_unpack(data) for data in rows["histories"]]
+def _backoff_weights(rows: pd.DataFrame) -> pd.DataFrame:
+    """Answers every group with the log weights of the backoffs it asked for here, summed by document."""
+    keys = [_unpack_sorted(data) for data in rows["histories"]]
     starts = np.cumsum([0, *map(len, keys)])
     known, at = np.unique(np.concatenate(keys), return_inverse=True)
-    taken = np.bincount(at, np.concatenate([_unpress(data) for data in rows["taken"]]).view(np.float64), len(known))
-    followed = np.bincount(at, np.concatenate([_unpress(data) for data in rows["followed"]]).view(np.float64), len(known))
-    asked = np.concatenate([_unpress(data).astype(np.int64) + start for data, start in zip(rows["asked"], starts)])
-    docs, owner = np.unique(np.concatenate([_unpress(data) for data in rows["askers"]]).view(np.int64), return_inverse=True)
-    more = np.zeros(len(docs), dtype=SCORE)
-    more["doc_id"] = docs
-    more["score"] = np.bincount(owner, np.log10(taken / (1 - followed))[at[asked]], len(docs))
-    return pd.DataFrame(np.concatenate([np.frombuffer(b"".join(rows["scored"]), SCORE), more]))
+    taken = np.bincount(at, np.concatenate([_unpress_repeated(data) for data in rows["taken"]]), len(known))
+    followed = np.bincount(at, np.concatenate([_unpress_repeated(data) for data in rows["followed"]]), len(known))
+    answers = []
+    for row, start in zip(rows.itertuples(), starts):
+        asked = at[_unpress(row.asked).astype(np.int64) + start]
+        docs, owner = np.unique(_unpress(row.askers), return_inverse=True)
+        weights = np.bincount(owner, np.log10(taken[asked] / (1 - followed[asked])), len(docs))
+        if len(docs) or row.scored:
+            answers.append((row.group, _press(docs), weights.tobytes(), row.scored))
+    return pd.DataFrame(answers, columns=["group", "docs", "weights", "scored"])
+
+
+def _backed_off(rows: pd.DataFrame) -> pd.DataFrame:
+    """A group's scores with the weights of all its backoffs added."""
+    scored = np.frombuffer(b"".join(rows["scored"]), SCORE).copy()
+    for row in rows.itertuples():
+        scored["score"][_unpress(row.docs).astype(np.int64)] += np.frombuffer(row.weights)
+    return pd.DataFrame(scored)
 
 
 def _stored(table: DataFrame, name: str) -> DataFrame:
@@ -328,6 +360,8 @@ def katz_scores(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     histories = groups.groupBy("group").cogroup(answers.groupBy("group")).applyInPandas(_group_scores(ranges, times), HISTORY_SCHEMA)
     return (
         histories.groupBy("range")
+        .applyInPandas(_backoff_weights, WEIGHT_SCHEMA)
+        .groupBy("group")
         .applyInPandas(_backed_off, SCORE_SCHEMA)
         .groupBy(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"))
         .agg(*(F.sum(name).alias(name) for name in SCORE.names[1:]))
