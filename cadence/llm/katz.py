@@ -39,6 +39,8 @@ from cadence.sources.tables import read_table
 DISCOUNTED = 5
 # What a count above DISCOUNTED loses, so that every history leaves something for unseen words.
 RESERVED = 0.5
+# How fast, at least, the number of n-grams falls with their count, as a power of it.
+LEAST_FALL = -1.2
 GROUP_BYTES = 10 << 20
 RANGES_PER_PARTITION = 4
 # The hash of the mark around texts, and the id that stands for a missing one.
@@ -213,17 +215,19 @@ def _corpus_counts(rows: pd.DataFrame) -> pd.DataFrame:
 def good_turing(times: list[int]) -> np.ndarray:
     """What counts of 0 to ``DISCOUNTED`` lose, from how many entries occur once, twice and so on.
 
-    Where the table is too small for valid discounts, that is ``RESERVED`` as for larger counts.
+    Those numbers are first smoothed by a straight line through their logarithms. If it falls
+    steeply enough for counts to shrink, all discounts are valid and grow with the count;
+    a flatter line, or one through fewer than two points, is taken as ``LEAST_FALL``.
     """
-    n = [0, *times]
-    lost = np.array([0.0] + [RESERVED] * DISCOUNTED)
-    if min(times[: DISCOUNTED + 1]) > 0:
-        common = (DISCOUNTED + 1) * n[DISCOUNTED + 1] / n[1]
-        if common < 1:
-            factors = np.array([((r + 1) * n[r + 1] / (r * n[r]) - common) / (1 - common) for r in range(1, DISCOUNTED + 1)])
-            if ((factors > 0) & (factors < 1)).all():
-                lost[1:] = np.arange(1, DISCOUNTED + 1) * (1 - factors)
-    return lost
+    counts = np.arange(1, DISCOUNTED + 2)
+    some = np.array(times[: DISCOUNTED + 1]) > 0
+    fall = LEAST_FALL
+    if some.sum() > 1:
+        fall = min(np.polyfit(np.log(counts[some]), np.log(np.array(times[: DISCOUNTED + 1])[some]), 1)[0], LEAST_FALL)
+    # With n(r) = r ** fall, the adjusted count (r + 1) n(r + 1) / n(r) is r times this.
+    kept = (1 + 1 / counts[:-1]) ** (fall + 1)
+    common = float(DISCOUNTED + 1) ** (fall + 1)
+    return np.array([0.0, *counts[:-1] * (1 - (kept - common) / (1 - common))])
 
 
 def _lost(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Packing, chat formatting, personal data and the trained models, on made-up rows."""
 
 import functools
+import math
 import os
 import random
 import re
@@ -126,6 +127,31 @@ def plain_katz(texts, order):
     return Counter({word: n for (word,), n in counts[0].items()}), after
 
 
+def test_discounts_come_from_the_counts_of_counts(spark, sf_dir):
+    texts = [r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").where("text is not null").select("text").collect()]
+    words = [text.lower().split() for text in texts]
+    for size in (1, 2, 3):
+        times = Counter(Counter(gram for line in words for gram in zip(*(line[at:] for at in range(size)))).values())
+        lost = katz.good_turing([times[r] for r in range(1, katz.DISCOUNTED + 2)])
+        # the least-squares line through the logarithms, and the discounts of its values
+        x, y = np.log(range(1, 7)), np.log([times[r] for r in range(1, 7)])
+        slope = ((x - x.mean()) * (y - y.mean())).sum() / ((x - x.mean()) ** 2).sum()
+        n = {r: math.exp(y.mean() + slope * (math.log(r) - x.mean())) for r in range(1, 7)}
+        common = 6 * n[6] / n[1]
+        want = [r - r * ((r + 1) * n[r + 1] / (r * n[r]) - common) / (1 - common) for r in range(1, 6)]
+        assert list(lost) == pytest.approx([0, *want]) and all(0 < a < r for r, a in enumerate(want, 1))
+        assert max(abs(a - 0.5) for a in want) > 0.05
+    for times in ([0] * 6, [3, 0, 0, 0, 0, 0], [1, 5, 9, 9, 9, 9]):
+        assert all(0 < a < r for r, a in enumerate(katz.good_turing(times)[1:], 1))
+
+
+def test_tokens_of_very_long_runs():
+    folder = os.environ["TOKENIZER_DIR"]
+    mine, theirs = packing.ByteBpe(folder), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (" " * 2_000_000 + "a", "\n" * 2_000_000 + "b c", "x" * 2_000_000, "a<|endoftext|>" + " " * 30_000):
+        assert mine.ids(text) == theirs.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("group_bytes,order", [(40, 3), (1 << 24, 3), (40, 2), (40, 4), (40, 1)])
 def test_katz_equals_plain_counting(spark, monkeypatch, group_bytes, order):
     monkeypatch.setattr(katz, "GROUP_BYTES", group_bytes)
