@@ -67,11 +67,12 @@ def fit_kmeans(
     seed: int = 1,
     scaled: DataFrame | None = None,
     scaling=None,
+    restarts: int = RESTARTS,
 ) -> Clustering:
     """Scale ``feature_cols`` of the complete rows to [0, 1] and fit k-means.
 
     One start can settle in a poor clustering, and which one does depends on how
-    the rows are partitioned. So ``RESTARTS`` fits with consecutive seeds run over
+    the rows are partitioned. So ``restarts`` fits with consecutive seeds run over
     the cached rows, and the one with the least total squared distance is used.
 
     Pass ``scaled`` and ``scaling`` (from ``scale_once``) to reuse one scaling
@@ -80,7 +81,7 @@ def fit_kmeans(
     own = scaled is None
     if own:
         scaling, scaled = scale_once(df, feature_cols)
-    model = _best_model([(k, s) for s in range(seed, seed + RESTARTS)], scaled)[k]
+    model = _best_model([(k, s) for s in range(seed, seed + restarts)], scaled)[k]
     if own:
         scaled.unpersist()
     raw = [list(map(float, c)) for c in model.clusterCenters()]

@@ -1,4 +1,4 @@
-"""Customers over time: bursts of ordering, and how many ordered in any period.
+"""Customers over time: bursts of ordering, how many ordered in any period, and segments.
 
 Customers are CUSTOMERNAME values as stored. A line's day is the calendar date in
 ORDERDATE; lines without a customer or a readable day are left out.
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.retail import exact_line_revenue, order_day
+from .clustering import fit_kmeans
 
 # Sketches with 2**14 registers estimate within about 0.8%, and take at most 16 KB a day.
 SKETCH_SIZE = 14
@@ -45,6 +46,36 @@ def order_sessions(lines: DataFrame, gap_days: int = 30) -> DataFrame:
     ).select("CUSTOMERNAME", "first_day", "last_day", "orders", "total_sales")
 
 
+def order_habits(lines: DataFrame) -> DataFrame:
+    """``CUSTOMERNAME, recency_days, orders, total_sales``: how recently, how often and for how much.
+
+    ``recency_days`` counts from a customer's last order day to the table's latest one.
+    Lines are first summed per order, so a customer with a large share of them is
+    spread over many tasks.
+    """
+    dated = _dated(lines)
+    per_order = dated.groupBy("CUSTOMERNAME", "ORDERNUMBER").agg(F.max("day").alias("day"), F.sum(exact_line_revenue()).alias("revenue"))
+    latest = dated.select(F.max("day")).scalar()
+    return per_order.groupBy("CUSTOMERNAME").agg(
+        F.max("day").alias("last_day"), F.count("ORDERNUMBER").alias("orders"), F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("total_sales")
+    ).select("CUSTOMERNAME", F.datediff(latest, "last_day").alias("recency_days"), "orders", "total_sales")
+
+
+def customer_segments(lines: DataFrame, segments: int = 5, restarts: int = 16) -> DataFrame:
+    """``order_habits`` with the ``segment`` of each customer, 0 being the one that spends most on average.
+
+    Segments are k-means clusters of the three figures, each scaled to its range. Where
+    fewer customers differ there are fewer segments.
+    """
+    figures = ["recency_days", "orders", "total_sales"]
+    fitted = fit_kmeans(order_habits(lines), figures, segments, restarts=restarts)
+    assigned = fitted.assignments()
+    spending = dict(assigned.groupBy("cluster").agg(F.avg("total_sales")).collect())
+    ranked = sorted(spending, key=lambda cluster: (-spending[cluster], cluster))
+    number = F.array_position(F.array(*map(F.lit, ranked)), F.col("cluster")) - 1
+    return assigned.select("CUSTOMERNAME", *figures, number.cast("int").alias("segment"))
+
+
 def daily_customer_sketches(lines: DataFrame) -> DataFrame:
     """``day, customers``: one mergeable sketch of the different customers of each order day."""
     return _dated(lines).groupBy("day").agg(F.hll_sketch_agg("CUSTOMERNAME", SKETCH_SIZE).alias("customers"))

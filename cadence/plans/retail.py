@@ -150,6 +150,11 @@ def customer_order_sessions(spark: SparkSession, data_dir: str, gap_days: int =
     return customers.order_sessions(order_lines(spark, data_dir), gap_days)
 
 
+def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+    """Customers divided by how recently, how often and for how much they ordered."""
+    return customers.customer_segments(order_lines(spark, data_dir), segments)
+
+
 def customer_count_any_period(
     spark: SparkSession, data_dir: str, periods: Sequence[tuple[dt.date, dt.date]] | None = None, target: str | None = None
 ) -> DataFrame:
@@ -355,3 +360,10 @@ WITH dated AS (SELECT CUSTOMERNAME, {ORDER_DAY_SQL} AS day FROM order_lines),
 SELECT first_day, last_day, CAST(COUNT(DISTINCT CUSTOMERNAME) AS DOUBLE) AS customers
 FROM periods LEFT JOIN dated ON day BETWEEN first_day AND last_day GROUP BY 1, 2
 """
+
+# The three figures that ``customer_segments`` divides customers by.
+ORDER_HABITS_SQL = f"""
+SELECT CUSTOMERNAME, (SELECT max({ORDER_DAY_SQL}) FROM order_lines) - max({ORDER_DAY_SQL}) AS recency_days,
+       COUNT(DISTINCT ORDERNUMBER) AS orders, COALESCE(CAST(SUM({EXACT_REVENUE_SQL}) AS DOUBLE), 0) AS total_sales
+FROM order_lines GROUP BY 1
+"""

@@ -1,6 +1,10 @@
 """Orders, customers and their sessions on made-up lines."""
 
 import datetime as dt
+import math
+
+import numpy as np
+import pytest
 
 from cadence.operators import customers, orders
 from cadence.plans import retail
@@ -79,3 +83,31 @@ def test_customers_in_chosen_periods(spark, tmp_path):
     found = customers.customers_in_periods(sketches, spark.createDataFrame([*wanted], "first_day date, last_day date")).collect()
     assert {(r.first_day, r.last_day): round(r.customers) for r in found} == wanted
     assert customers.month_runs(sketches.limit(0)).count() == 0
+
+
+def least_cost(points, k, tries=300):
+    """Sum of squared distances to k means, the best of many plain runs of Lloyd's method."""
+    rng, best = np.random.default_rng(3), math.inf
+    for _ in range(tries):
+        means = points[rng.choice(len(points), k, replace=False)]
+        for _ in range(50):
+            nearest = ((points[:, None] - means) ** 2).sum(-1).argmin(1)
+            means = np.array([points[nearest == at].mean(0) if (nearest == at).any() else means[at] for at in range(k)])
+        best = min(best, ((points - means[nearest]) ** 2).sum())
+    return best
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_segments_are_close_to_the_best(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    found = retail.customer_segments(spark, path).toPandas()
+    want = duck(path).execute(retail.ORDER_HABITS_SQL).df()
+    joined = found.merge(want, on="CUSTOMERNAME", suffixes=("", "_want"))
+    assert len(joined) == len(found) == len(want)
+    for name in ("recency_days", "orders", "total_sales"):
+        assert np.allclose(joined[name], joined[f"{name}_want"])
+    figures = found[["recency_days", "orders", "total_sales"]].astype(float)
+    points = ((figures - figures.min()) / (figures.max() - figures.min())).to_numpy()
+    cost = sum(((points[found["segment"] == s] - points[found["segment"] == s].mean(0)) ** 2).sum() for s in found["segment"].unique())
+    assert found["segment"].nunique() <= 5 and cost <= 1.1 * least_cost(points, 5)
+    assert found.groupby("segment")["total_sales"].mean().sort_index(ascending=False).is_monotonic_increasing
