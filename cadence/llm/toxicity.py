@@ -1,10 +1,11 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 A lexicon maps words to symbols (insult, threat, target, negation, reported
-speech); every other word is plain. A cascade of transducers then rewrites each
+speech, pause); every other word is plain. A cascade of transducers then rewrites each
 clause's symbols: negation turns a following insult or threat into a negated
-one, reported speech marks those that are quoted, and a target close by makes
-them aimed. What a clause ends up holding, not the bare word, is scored.
+one, up to the next pause; reported speech marks those that are quoted; and a target
+close by makes them aimed. The strongest outcome is the clause's kind, and each
+kind has a weight, so a document is scored by its clauses, not by bare words.
 
 Insults are learned: words found in many different clauses of toxic documents
 and hardly ever in clean ones. The weights of the clause kinds are fitted by
@@ -33,30 +34,42 @@ SLICE_ROWS = 250
 INSULT_WORDS = 2_000
 MIN_CLAUSES = 5
 MIN_LIFT = 3.0
+# How many words a target may be away from what is aimed at it, and how many a negation covers.
 REACH = 3
-
-# Words of English, German, French and Spanish with a fixed part in the grammar.
-THREATS = "kill hurt beat destroy shoot stab töten umbringen schlagen tuer frapper détruire matar golpear destruir"
+NEGATION_REACH = 6
+
+# Verbs of English, German, French and Spanish that threaten, as stems and the endings they take ("-" is none),
+# then forms that follow no such rule.
+THREAT_VERBS = (
+    ("kill hurt beat destroy shoot stab stabb", "- s ed en ing er"),
+    ("töt umbring schlag schläg", "e en est et st t te ten end"),
+    ("tu frapp", "er e es ons ez ent é ée és ait erai eras era eront"),
+    ("mat golpe", "ar o as a amos an é ó aron aré arás ará ado ando"),
+)
+OTHER_THREATS = "shot getötet umgebracht schlug geschlagen détruire détruis détruit détruira destruir destruye destruyó destruiré"
+# Words of the same languages with another fixed part in the grammar.
 TARGETS = "you your he she they him her them du dich dein ihr euch er tu te vous il elle tú usted ellos"
 NEGATIONS = "not no never nobody isn't aren't don't nicht kein keine nie pas jamais aucun nunca jamás"
 REPORTS = "said says wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó"
 
-CLAUSE_END = re.compile(r"[.!?;:\n]+")
-WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-KINDS = ("insult", "threat", "aimed insult", "aimed threat", "negated", "reported")
+# A colon does not end a clause, as it leads to what is reported.
+CLAUSE_END = re.compile(r"[.!?;\n]+")
+WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|,")
+# From the strongest to the weakest.
+KINDS = ("aimed threat", "aimed insult", "threat", "insult", "reported", "negated")
 
 
 class Transducer:
-    """Rewrites symbols: ``opener`` starts a state of ``reach`` symbols in which ``rules`` apply."""
+    """Rewrites symbols: ``opener`` starts a state of ``reach`` symbols in which ``rules`` apply, unless ``closer`` ends it."""
 
-    def __init__(self, opener: str, reach: int, rules: dict[str, str]):
-        self.opener, self.reach, self.rules = opener, reach, rules
+    def __init__(self, opener: str, reach: int, rules: dict[str, str], closer: str | None = None):
+        self.opener, self.reach, self.rules, self.closer = opener, reach, rules, closer
 
     def __call__(self, symbols: list[str]) -> list[str]:
         out, state = [], 0
         for symbol in symbols:
             out.append(self.rules.get(symbol, symbol) if state else symbol)
-            state = self.reach if symbol == self.opener else max(0, state - 1)
+            state = self.reach if symbol == self.opener else 0 if symbol == self.closer else max(0, state - 1)
         return out
 
 
@@ -66,7 +79,7 @@ def _backwards(step: Transducer):
 
 _AIM = Transducer("target", REACH, {"insult": "aimed insult", "threat": "aimed threat"})
 GRAMMAR = (
-    Transducer("negation", REACH, {"insult": "negated", "threat": "negated"}),
+    Transducer("negation", NEGATION_REACH, {"insult": "negated", "threat": "negated"}, "pause"),
     Transducer("report", 10**9, {"insult": "reported", "threat": "reported"}),
     _AIM,
     _backwards(_AIM),
@@ -74,8 +87,9 @@ GRAMMAR = (
 
 
 def fixed_lexicon() -> dict[str, str]:
-    groups = {"threat": THREATS, "target": TARGETS, "negation": NEGATIONS, "report": REPORTS}
-    return {word: symbol for symbol, words in groups.items() for word in words.split()}
+    threats = [stem + ending.strip("-") for stems, endings in THREAT_VERBS for stem in stems.split() for ending in endings.split()]
+    groups = {"threat": [*threats, *OTHER_THREATS.split()], "target": TARGETS.split(), "negation": NEGATIONS.split(), "report": REPORTS.split(), "pause": [","]}
+    return {word: symbol for symbol, words in groups.items() for word in words}
 
 
 def clauses(text: str | None) -> list[list[str]]:
@@ -83,20 +97,21 @@ def clauses(text: str | None) -> list[list[str]]:
     return [words for part in CLAUSE_END.split((text or "").lower()) if (words := WORD.findall(part))]
 
 
+def clause_kind(words: list[str], lexicon: dict[str, str]) -> str | None:
+    """The strongest of ``KINDS`` that the grammar finds in a clause, or none."""
+    symbols = [lexicon.get(word, "") for word in words]
+    if "insult" not in symbols and "threat" not in symbols:
+        return None
+    for step in GRAMMAR:
+        symbols = step(symbols)
+    return min((symbol for symbol in symbols if symbol in KINDS), key=KINDS.index)
+
+
 def clause_profile(text: str | None, lexicon: dict[str, str]) -> list[float]:
-    """Per kind, how many matches the clauses hold (as a logarithm), and their share of all clauses."""
-    found: Counter[str] = Counter()
+    """How many clauses are of each kind (as a logarithm), and the share of all clauses that are of any."""
     parts = clauses(text)
-    matched = 0
-    for words in parts:
-        symbols = [lexicon.get(word, "") for word in words]
-        if "insult" not in symbols and "threat" not in symbols:
-            continue
-        for step in GRAMMAR:
-            symbols = step(symbols)
-        found.update(symbols)
-        matched += 1
-    return [float(np.log1p(found[kind])) for kind in KINDS] + [matched / max(1, len(parts))]
+    found = Counter(clause_kind(words, lexicon) for words in parts)
+    return [float(np.log1p(found[kind])) for kind in KINDS] + [1 - found[None] / len(parts) if parts else 0.0]
 
 
 def _clause_key(words: list[str]) -> int:
@@ -134,7 +149,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column, label_
 
     Only labels for which ``held_out``, an expression over ``doc_id``, is false
     are learned from; without both kinds of label every score is 0. Null and
-    empty texts hold no clause and get the score of a text without matches.
+    empty texts hold no clause and get the score of a text without matches. Rows that
+    repeat an id are scored each by its own text.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = labels.where(F.col(label_column).isNotNull() & ~held_out).select("doc_id", F.col(label_column).cast("int").alias("label"))

@@ -211,7 +211,26 @@ def test_models_without_labels(spark):
     assert {r.score for r in toxicity.toxicity_scores(docs, labels, F.lit(False)).collect()} == {0.0}
 
 
-def test_negated_and_reported_insults_are_told_apart():
+# made-up sentences; "fool" stands for a learned insult
+CLAUSES = {
+    "you fool": "aimed insult",
+    "he is not a fool": "negated",
+    "don't call him a fool": "negated",
+    "he is not here, you fool": "aimed insult",
+    "he said: you are a fool": "reported",
+    "he killed them": "aimed threat",
+    "ich töte dich": "aimed threat",
+    "the weather will kill the corn": "threat",
+    "fool": "insult",
+    "tu es là": None,
+    "he is here": None,
+}
+
+
+@pytest.mark.parametrize("text", CLAUSES)
+def test_clauses_are_judged_by_their_path_through_the_grammar(text):
     lexicon = toxicity.fixed_lexicon() | {"fool": "insult"}
-    kinds = {text: dict(zip(toxicity.KINDS, toxicity.clause_profile(text, lexicon))) for text in ("you fool", "he is not a fool", "fool")}
-    assert kinds["you fool"]["aimed insult"] > 0 and kinds["he is not a fool"]["negated"] > 0 and kinds["fool"]["insult"] > 0
+    (words,) = toxicity.clauses(text)
+    assert toxicity.clause_kind(words, lexicon) == CLAUSES[text]
+    profile = dict(zip(toxicity.KINDS, toxicity.clause_profile(text, lexicon)))
+    assert [kind for kind, value in profile.items() if value] == ([CLAUSES[text]] if CLAUSES[text] else [])
