@@ -1,14 +1,17 @@
 """Personal data in texts: fixed patterns, extended by a skip-chain conditional random field.
 
-The patterns find well-formed addresses and numbers. The random field labels
-every token that holds a digit or an at sign. Its factors score a token's shape,
-the pair of labels of neighbouring tokens, and, over any distance, the pair of
-labels of tokens with the same characters. Loopy message passing over these
-links carries what one mention shows to the others, so a number written without
-its usual marks is found where it recurs.
+The patterns find well-formed addresses and numbers. The random field then
+labels every other token that holds a digit or an at sign. What the patterns
+found enters as known labels, and what they tried and turned down (a number that
+fails its check digit) as labels ruled out. Factors score a token's shape, the
+labels of neighbouring tokens and, over any distance, the labels of tokens that
+end in the same characters. Loopy message passing carries what one mention
+shows to the others, so a number written without its country code or usual
+marks is found where it recurs.
 
 Each kind of factor is trained by itself (piecewise) as smoothed log ratios of
-counts over all documents, with the patterns' own findings as labels.
+counts over all documents, with the patterns' own findings as labels. A token
+that recurs outside a match, but resembles one inside, counts as unlabelled.
 """
 
 from __future__ import annotations
@@ -26,9 +29,12 @@ from cadence.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS)
-SHAPES = 20_000
-ROUNDS = 6
 SURE = 0.9
+NEAR = 3  # characters between neighbouring tokens, at most
+ALIKE = 7  # characters at the end that two mentions of one thing have in common
+CHANCE = 10.0**-ALIKE  # how often unlike things end in the same digits
+RULED_OUT = -50.0
+SETTLED = 1e-3
 
 _USER = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -39,6 +45,7 @@ _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 _EDGES = ".,;:!?()[]{}<>\"'|"
 
 Span = tuple[int, int, int]  # kind's number, start, end
+Link = tuple[int, int]  # places of two tokens
 
 
 def passes_luhn(digits: str) -> bool:
@@ -59,20 +66,30 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """All matches of the fixed patterns, by kind, then start."""
-    spans = [(0, start, end) for start, end in _emails(text)]
+def _candidates(text: str) -> Iterator[tuple[bool, Span]]:
+    """All that looks like personal data, by kind, then start, and whether it passes the kind's check."""
+    for start, end in _emails(text):
+        yield True, (0, start, end)
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
-            spans.append((1, *match.span()))
+        yield all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")), (1, *match.span())
     for match in _CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")
-        if 13 <= len(digits) <= 19 and passes_luhn(digits):
-            spans.append((2, *match.span()))
+        yield 13 <= len(digits) <= 19 and passes_luhn(digits), (2, *match.span())
     for match in _PHONE.finditer(text):
-        if 9 <= sum(c in "0123456789" for c in match[0]) <= 15:
-            spans.append((3, *match.span()))
-    return spans
+        yield 9 <= sum(c in "0123456789" for c in match[0]) <= 15, (3, *match.span())
+
+
+def checked_spans(text: str) -> tuple[list[Span], list[Span]]:
+    """The patterns' matches that pass their kind's check, and those that fail it."""
+    found: tuple[list[Span], list[Span]] = ([], [])
+    for passes, span in _candidates(text):
+        found[not passes].append(span)
+    return found
+
+
+def pattern_spans(text: str) -> list[Span]:
+    """All matches of the fixed patterns, by kind, then start."""
+    return checked_spans(text)[0]
 
 
 def _tokens(text: str) -> list[tuple[int, int]]:
@@ -85,28 +102,38 @@ def _tokens(text: str) -> list[tuple[int, int]]:
     return [(start, end) for start, end in found if end > start]
 
 
-def _outline(token: str) -> str:
-    """A shape of bounded variety, from the whole token: its at signs, digits and letters by class of number, and its marks."""
-    ats, digits, words = token.count("@"), len(re.findall(r"[0-9]", token)), len(re.findall(r"[^\W\d_]+", token))
-    return f"{min(ats, 2)}@{min(digits.bit_length(), 6)}0{min(words.bit_length(), 4)}a" + "".join(mark for mark in "+-." if mark in token)
+def _shape(token: str) -> str:
+    """What a token looks like as a whole.
 
+    That is its at signs, digits, groups of digits, words and marks. Numbers above
+    a limit look alike, so there are fewer than 70,000 shapes, however many tokens.
+    """
+    groups = re.findall(r"[0-9]+", token)
+    words = len(re.findall(r"[^\W\d_]+", token))
+    digits = min(sum(map(len, groups)), 21)
+    return f"{min(token.count('@'), 2)}@{digits}/{min(len(groups), 5)}0{min(words.bit_length(), 4)}a" + "".join(mark for mark in "+-.:/" if mark in token)
 
-def _shape(token: str) -> str:
-    """Digits as 0 and letters as a, longer tokens by their start and length; then, after a space, the outline."""
-    short = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "0", token[:24]))
-    return f"{short if len(token) <= 24 else f'{short}~{len(token).bit_length()}'} {_outline(token)}"
-
-
-def _links(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
-    """Pairs of tokens that share a factor: neighbours, and each token with the next one like it."""
-    links, last = [], {}
-    for number, (start, end) in enumerate(tokens):
-        if number and start - tokens[number - 1][1] <= 3:
-            links.append((number - 1, number, "next"))
-        core = re.sub(r"[\W_]+", "", text[start:end]).lower()
-        if core in last:
-            links.append((last[core], number, "alike"))
-        last[core] = number
+
+def _ending(token: str) -> str:
+    """The last ``ALIKE`` digits, or all letters and digits of a token with fewer digits; empty if those are few too."""
+    digits = re.sub(r"[^0-9]+", "", token)
+    if len(digits) >= ALIKE and "@" not in token:
+        return digits[-ALIKE:]
+    core = re.sub(r"[\W_]+", "", token).lower()
+    return core if len(core) >= ALIKE else ""
+
+
+def _neighbours(tokens: list[tuple[int, int]]) -> list[Link]:
+    return [(at - 1, at) for at in range(1, len(tokens)) if tokens[at][0] - tokens[at - 1][1] <= NEAR]
+
+
+def _skip_links(text: str, tokens: list[tuple[int, int]]) -> list[Link]:
+    """The first token of each ending with every later one, so that any two mentions are two links apart at most."""
+    links, first = [], {}
+    for at, (start, end) in enumerate(tokens):
+        ending = _ending(text[start:end])
+        if ending and first.setdefault(ending, at) != at:
+            links.append((first[ending], at))
     return links
 
 
@@ -122,89 +149,118 @@ def _token_labels(tokens: list[tuple[int, int]], spans: list[Span]) -> list[int]
 
 
 class SkipChainField:
-    """Log factors: per shape, or outline of rare shapes, over the labels, and per kind of link over pairs of labels."""
+    """Log factors: per shape over the labels, and for neighbours and like tokens over pairs of labels."""
 
     def __init__(self, counts: dict[tuple[str, str], np.ndarray]):
         size = len(LABELS)
-        self.prior = np.log(np.array([0.96] + [0.01] * (size - 1)))
-        self.shapes, self.pairs = {}, {}
-        for (factor, key), seen in counts.items():
-            if factor in ("outline", "shape"):
-                self.shapes[key] = np.log((seen[:size] + np.exp(self.prior)) / (seen.sum() + 1))
-            else:
-                joint = seen.reshape(size, size) + seen.reshape(size, size).T + 1.0
-                share = joint.sum(axis=0) / joint.sum()
-                self.pairs[key] = np.log(joint / joint.sum()) - np.log(np.outer(share, share))
-
-    def beliefs(self, shapes: list[str], links: list[tuple[int, int, str]]) -> np.ndarray:
-        """Label probabilities of each token after ``ROUNDS`` of loopy message passing."""
-        own = np.array([self.shapes.get(shape, self.shapes.get(shape.rpartition(" ")[2], self.prior)) for shape in shapes])
-        links = [link for link in links if link[2] in self.pairs]
-        if links:
-            first, second = np.array([link[:2] for link in links]).T
+        prior = np.array([0.96] + [0.01] * (size - 1))
+        self.unseen = np.log(prior)
+        self.shapes = {key: np.log((seen[:size] + prior) / (seen.sum() + 1)) for (factor, key), seen in counts.items() if factor == "shape"}
+        self.next, self.alike = (self._pairs(counts.get(("pair", kind)), unlike) for kind, unlike in (("next", 1.0), ("alike", CHANCE)))
+
+    @staticmethod
+    def _pairs(seen: np.ndarray | None, unlike: float) -> np.ndarray:
+        """How much likelier each pair of labels is than by chance; ``unlike`` is added to the counts of different labels, 1 to equal ones."""
+        size = len(LABELS)
+        seen = np.zeros((size, size)) if seen is None else seen.reshape(size, size)
+        joint = seen + seen.T + np.where(np.eye(size), 1.0, unlike)
+        share = joint.sum(axis=0) / joint.sum()
+        return joint / joint.sum() / np.outer(share, share)
+
+    def beliefs(self, shapes: list[str], known: list[int], ruled_out: np.ndarray, near: list[Link], alike: list[Link]) -> np.ndarray:
+        """Label probabilities of each token once the messages between linked tokens have settled.
+
+        ``known`` holds labels that are certain, 0 for none; ``ruled_out`` marks
+        labels that a token can't have.
+        """
+        own = np.array([self.shapes.get(shape, self.unseen) for shape in shapes])
+        mentions = np.ones(len(shapes))
+        for first, _ in alike:
+            mentions[first] += 1
+        for first, later in alike:
+            mentions[later] = mentions[first]
+        # like tokens look alike, which is evidence once and not once a mention
+        own = own / mentions[:, None] + RULED_OUT * ruled_out
+        certain = np.array(known) > 0
+        own[certain] = RULED_OUT
+        own[certain, np.array(known)[certain]] = 0
+        # a pattern's match is whole, so it tells nothing about the tokens beside it
+        near = [(a, b) for a, b in near if not known[a] and not known[b]]
+        if near or alike:
+            first, second = np.array(near + alike).T
             source, target = np.concatenate((first, second)), np.concatenate((second, first))
-            factors = np.array([self.pairs[link[2]] for link in links] * 2)
-            back = np.roll(np.arange(len(source)), len(links))
+            is_near = np.tile(np.arange(len(first)) < len(near), 2)[:, None]
+            back = np.roll(np.arange(len(source)), len(first))
             messages = np.zeros((len(source), len(LABELS)))
-            for _ in range(ROUNDS):
+            step = change = 1.0
+            while change > SETTLED:
                 total = own.copy()
                 np.add.at(total, target, messages)
-                sent = np.logaddexp.reduce((total[source] - messages[back])[:, :, None] + factors, axis=1)
-                messages = sent - np.logaddexp.reduce(sent, axis=1, keepdims=True)
-            own = own.copy()
+                sent = total[source] - messages[back]
+                sent = np.exp(sent - sent.max(axis=1, keepdims=True))
+                sent = np.log(np.where(is_near, sent @ self.next, sent @ self.alike))
+                moved = step * (sent - sent.max(axis=1, keepdims=True) - messages)
+                messages += moved
+                change = np.abs(moved).max()
+                step *= 0.98  # so that messages settle even where a loop would swing for ever
             np.add.at(own, target, messages)
         return np.exp(own - np.logaddexp.reduce(own, axis=1, keepdims=True))
 
 
-def field_spans(text: str, base: list[Span], field: SkipChainField) -> list[Span]:
-    """Spans of tokens that the random field is sure of and no pattern covers; neighbours of a kind join."""
+def field_spans(text: str, base: list[Span], failed: list[Span], field: SkipChainField) -> list[Span]:
+    """Spans of tokens that the random field is sure of and no pattern covers; parts of one number join."""
     tokens = _tokens(text)
-    if not tokens:
+    known = _token_labels(tokens, base)
+    if all(known):
         return []
-    beliefs = field.beliefs([_shape(text[start:end]) for start, end in tokens], _links(text, tokens))
+    ruled_out = np.zeros((len(tokens), len(LABELS)))
+    for kind in {span[0] for span in failed}:
+        ruled_out[:, kind + 1] = np.array(_token_labels(tokens, [span for span in failed if span[0] == kind])) > 0
+    shapes = [_shape(text[start:end]) for start, end in tokens]
+    beliefs = field.beliefs(shapes, known, ruled_out, _neighbours(tokens), _skip_links(text, tokens))
     added: list[Span] = []
-    for (start, end), taken, belief in zip(tokens, _token_labels(tokens, base), beliefs):
+    before = None
+    for at, ((start, end), belief) in enumerate(zip(tokens, beliefs)):
         label = int(np.argmax(belief))
-        if taken or not label or belief[label] < SURE:
+        if known[at] or not label or belief[label] < SURE:
             continue
-        if added and added[-1][0] == label - 1 and start - added[-1][2] <= 1:
+        # parts of one number stand side by side; two that are long enough by themselves are two numbers
+        if before == (at - 1, label) and not text[added[-1][2] : start].strip(" ()") and not (_ending(text[slice(*tokens[at - 1])]) and _ending(text[start:end])):
             added[-1] = (label - 1, added[-1][1], end)
         else:
             added.append((label - 1, start, end))
+        before = (at, label)
     return added
 
 
-def train_field(docs: DataFrame) -> SkipChainField:
-    """Count all factors over every text.
+def _factor_counts(text: str) -> Iterator[tuple[str, str, int]]:
+    """What one text adds to the counts: factor, its key, and the label or pair of labels."""
+    tokens = _tokens(text)
+    labels = _token_labels(tokens, pattern_spans(text)) if tokens else []
+    alike = _skip_links(text, tokens)
+    found = {first for first, later in alike if labels[first] or labels[later]}
+    unlabelled = {at for link in alike if link[0] in found for at in link if not labels[at]}
+    for at, (start, end) in enumerate(tokens):
+        if at not in unlabelled:
+            yield "shape", _shape(text[start:end]), labels[at]
+    for kind, links in (("next", _neighbours(tokens)), ("alike", alike)):
+        for a, b in links:
+            if a not in unlabelled and b not in unlabelled:
+                yield "pair", kind, labels[a] * len(LABELS) + labels[b]
 
-    The ``SHAPES`` most frequent shapes have factors of their own; all others
-    share one with the rare shapes of the same outline.
-    """
+
+def train_field(docs: DataFrame) -> SkipChainField:
+    """Count all factors over every text. Only the counts, whose number is bounded by that of shapes, are collected."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            counts: Counter[tuple[str, str, int]] = Counter()
-            for text in frame["text"]:
-                tokens = _tokens(text)
-                if tokens:
-                    labels = _token_labels(tokens, pattern_spans(text))
-                    for (start, end), label in zip(tokens, labels):
-                        shape = _shape(text[start:end])
-                        counts["shape", shape, label] += 1
-                        counts["outline", shape.rpartition(" ")[2], label] += 1
-                    counts.update(("pair", kind, labels[a] * len(LABELS) + labels[b]) for a, b, kind in _links(text, tokens))
+            counts = Counter(key for text in frame["text"] for key in _factor_counts(text))
             yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["factor", "key", "cell", "n"])
 
     counted = docs.where("text is not null").select("text").mapInPandas(batches, "factor string, key string, cell int, n long")
-    cells = counted.groupBy("factor", "key", "cell").agg(F.sum("n").alias("n"))
-    rows = cells.groupBy("factor", "key").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("cells"))
     counts: dict[tuple[str, str], np.ndarray] = defaultdict(lambda: np.zeros(len(LABELS) ** 2))
-    # outlines and pairs are few and sort before the shapes
-    for row in rows.orderBy("factor", F.desc("n"), "key").limit(SHAPES).collect():
-        for cell, n in row["cells"].items():
-            counts[row["factor"], row["key"]][cell] = n
-            if row["factor"] == "shape":
-                counts["outline", row["key"].rpartition(" ")[2]][cell] -= n
+    for row in counted.groupBy("factor", "key", "cell").agg(F.sum("n").alias("n")).collect():
+        counts[row["factor"], row["key"]][row["cell"]] = row["n"]
     return SkipChainField(counts)
 
 
@@ -212,7 +268,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id`` and the arrays ``base`` and ``spans`` of ``kind:start:end``, in code points.
 
     ``base`` holds the patterns' matches; ``spans`` also those that the random
-    field adds. Null and empty texts have none.
+    field adds. Null and empty texts have none. Every row is judged by its own text, so
+    rows that repeat an id each get theirs.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     field = train_field(rows)
@@ -221,8 +278,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     def find(texts: pd.Series) -> pd.DataFrame:
         found = []
         for text in texts:
-            base = pattern_spans(text or "")
-            spans = sorted(base + field_spans(text or "", base, field))
+            base, failed = checked_spans(text or "")
+            spans = sorted(base + field_spans(text or "", base, failed, field))
             found.append([[f"{KINDS[kind]}:{start}:{end}" for kind, start, end in part] for part in (base, spans)])
         return pd.DataFrame(found, columns=["base", "spans"])
 

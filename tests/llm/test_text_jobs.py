@@ -74,22 +74,55 @@ def test_patterns_match_plain_regular_expressions():
         assert [(a, b) for k, a, b in pii.pattern_spans(text) if k == 0] == emails
 
 
-def test_repeated_number_is_found_without_its_marks(spark):
-    rows = [(i, f"call +1 (202) 555-{i:04d} now") for i in range(300)] + [(900, "call +1 (202) 555-7777 or write 555-7777"), (901, None), (902, "")]
-    found = {r.doc_id: r for r in pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert len(found[900].base) == 1 and "phone:32:40" in found[900].spans
-    assert found[901].spans == found[902].spans == []
-
-
-def test_rare_shapes_share_what_their_outline_shows(spark, monkeypatch):
-    monkeypatch.setattr(pii, "SHAPES", 8)
-    # invented addresses, each of another shape
+@pytest.fixture(scope="module")
+def numbers_field(spark):
+    """Made-up calls, prices and orders: no number is a real one."""
+    rng = random.Random(4)
+    texts = [f"call +1 (202) 555-{i:04d} now, order {rng.randrange(10**9, 10**10)} of {rng.randrange(1, 999)} items" for i in range(300)]
+    return pii.train_field(spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string"))
+
+
+def added_by_field(text, field):
+    base, failed = pii.checked_spans(text)
+    return [(pii.KINDS[kind], text[start:end]) for kind, start, end in pii.field_spans(text, base, failed, field)]
+
+
+def test_number_is_found_again_without_its_marks(numbers_field, monkeypatch):
+    rng = random.Random(6)
+    planted, between = [], " and more text" * 50
+    for _ in range(100):
+        area, local = rng.randrange(200, 999), f"{rng.randrange(200, 999)}-{rng.randrange(10**4):04d}"
+        again = rng.choice([f"{area}-{local}", f"{area}{local.replace('-', '')}", f"1{area}{local.replace('-', '')}", f"{area}.{local.replace('-', '.')}"])
+        other = rng.randrange(10**9, 10**10)
+        planted.append((f"call +1 {area} {local}{between} order {other}, {again}, {again} or order {other}", again))
+    assert all(added_by_field(text, numbers_field) == [("phone", again)] * 2 for text, again in planted)
+    monkeypatch.setattr(pii, "_skip_links", lambda text, tokens: [])
+    assert not any(added_by_field(text, numbers_field) for text, _ in planted)
+
+
+def test_repeated_number_that_fails_its_check_stays_unmarked(spark):
+    # the first number passes the check digit, the second doesn't; both are made up
+    texts = ["card 4111111111111111"] * 50 + ["code 4111111111111112 " * 40]
+    found = pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.spans == r.base == (["card:5:21"] if r.doc_id < 50 else []) for r in found)
+
+
+def test_personal_data_of_odd_rows(spark):
+    # invented address; the columns base and spans clash with those of the result
+    rows = [(1, None, "x", 1), (1, "write to a.b@mail.example.com", "x", 1), (1, "write to a.b@mail.example.com", "x", 1), (None, "", "x", 1), (2, "1 " * 500_000, "x", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, base string, spans int")
+    found = sorted((r.doc_id or 0, r.spans) for r in pii.personal_data(docs).collect())
+    assert found == [(0, []), (1, []), (1, ["email:9:29"]), (1, ["email:9:29"]), (2, [])]
+    assert pii.personal_data(docs.limit(0)).count() == 0
+
+
+def test_addresses_of_any_look_share_what_their_shapes_show(spark):
+    # invented addresses, each of another look
     mails = [f"{'a.' * (i % 9)}b{'7' * (i // 9 + 1)}@mail.example.com" for i in range(1, 27)] + ["x" * 40 + "1@mail.example.com"]
     rows = [(i, f"write to {mail} in 2020") for i, mail in enumerate(mails)]
     field = pii.train_field(spark.createDataFrame(rows, "doc_id long, text string"))
-    shapes = [pii._shape(mail) for mail in mails]
-    assert sum(shape not in field.shapes for shape in shapes) > 10
-    assert {int(np.argmax(belief)) for belief in field.beliefs(shapes, [])} == {pii.LABELS.index("email")}
+    beliefs = field.beliefs([pii._shape(mail) for mail in mails], [0] * len(mails), np.zeros((len(mails), len(pii.LABELS))), [], [])
+    assert {int(np.argmax(belief)) for belief in beliefs} == {pii.LABELS.index("email")}
 
 
 def plain_katz(texts, order):
