@@ -7,14 +7,14 @@ by rarity, is joined with the documents' words. A match is placed by the word's
 offset, must fit within the document, and counts once all the window's words
 agree. Rarity is counted over all documents.
 
-Windows are joined in blocks of at most ``BLOCK_WINDOWS``, small enough to
-broadcast; a larger benchmark reads the documents once per block.
+Up to ``BROADCAST_WINDOWS`` windows are sent to every task, which then compares
+them with the documents in place. More are joined by a shuffle on their rarest
+words, and each such word in a document travels with the words around it. Either
+way the documents are read a fixed number of times.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from cadence.sources.tables import read_table
 # Separators: every ASCII character except digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BLOCK_WINDOWS = 100_000
+BROADCAST_WINDOWS = 100_000
 
 
 def _words(text: Column) -> Column:
@@ -48,17 +48,14 @@ def benchmark_windows(benchmark: DataFrame, id_column: str, text_column: str, wi
     )
 
 
-def _anchored(windows: DataFrame, doc_words: DataFrame) -> DataFrame:
+def _anchored(windows: DataFrame, doc_words: DataFrame, few: bool) -> DataFrame:
     """Each window with its rarest word over the documents and that word's offset."""
     placed = windows.select("window", F.posexplode(F.split("window", " ")).alias("offset", "word"))
     placed = placed.withColumn("word", F.lower("word"))
-    counts = (
-        doc_words.select(F.explode_outer("words").alias("word"))
-        .select(F.lower("word").alias("word"))
-        .join(F.broadcast(placed.select("word").distinct()), "word")
-        .groupBy("word")
-        .count()
-    )
+    words = doc_words.select(F.explode_outer("words").alias("word")).select(F.lower("word").alias("word"))
+    if few:
+        words = words.join(F.broadcast(placed.select("word").distinct()), "word")
+    counts = words.groupBy("word").count()
     rarest = placed.join(counts, "word", "left").groupBy("window").agg(
         F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "word")).alias("rarest"),
         F.count(F.lit(1)).alias("length"),
@@ -68,6 +65,12 @@ def _anchored(windows: DataFrame, doc_words: DataFrame) -> DataFrame:
     )
 
 
+def _surrounded(places: DataFrame, width: int) -> DataFrame:
+    """Keep of ``words`` only those that a window over the word at ``at`` can hold; ``skipped`` counts those cut before it."""
+    skipped = F.greatest(F.col("at") - width + 1, F.lit(0))
+    return places.where("at is not null").select("id", "n_words", "at", "word", skipped.alias("skipped"), F.slice("words", skipped + 1, 2 * width - 1).alias("words"))
+
+
 def benchmark_hits(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -85,32 +88,27 @@ def benchmark_hits(
     """
     doc_words = docs.select(F.col(id_column).alias("id"), _words(F.col(text_column)).alias("words"))
     windows = benchmark_windows(benchmark, item_id_column, item_text_column, width).persist()
-    blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
-    start = F.col("at") - F.col("offset")
-    found = []
-    for block in range(blocks):
-        part = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
-        agrees = (
-            (F.lower("word") == F.col("anchor"))
-            & (start >= 0)
-            & (start + F.col("length") <= F.size("words"))
-            & (_folded(F.slice("words", start + 1, F.col("length"))) == F.col("window"))
-        )
-        found.append(
-            doc_words.select("id", "words", F.posexplode_outer("words").alias("at", "word"))
-            .join(F.broadcast(_anchored(part, doc_words)), agrees, "left")
-            .where(F.col("window").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
-            .select(
-                "id",
-                F.size("words").alias("n_words"),
-                F.when(F.col("window").isNotNull(), F.struct(start.alias("start"), "length")).alias("span"),
-                "items",
-            )
-        )
+    few = windows.count() <= BROADCAST_WINDOWS
+    anchored = _anchored(windows, doc_words, few)
+    places = doc_words.select("id", F.size("words").alias("n_words"), "words", F.posexplode_outer("words").alias("at", "word"))
+    start, skipped = F.col("at") - F.col("offset"), F.lit(0) if few else F.col("skipped")
+    agrees = (
+        (F.lower("word") == F.col("anchor"))
+        & (start >= 0)
+        & (start + F.col("length") <= F.col("n_words"))
+        & (_folded(F.slice("words", F.greatest(start - skipped, F.lit(0)) + 1, F.col("length"))) == F.col("window"))
+    )
+    span = F.when(F.col("window").isNotNull(), F.struct(start.alias("start"), "length")).alias("span")
+    if few:
+        # a document's first word also stands for the document, so that those without a hit stay
+        joined = places.join(F.broadcast(anchored), agrees, "left").where(F.col("window").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
+        found = joined.select("id", "n_words", span, "items")
+    else:
+        hits = _surrounded(places, width).join(anchored, agrees).select("id", "n_words", span, "items")
+        found = hits.unionByName(doc_words.select("id", F.size("words").alias("n_words")), allowMissingColumns=True)
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))
     return (
-        reduce(DataFrame.unionAll, found)
-        .groupBy("id")
+        found.groupBy("id")
         .agg(F.max("n_words").cast("long").alias("n_words"), F.collect_set("span").alias("spans"), F.collect_set("items").alias("items"))
         .select(
             F.col("id").alias(id_column),

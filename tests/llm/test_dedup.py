@@ -97,6 +97,30 @@ def test_benchmark_windows(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, items).collect()) == [2, 4, 5, 6]
 
 
+@pytest.mark.parametrize("broadcast", [0, 100_000])
+def test_benchmark_windows_against_comparing_all(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast)
+    rng, width = random.Random(11), 4
+    items = {i: [rng.choice("aAbBcdé") for _ in range(rng.choice([0, 1, 3, 4, 5, 9]))] for i in range(25)}
+    texts = {i: [rng.choice("aAbBcdéxyz") for _ in range(rng.choice([0, 1, 4, 30, 90]))] for i in range(60)}
+    expected = {}
+    for doc_id, text in texts.items():
+        own, hit, held = [w.replace("A", "a").replace("B", "b") for w in text], set(), set()
+        for item_id, item in items.items():
+            item = [w.replace("A", "a").replace("B", "b") for w in item]
+            for at in range(max(1, len(item) - width + 1) if item else 0):
+                window = item[at : at + width]
+                for start in range(len(own) - len(window) + 1):
+                    if own[start : start + len(window)] == window:
+                        hit.update(range(start, start + len(window)))
+                        held.add(str(item_id))
+        expected[doc_id] = (len(own), len(hit), sorted(held))
+    docs = spark.createDataFrame([(i, " ".join(text), "clash", 1) for i, text in texts.items()], "doc_id long, text string, items string, at int")
+    benchmark = spark.createDataFrame([(i, "-".join(item), 2) for i, item in items.items()], "item_id long, text string, word int")
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontamination.benchmark_hits(docs, benchmark, width).collect()}
+    assert got == expected
+
+
 def test_filters_judge_rows_without_an_id_each_by_its_text(spark):
     item = made_up(12, 8)
     texts = [" ".join(item), " ".join(made_up(80, 9)), " ".join(made_up(80, 10)), None]
