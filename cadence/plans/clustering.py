@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import clustering, features
+from ..operators import classification, clustering, features
 from ..sources.csv import read_csv_typed
 from ..sources.schemas import LABELLED_POINTS
 from ..sources.tables import read_table
@@ -49,6 +49,11 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.label_index(points_2d(spark, data_dir))
 
 
+def point_label_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``point_id, LABEL, predicted``: the label that each complete 2-D point should have, by where it lies."""
+    return classification.predict_labels(points_2d(spark, data_dir).select("point_id", *XY, "LABEL"), XY).select("point_id", "LABEL", "predicted")
+
+
 def minmax_scaled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """``point_id, a_scaled, b_scaled, c_scaled`` over the complete 3-D points."""
     _, scaled = features.fit_scaling(features.complete_rows(points_3d(spark, data_dir), XYZ), XYZ)

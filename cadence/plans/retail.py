@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import customers, orders, relational, retail
+from ..operators import customers, forecast, orders, relational, retail
 from ..session import fresh_folder
 from ..sources.csv import read_order_lines_export
 from ..sources.tables import read_table
@@ -155,6 +155,11 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
     return customers.customer_segments(order_lines(spark, data_dir), segments)
 
 
+def revenue_forecast_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``PRODUCTLINE, month, forecast``: revenue expected in each of the next twelve months, from trend and season."""
+    return forecast.revenue_forecast(order_lines(spark, data_dir), "PRODUCTLINE")
+
+
 def customer_count_any_period(
     spark: SparkSession, data_dir: str, periods: Sequence[tuple[dt.date, dt.date]] | None = None, target: str | None = None
 ) -> DataFrame:
@@ -341,6 +346,22 @@ FROM (SELECT *, CAST(year({ORDER_DAY_SQL}) AS INTEGER) AS year FROM order_lines)
 GROUP BY CUBE (COUNTRY, PRODUCTLINE, year)
 """
 
+REVENUE_FORECAST_SQL = f"""
+WITH sums AS (SELECT PRODUCTLINE, date_trunc('month', {ORDER_DAY_SQL}) AS m, CAST(SUM({EXACT_REVENUE_SQL}) AS DOUBLE) AS r
+              FROM order_lines GROUP BY 1, 2),
+     months AS (SELECT m, row_number() OVER (ORDER BY m) - 1 AS t
+                FROM (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM sums)),
+     filled AS (SELECT p.PRODUCTLINE, months.m, t, COALESCE(r, 0) AS r FROM (SELECT DISTINCT PRODUCTLINE FROM sums) p CROSS JOIN months
+                LEFT JOIN sums s ON s.m = months.m AND s.PRODUCTLINE IS NOT DISTINCT FROM p.PRODUCTLINE),
+     centred AS (SELECT *, avg(t) OVER same AS mean_t, avg(r) OVER same AS mean_r FROM filled
+                 WINDOW same AS (PARTITION BY PRODUCTLINE, month(m))),
+     slopes AS (SELECT PRODUCTLINE, SUM((t - mean_t) * (r - mean_r)) / SUM((t - mean_t) ** 2) AS slope FROM centred
+                GROUP BY 1 HAVING COUNT(*) > 12)
+SELECT c.PRODUCTLINE, CAST(m + INTERVAL 1 YEAR AS DATE) AS month, mean_r + slope * (t + 12 - mean_t) AS forecast
+FROM centred c JOIN slopes s ON s.PRODUCTLINE IS NOT DISTINCT FROM c.PRODUCTLINE
+WHERE t > (SELECT max(t) FROM months) - 12
+"""
+
 CUSTOMER_ORDER_SESSIONS_SQL = f"""
 WITH dated AS (SELECT *, {ORDER_DAY_SQL} AS day FROM order_lines),
      marked AS (SELECT *, day - max(day) OVER (PARTITION BY CUSTOMERNAME ORDER BY day
