@@ -108,9 +108,11 @@ def write_csv(
     header: bool = True,
     mode: str = "errorifexists",
     null_value: str = "",
+    lines_per_file: int = 0,
 ) -> None:
     """Write ``df`` as CSV files with a header; by default fail if ``path`` exists.
 
+    A task starts a new file after ``lines_per_file`` rows; 0 sets no limit.
     Nulls are written as ``null_value``. A file with one column needs a
     visible token such as ``'""'``, because readers skip empty lines.
     Vector columns cannot be written as CSV; convert them first
@@ -126,5 +128,6 @@ def write_csv(
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", ISO_DATE)
         .option("timestampNTZFormat", ISO_TIMESTAMP)
+        .option("maxRecordsPerFile", lines_per_file)
         .csv(path)
     )
